@@ -7,14 +7,21 @@ date) and returns the report's DataFrame without collecting it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.operators import quality
+from tiffin.plans import audits as au
 from tiffin.plans import customers as cu
 from tiffin.plans import restaurants as re_
 from tiffin.plans import riders as ri
 from tiffin.plans import sales as sa
 from tiffin.plans.params import busiest_customer_name, latest_order_date
-from tiffin.sources.tables import Tables
+from tiffin.schema import TYPED_TABLES
+from tiffin.sources import feed
+from tiffin.sources.catalog import TableStore, default_root, import_tables
+from tiffin.sources.tables import Tables, scan_table
 
 
 def _as_of(t: Tables):
@@ -180,3 +187,91 @@ def city_revenue_rank_job(spark: SparkSession, base: str) -> DataFrame:
 def city_revenue_rank_for_year_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return sa.city_revenue_rank_for_year(t.orders, t.restaurants)
+
+
+# Loading, audits and the order feed
+
+
+def _run_store(spark: SparkSession) -> TableStore:
+    """A table store of its own for one job run, under the session's warehouse."""
+    root = f"{default_root(spark, 'food_delivery')}/runs/{uuid.uuid4().hex}"
+    return TableStore(spark, "food_delivery", root)
+
+
+def _typed_tables(t: Tables) -> dict[str, DataFrame]:
+    return {name: t[name] for name in TYPED_TABLES}
+
+
+def scan_table_job(spark: SparkSession, base: str) -> DataFrame:
+    return scan_table(spark, base, "food_orders")
+
+
+def import_tables_job(spark: SparkSession, base: str) -> DataFrame:
+    return import_tables(spark, base, _run_store(spark))
+
+
+def null_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    return quality.null_audit(Tables(spark, base).restaurants, au.RESTAURANT_AUDIT_COLUMNS)
+
+
+def clean_nulls_job(spark: SparkSession, base: str) -> DataFrame:
+    return quality.clean_nulls(Tables(spark, base).orders, au.ORDER_REQUIRED, au.ORDER_DEFAULTS)
+
+
+def primary_key_violations_job(spark: SparkSession, base: str) -> DataFrame:
+    return au.audit_primary_keys(_typed_tables(Tables(spark, base)))
+
+
+def foreign_key_violations_job(spark: SparkSession, base: str) -> DataFrame:
+    return au.audit_foreign_keys(_typed_tables(Tables(spark, base)))
+
+
+def length_violations_job(spark: SparkSession, base: str) -> DataFrame:
+    return au.audit_lengths(_typed_tables(Tables(spark, base)))
+
+
+def status_value_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return au.audit_status_values(t.orders, t.deliveries)
+
+
+def repeated_delivery_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    return au.repeated_delivery_orders(Tables(spark, base).deliveries)
+
+
+def deduplicate_tables_job(spark: SparkSession, base: str) -> DataFrame:
+    """Store distinct copies of orders and deliveries as ``*_clean`` and report the counts."""
+    t = Tables(spark, base)
+    store = _run_store(spark)
+    parts = []
+    for name in ("food_orders", "deliveries"):
+        clean = store.write(f"{name}_clean", quality.distinct_rows(t[name]))
+        parts.append(au.dedup_summary(name, t[name], clean))
+    return parts[0].unionByName(parts[1])
+
+
+def ingest_order_feed_job(spark: SparkSession, base: str) -> DataFrame:
+    """Type the feed, store rejected lines as ``order_feed_quarantine``, return the valid lines."""
+    typed = feed.type_feed(Tables(spark, base).feed)
+    _run_store(spark).write("order_feed_quarantine", feed.quarantined_lines(typed))
+    return feed.valid_lines(typed)
+
+
+def merge_order_feed_job(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the valid feed into the orders and store the result as the orders table."""
+    t = Tables(spark, base)
+    store = _run_store(spark)
+    store.write("order_feed_quarantine", feed.quarantined_lines(feed.type_feed(t.feed)))
+    return store.write("food_orders", feed.merge_order_feed(t.orders, t.feed))
+
+
+def append_partial_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the orders into a store, append the feed's id-only lines to it, return the table."""
+    t = Tables(spark, base)
+    store = _run_store(spark)
+    stored = store.write("food_orders", t.orders)
+    return store.append("food_orders", feed.partial_order_rows(stored, t.feed))
+
+
+def feed_arrival_lag_job(spark: SparkSession, base: str) -> DataFrame:
+    return feed.feed_arrival_lag(Tables(spark, base).feed)

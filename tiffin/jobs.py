@@ -12,8 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import quality
+from tiffin.plans import affinity as af
 from tiffin.plans import audits as au
+from tiffin.plans import behaviour as be
 from tiffin.plans import customers as cu
+from tiffin.plans import estimates as es
+from tiffin.plans import operations as op
 from tiffin.plans import restaurants as re_
 from tiffin.plans import riders as ri
 from tiffin.plans import sales as sa
@@ -275,3 +279,103 @@ def append_partial_orders_job(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_arrival_lag_job(spark: SparkSession, base: str) -> DataFrame:
     return feed.feed_arrival_lag(Tables(spark, base).feed)
+
+
+# Behaviour over time
+
+
+def customer_first_last_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return be.customer_first_last_orders(t.orders, t.customers)
+
+
+def customer_order_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    return be.customer_order_gaps(Tables(spark, base).orders)
+
+
+def customer_retention_cohorts_job(spark: SparkSession, base: str) -> DataFrame:
+    return be.customer_retention_cohorts(Tables(spark, base).orders)
+
+
+def new_vs_returning_monthly_job(spark: SparkSession, base: str) -> DataFrame:
+    return be.new_vs_returning_monthly(Tables(spark, base).orders)
+
+
+def customer_rfm_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return be.customer_rfm_scores(t.orders, _as_of(t))
+
+
+# Operations
+
+
+def repeat_customer_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    return op.repeat_customer_rate(Tables(spark, base).orders)
+
+
+def rider_daily_workload_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return op.rider_daily_workload(t.orders, t.deliveries)
+
+
+def restaurant_rolling_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    return op.restaurant_rolling_revenue(Tables(spark, base).orders)
+
+
+def weekday_hour_heatmap_job(spark: SparkSession, base: str) -> DataFrame:
+    return op.weekday_hour_heatmap(Tables(spark, base).orders)
+
+
+def restaurant_delivery_sla_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return op.restaurant_delivery_sla(t.orders, t.deliveries)
+
+
+def rider_cohort_speed_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return op.rider_cohort_speed(t.riders, t.orders, t.deliveries)
+
+
+def cancellation_rate_monthly_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return op.cancellation_rate_monthly(t.orders, t.deliveries)
+
+
+def restaurant_menu_breadth_job(spark: SparkSession, base: str) -> DataFrame:
+    return op.restaurant_menu_breadth(Tables(spark, base).orders)
+
+
+def revenue_rollup_city_restaurant_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return op.revenue_rollup_city_restaurant(t.orders, t.restaurants)
+
+
+def orders_outside_opening_hours_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return op.orders_outside_opening_hours(t.orders, t.restaurants)
+
+
+def dish_pair_affinity_job(spark: SparkSession, base: str) -> DataFrame:
+    return af.dish_pair_affinity(Tables(spark, base).orders)
+
+
+# Samples and estimates
+
+
+def sample_orders_by_city_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return es.sample_orders_by_city(t.orders, t.restaurants)
+
+
+def approx_delivery_minutes_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return es.approx_delivery_minutes_quantiles(t.orders, t.deliveries)
+
+
+def approx_distinct_customers_job(spark: SparkSession, base: str) -> DataFrame:
+    return es.approx_distinct_customers(Tables(spark, base).orders)
+
+
+def approx_city_order_value_median_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return es.approx_city_order_value_median(t.orders, t.restaurants)

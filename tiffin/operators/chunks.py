@@ -1,0 +1,46 @@
+"""Deterministic value ranges for splitting hot groups.
+
+A chunk id must be a pure function of the row: if two branches of a plan
+(or a retried task) computed it differently, counts and offsets built from
+it would not line up. Chunk ids here come from quantile boundaries of the
+value (a bounded list of ``n - 1`` numbers computed once on the cluster and
+brought to the driver) and a binary search written as nested ``when``
+expressions, so they stay inside generated code.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def quantile_bounds(df: DataFrame, key: Column, n: int, rel_err: float = 0.001) -> list[float]:
+    """Up to ``n - 1`` increasing cut points splitting ``key`` into about ``n`` equal ranges."""
+    if n <= 1:
+        return []
+    probs = [i / n for i in range(1, n)]
+    cuts = df.select(key.cast("double").alias("__k")).where(F.col("__k").isNotNull()).approxQuantile(
+        "__k", probs, rel_err
+    )
+    return sorted(set(cuts))
+
+
+def range_index(key: Column, bounds: list[float]) -> Column:
+    """Index of the range of ``key``: the number of cut points at or below it.
+
+    Monotone in ``key``; null for a null key.
+    """
+    k = key.cast("double")
+
+    def search(lo: int, hi: int) -> Column:
+        # The answer lies in [lo, hi]; bounds[lo:hi] are the undecided cuts.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(k < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return F.when(k.isNotNull(), search(0, len(bounds)))
+
+
+def default_chunks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

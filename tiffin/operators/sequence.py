@@ -2,11 +2,11 @@
 
 ``lag() OVER (PARTITION BY customer ORDER BY date)`` puts all of a customer's
 rows in one task; a corporate account with a third of the orders would make
-that task a third of the job. Instead the rows are range-partitioned on
-(group, order), which splits a hot group over several contiguous chunks.
-``lag`` runs inside each chunk, and the first row of a chunk takes the last
-row of the same group in the nearest earlier chunk. The chunk summaries hold
-at most one row per chunk and group.
+that task a third of the job. Instead each group is cut into chunks by
+ranges of its leading order column (quantile cut points, so the ranges are
+balanced), ``lag`` runs inside each chunk, and the first row of a chunk takes
+the last row of the same group's nearest earlier chunk. The chunk summaries
+hold one row per chunk and group.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.chunks import default_chunks, quantile_bounds, range_index
 from tiffin.operators.topk import null_safe_on
 
 
@@ -31,36 +32,36 @@ def previous_row(
     """Add ``prefix + c`` for each carried column: its value on the previous row.
 
     Rows are ordered by ``order_cols`` ascending within each group of
-    ``partition_cols``; the order must be unique within a group. The first
-    row of a group gets nulls.
+    ``partition_cols``; the order must be unique within a group and its
+    leading column must be a non-null number or date. The first row of a
+    group gets nulls.
     """
     parts, order, carry = list(partition_cols), list(order_cols), list(carry_cols)
-    spark = df.sparkSession
-    n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_chunks, *parts, *order).withColumn("__chunk", F.spark_partition_id())
-    w = Window.partitionBy("__chunk", *parts).orderBy(*order)
-    local = ranged.select(
+    lead = F.col(order[0])
+    lead_num = F.unix_date(lead) if dict(df.dtypes)[order[0]] == "date" else lead
+    bounds = quantile_bounds(df, lead_num, chunks or default_chunks(df))
+    chunked = df.withColumn("__chunk", range_index(lead_num, bounds))
+    w = Window.partitionBy(*parts, "__chunk").orderBy(*order)
+    local = chunked.select(
         "*",
         *[F.lag(c).over(w).alias(prefix + c) for c in carry],
         (F.row_number().over(w) == 1).alias("__first"),
-        F.last(F.struct(*carry)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
-            "__chunk_last"
-        ),
     )
-    chunk_last = local.where("__first").select(*parts, "__chunk", "__chunk_last")
+    ends = chunked.groupBy(*parts, "__chunk").agg(
+        F.max_by(F.struct(*carry), F.struct(*order)).alias("__chunk_last")
+    )
     earlier = Window.partitionBy(*parts).orderBy("__chunk")
-    inherit = chunk_last.select(
+    inherit = ends.select(
         *[F.col(c).alias("__i_" + c) for c in parts],
         F.col("__chunk").alias("__i_chunk"),
         F.lag("__chunk_last").over(earlier).alias("__inherit"),
     )
     cond = null_safe_on(local, inherit, parts, "__i_") & (local["__chunk"] == inherit["__i_chunk"]) & local["__first"]
     joined = local.join(inherit, cond, "left")
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[
             F.when(F.col("__first"), F.col("__inherit." + c)).otherwise(F.col(prefix + c)).alias(prefix + c)
             for c in carry
         ],
     )
-    return out

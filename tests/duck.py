@@ -23,6 +23,8 @@ for t in ["customers", "restaurants", "riders", "food_orders", "deliveries", "or
 rel = con.sql(sql)
 cols = rel.columns
 def enc(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (datetime.date, datetime.datetime)):
         return v.isoformat()
     if isinstance(v, decimal.Decimal):

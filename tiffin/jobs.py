@@ -7,6 +7,7 @@ date) and returns the report's DataFrame without collecting it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ from tiffin.plans import audits as au
 from tiffin.plans import behaviour as be
 from tiffin.plans import customers as cu
 from tiffin.plans import estimates as es
+from tiffin.plans import models as md
 from tiffin.plans import operations as op
 from tiffin.plans import restaurants as re_
 from tiffin.plans import riders as ri
 from tiffin.plans import sales as sa
+from tiffin.plans import segments as sg
+from tiffin.plans import suite as su
 from tiffin.plans.params import busiest_customer_name, latest_order_date
 from tiffin.schema import TYPED_TABLES
 from tiffin.sources import feed
@@ -379,3 +383,38 @@ def approx_distinct_customers_job(spark: SparkSession, base: str) -> DataFrame:
 def approx_city_order_value_median_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return es.approx_city_order_value_median(t.orders, t.restaurants)
+
+
+# Models and the report suite
+
+
+def customer_kmeans_segments_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return sg.customer_kmeans_segments(t.orders, _as_of(t))
+
+
+def churn_prediction_job(spark: SparkSession, base: str) -> DataFrame:
+    """Scores at 90 days before the latest order, so the outcome can be compared."""
+    t = Tables(spark, base)
+    return md.churn_prediction(t.orders, _as_of(t) - dt.timedelta(days=90))
+
+
+def delivery_time_model_job(spark: SparkSession, base: str) -> DataFrame:
+    """Trained on deliveries up to 90 days before the latest order; predicts the rest."""
+    t = Tables(spark, base)
+    return md.delivery_time_model(t.orders, t.deliveries, t.restaurants, t.riders, _as_of(t) - dt.timedelta(days=90))
+
+
+def demand_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    """Forecasts the 28 days after the latest order date."""
+    t = Tables(spark, base)
+    return md.demand_forecast(t.orders, t.restaurants, _as_of(t))
+
+
+def dish_recommendations_job(spark: SparkSession, base: str) -> DataFrame:
+    return md.dish_recommendations(Tables(spark, base).orders)
+
+
+def report_suite_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return su.report_suite(t, _run_store(spark), _as_of(t))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import money_sum, month_start, to_double
+from tiffin.operators.lineage import materialize
 from tiffin.operators.ranking import count_before
 from tiffin.operators.sequence import previous_row
 
@@ -120,27 +121,29 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(money_sum("total_amount"), F.lit(0).cast("decimal(28,2)")).alias("monetary"),
     )
+    per = materialize(per, "rfm-measures")
     n = per.count()
-    if n == 0:
-        return per.select(
-            "customer_id", "recency_days", "frequency", to_double(F.col("monetary")).alias("monetary"),
-            *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")],
-        )
-    scored = count_before(per, "recency_days", descending=True, out="l_r")
-    scored = count_before(scored, "frequency", descending=False, out="l_f")
-    scored = count_before(scored, "monetary", descending=False, out="l_m")
 
-    def score(c: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.col(c) * F.lit(5) / F.lit(n))).cast("int")
+    def score(measure: str, descending: bool) -> DataFrame:
+        ranked = count_before(
+            per.select("customer_id", measure), measure, descending=descending, out="l", write_input=False
+        )
+        value = (F.lit(1) + F.floor(F.col("l") * F.lit(5) / F.lit(max(n, 1)))).cast("int")
+        return ranked.select("customer_id", value.alias(measure[0] + "_score"))
 
-    return scored.select(
-        "customer_id",
-        F.col("recency_days").cast("int").alias("recency_days"),
-        "frequency",
-        to_double(F.col("monetary")).alias("monetary"),
-        score("l_r").alias("r_score"),
-        score("l_f").alias("f_score"),
-        score("l_m").alias("m_score"),
+    return (
+        per.join(score("recency_days", True), "customer_id")
+        .join(score("frequency", False), "customer_id")
+        .join(score("monetary", False), "customer_id")
+        .select(
+            "customer_id",
+            F.col("recency_days").cast("int").alias("recency_days"),
+            "frequency",
+            to_double(F.col("monetary")).alias("monetary"),
+            "r_score",
+            "f_score",
+            "m_score",
+        )
     )
 
 

@@ -20,8 +20,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Optional sign, digits, optional fraction; no separators, letters or exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Leading or trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space trimmed from both ends of every field: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\v"
 
 ORDER_COLUMNS = [
     "order_id",
@@ -40,8 +41,7 @@ _CHECKED = ["order_id", "customer_id", "restaurant_id", "order_date", "order_tim
 
 def _clean(c: str) -> Column:
     """Trimmed text, with an empty field read as null."""
-    t = F.regexp_replace(F.col(c), _EDGE_SPACE, "")
-    return F.when(t != "", t)
+    return F.nullif(F.trim(F.col(c), F.lit(WHITESPACE)), F.lit(""))
 
 
 def _to_long(t: Column) -> Column:

@@ -7,18 +7,15 @@ sink, which is how a scheduled job (or a restart after a stop) uses it.
 
 State lives in Spark's state store under the checkpoint folder: running
 counts per slot and status, the ids of deliveries already counted, and the
-current version of every order seen in the feed. All of it is keyed, so it
-is spread over the shuffle partitions rather than held by one task.
+current version of every order seen in the feed. All of it is kept by
+built-in streaming operators in the JVM and keyed, so it is spread over the
+shuffle partitions rather than held by one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tiffin.functions import slot_label
 from tiffin.schema import DELIVERIES, FOOD_ORDERS, ORDER_FEED
@@ -129,42 +126,15 @@ def quarantine_sink_result(spark: SparkSession, quarantine_sink: str) -> DataFra
 
 # Restaurant daily revenue from the feed, with corrections
 
-_VERSION_STATE = "received_at timestamp, feed_line long, restaurant_id long, order_date date, cents long"
-_DELTA = "restaurant_id long, order_date date, d_orders long, d_cents long"
-
-
-def _apply_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an order's current version; emit its move as (remove old, add new) deltas."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.sort_values(["received_at", "feed_line"]).iloc[-1]
-    new = (latest["received_at"], int(latest["feed_line"]))
-    old = None
-    if state.exists:
-        old = state.get
-        if (pd.Timestamp(old[0]), old[1]) >= (pd.Timestamp(new[0]), new[1]):
-            return
-    out = []
-    if old is not None and old[2] is not None and old[3] is not None:
-        out.append((old[2], old[3], -1, -old[4]))
-    rid, day, cents = latest["restaurant_id"], latest["order_date"], latest["cents"]
-    rid = None if pd.isna(rid) else int(rid)
-    day = None if pd.isna(day) else day
-    cents = 0 if pd.isna(cents) else int(cents)
-    if rid is not None and day is not None:
-        out.append((rid, day, 1, cents))
-    state.update((latest["received_at"], new[1], rid, day, cents))
-    if out:
-        yield pd.DataFrame(out, columns=["restaurant_id", "order_date", "d_orders", "d_cents"])
-
-
-def restaurant_daily_revenue_stream(feed: DataFrame) -> DataFrame:
-    """Running orders and revenue per restaurant and day over current order versions.
-
-    Each order's current version (latest ``received_at``, then larger
-    ``feed_line``) is kept as per-order state; a correction retracts the
-    earlier contribution and adds the new one, and the deltas are summed per
-    restaurant and day. Amounts travel as whole cents so that retractions
-    cancel exactly. Late lines are applied whenever they arrive.
+
+def current_versions_stream(feed: DataFrame) -> DataFrame:
+    """The current version of every order seen in the feed, as running state.
+
+    A streaming ``max_by`` over (``received_at``, ``feed_line``) keeps one
+    row of state per order in Spark's state store; in update mode each
+    micro-batch emits the orders whose current version changed. Late lines
+    are applied whenever they arrive, and an older line arriving after a
+    newer one changes nothing.
     """
     valid = valid_lines(type_feed(feed)).select(
         "order_id",
@@ -174,26 +144,34 @@ def restaurant_daily_revenue_stream(feed: DataFrame) -> DataFrame:
         "order_date",
         F.round(F.col("total_amount") * 100).cast("long").alias("cents"),
     )
-    deltas = valid.groupBy("order_id").applyInPandasWithState(
-        _apply_versions, _DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("restaurant_id", "order_date").agg(
-        F.sum("d_orders").alias("orders"), F.sum("d_cents").alias("cents")
-    )
+    return valid.groupBy("order_id").agg(
+        F.max_by(F.struct("restaurant_id", "order_date", "cents"), F.struct("received_at", "feed_line")).alias("v")
+    ).select("order_id", "v.restaurant_id", "v.order_date", "v.cents")
 
 
 def run_restaurant_daily_revenue(
     spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    totals = restaurant_daily_revenue_stream(table_stream(spark, folder, "order_feed", ORDER_FEED, files_per_batch))
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
+    """Keep each order's current version and log every change to the sink."""
+    versions = current_versions_stream(table_stream(spark, folder, "order_feed", ORDER_FEED, files_per_batch))
+    run_to_end(versions.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
 def restaurant_daily_revenue_result(spark: SparkSession, sink: str) -> DataFrame:
-    changes = read_batches(spark, sink, _with_batch("restaurant_id long, order_date date, orders long, cents long"))
-    current = current_values(changes, ["restaurant_id", "order_date"], ["orders", "cents"])
-    return current.where(F.col("orders") > 0).select(
-        "restaurant_id", "order_date", "orders", (F.col("cents") / F.lit(100.0)).alias("revenue")
+    """Orders and revenue per restaurant and day over the current versions of all orders.
+
+    A correction moves its order's whole contribution: only the latest
+    logged version of each order counts. Amounts are summed as whole cents.
+    """
+    changes = read_batches(
+        spark, sink, _with_batch("order_id long, restaurant_id long, order_date date, cents long")
+    )
+    current = current_values(changes, ["order_id"], ["restaurant_id", "order_date", "cents"])
+    return (
+        current.where(F.col("restaurant_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("restaurant_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
+        .select("restaurant_id", "order_date", "orders", (F.col("cents") / F.lit(100.0)).alias("revenue"))
     )
 
 

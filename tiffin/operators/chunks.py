@@ -44,3 +44,13 @@ def range_index(key: Column, bounds: list[float]) -> Column:
 
 def default_chunks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Rows one task may order in a window. Inputs up to this size are ranked by a
+# plain window; larger ones are cut into chunks of about this many rows.
+ROWS_PER_TASK = 2_000_000
+
+
+def chunks_for(rows: int) -> int:
+    """Chunks needed so that none holds more than about ``ROWS_PER_TASK`` rows (0: one task suffices)."""
+    return 0 if rows <= ROWS_PER_TASK else -(-rows // ROWS_PER_TASK) * 2

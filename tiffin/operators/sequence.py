@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.operators.chunks import default_chunks, quantile_bounds, range_index
+from tiffin.operators.chunks import chunks_for, default_chunks, quantile_bounds, range_index
+from tiffin.operators.lineage import materialize
 from tiffin.operators.topk import null_safe_on
 
 
@@ -28,6 +29,7 @@ def previous_row(
     *,
     prefix: str = "prev_",
     chunks: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous row.
 
@@ -35,11 +37,21 @@ def previous_row(
     ``partition_cols``; the order must be unique within a group and its
     leading column must be a non-null number or date. The first row of a
     group gets nulls.
+
+    The input is written once to shared storage and counted (unless
+    ``rows`` is given). Up to ``ROWS_PER_TASK`` rows a plain window does the
+    work; beyond that the chunked plan runs with ``chunks`` ranges.
     """
     parts, order, carry = list(partition_cols), list(order_cols), list(carry_cols)
+    df = materialize(df, "previous-row-input")
+    if chunks is None:
+        chunks = chunks_for(df.count() if rows is None else rows)
+    if chunks == 0:
+        w = Window.partitionBy(*parts).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
     lead = F.col(order[0])
     lead_num = F.unix_date(lead) if dict(df.dtypes)[order[0]] == "date" else lead
-    bounds = quantile_bounds(df, lead_num, chunks or default_chunks(df))
+    bounds = quantile_bounds(df, lead_num, max(chunks, default_chunks(df)))
     chunked = df.withColumn("__chunk", range_index(lead_num, bounds))
     w = Window.partitionBy(*parts, "__chunk").orderBy(*order)
     local = chunked.select(

@@ -126,7 +126,7 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
 
     def score(measure: str, descending: bool) -> DataFrame:
         ranked = count_before(
-            per.select("customer_id", measure), measure, descending=descending, out="l", write_input=False
+            per.select("customer_id", measure), measure, descending=descending, out="l", write_input=False, rows=n
         )
         value = (F.lit(1) + F.floor(F.col("l") * F.lit(5) / F.lit(max(n, 1)))).cast("int")
         return ranked.select("customer_id", value.alias(measure[0] + "_score"))

@@ -12,9 +12,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.schema import TYPED_TABLES
-from tiffin.sources.tables import check_schema, table_path
+from tiffin.sources.tables import SchemaMismatch, check_schema, table_path
 
 
 def default_root(spark: SparkSession, database: str) -> str:
@@ -99,3 +100,41 @@ def import_tables(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def create_tables(store: TableStore, tables: tuple[str, ...] = tuple(TYPED_TABLES)) -> None:
+    """Create the database and empty tables with their declared schemas."""
+    for name in tables:
+        store.write(name, store.spark.createDataFrame([], TYPED_TABLES[name]))
+
+
+def reset_tables(store: TableStore, tables: tuple[str, ...] = tuple(TYPED_TABLES)) -> None:
+    """Drop the tables if present and create them empty, ready for a reload.
+
+    Tables are external, so dropping removes only the catalog entries and any
+    reader of an earlier version keeps its files; running it twice is safe.
+    """
+    store.ensure_database()
+    for name in tables:
+        store.spark.sql(f"DROP TABLE IF EXISTS {store.qualified(name)}")
+        store._locations.pop(name, None)
+    create_tables(store, tables)
+
+
+def append_partial_rows(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Append rows that give only some columns; the missing columns become null.
+
+    Columns are matched by name and cast to the declared types; a column the
+    table does not declare is an error.
+    """
+    declared = TYPED_TABLES[name]
+    unknown = set(rows.columns) - set(declared.fieldNames())
+    if unknown:
+        raise SchemaMismatch(f"{name}: no such columns {sorted(unknown)}")
+    aligned = rows.select(
+        *[
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in declared.fields
+        ]
+    )
+    return store.append(name, aligned)

@@ -64,15 +64,21 @@ def foreign_key_violations(
 
     Returns ``child_table, fk_column, child_key, fk_value``; a repeated child
     row is reported as often as it is stored. Null references are legal.
+
+    The orphan *values* are found first: the child's distinct references (an
+    aggregate, so a customer with a third of the orders is one row) anti-joined
+    to the parent keys. Only then are child rows matched to those few values,
+    so the child table is never shuffled on a skewed reference.
     """
     parts = []
     for child, fk, parent, pk in foreign_keys:
-        c = tables[child].where(F.col(fk).isNotNull()).select(
+        refs = tables[child].where(F.col(fk).isNotNull()).select(F.col(fk).cast("long").alias("fk_value"))
+        orphans = anti_join(refs.distinct(), tables[parent], "fk_value", pk)
+        rows = tables[child].where(F.col(fk).isNotNull()).select(
             F.col(primary_keys[child]).cast("long").alias("child_key"), F.col(fk).cast("long").alias("fk_value")
         )
-        orphans = anti_join(c, tables[parent], "fk_value", pk)
         parts.append(
-            orphans.select(
+            rows.join(orphans, "fk_value", "left_semi").select(
                 F.lit(child).alias("child_table"), F.lit(fk).alias("fk_column"), "child_key", "fk_value"
             )
         )
@@ -85,21 +91,32 @@ def length_violations(
     """Text longer than its declared length: ``table_name, key_value, column_name, length``.
 
     Length is in Unicode characters after removing trailing spaces (which a
-    fixed-length column may pad with); leading spaces count.
+    fixed-length column may pad with); leading spaces count. Each table is
+    scanned once: every limited column's length is measured in the same pass
+    and only the violations are expanded into rows.
     """
     parts = []
     for name, cols in limits.items():
         df = tables[name]
-        for col, limit in cols.items():
-            n = F.char_length(F.rtrim(F.col(col)))
-            parts.append(
-                df.where(n > limit).select(
-                    F.lit(name).alias("table_name"),
-                    F.col(primary_keys[name]).cast("long").alias("key_value"),
+        checks = F.array(
+            *[
+                F.struct(
                     F.lit(col).alias("column_name"),
-                    n.cast("int").alias("length"),
+                    F.char_length(F.rtrim(F.col(col))).cast("int").alias("length"),
+                    F.lit(limit).alias("limit"),
                 )
+                for col, limit in cols.items()
+            ]
+        )
+        too_long = F.filter(checks, lambda c: c["length"] > c["limit"])
+        flagged = df.select(F.col(primary_keys[name]).cast("long").alias("key_value"), too_long.alias("bad")).where(
+            F.size("bad") > 0
+        )
+        parts.append(
+            flagged.select(F.lit(name).alias("table_name"), "key_value", F.explode("bad").alias("b")).select(
+                "table_name", "key_value", "b.column_name", "b.length"
             )
+        )
     return reduce(DataFrame.unionByName, parts)
 
 

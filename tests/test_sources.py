@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.duck import assert_same_bag, spark_rows
 from tiffin.schema import TYPED_TABLES
-from tiffin.sources.catalog import TableStore, append_partial_rows, create_tables, import_tables, reset_tables
+from tiffin.plans import riders as ri
+from tiffin.sources.catalog import (
+    StoredTables,
+    TableStore,
+    append_partial_rows,
+    create_tables,
+    import_tables,
+    reset_tables,
+)
 from tiffin.sources.csvfiles import read_csv_table
 from tiffin.sources.tables import SchemaMismatch, Tables, scan_table
 
@@ -84,3 +92,23 @@ def test_read_csv_table_types_times_and_fails_fast(spark):
         f.write("delivery_id,order_id,delivery_status,delivery_time,rider_id\n1,10,Delivered,25:10:00,100\n")
     with pytest.raises(Exception, match="HH:MM:SS"):
         read_csv_table(spark, bad, "deliveries").collect()
+
+
+def test_bucketed_facts_join_without_a_shuffle(spark, sf0001):
+    store = fresh_store(spark, "food_delivery_bucketed")
+    import_tables(spark, sf0001, store, order_buckets=4).collect()
+    stored = StoredTables(store)
+    plain = Tables(spark, sf0001)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = ri.delivery_durations(stored.orders, stored.deliveries)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(order_id" not in plan
+        want = ri.delivery_durations(plain.orders, plain.deliveries)
+        assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    extra = spark.createDataFrame([(1, 2, 3)], "order_id long, customer_id long, restaurant_id long")
+    before = stored.orders.count()
+    assert append_partial_rows(store, "food_orders", extra).count() == before + 1

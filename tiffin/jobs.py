@@ -215,7 +215,9 @@ def scan_table_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_tables_job(spark: SparkSession, base: str) -> DataFrame:
-    return import_tables(spark, base, _run_store(spark))
+    """Store the five tables; orders and deliveries bucketed on ``order_id``."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return import_tables(spark, base, _run_store(spark), order_buckets=buckets)
 
 
 def null_audit_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.schema import TYPED_TABLES
-from tiffin.sources.tables import SchemaMismatch, check_schema, table_path
+from tiffin.schema import ALL_TABLES, TYPED_TABLES
+from tiffin.sources.tables import SchemaMismatch, Tables, check_schema, table_path
 
 
 def default_root(spark: SparkSession, database: str) -> str:
@@ -32,6 +32,7 @@ class TableStore:
         self.database = database
         self.root = (root or default_root(spark, database)).rstrip("/")
         self._locations: dict[str, str] = {}
+        self._bucketed: set[str] = set()
 
     def ensure_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
@@ -39,13 +40,39 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as table ``name``, replacing what the name held; return the stored rows."""
+    def write(self, name: str, df: DataFrame, bucket_by: str | None = None, buckets: int = 0) -> DataFrame:
+        """Store ``df`` as table ``name``, replacing what the name held; return the stored rows.
+
+        With ``bucket_by`` the files are hash-bucketed (and sorted) on that
+        column into ``buckets`` buckets and the catalog records the layout.
+        Two tables bucketed on the same key with the same count then join,
+        aggregate and de-duplicate on that key without a shuffle, as long as
+        they are read through the catalog (``read`` does so).
+        """
         self.ensure_database()
-        location = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(location)
-        self._point(name, location)
-        return self.spark.read.parquet(location)
+        version = uuid.uuid4().hex
+        location = f"{self.root}/{name}/v-{version}"
+        if not bucket_by:
+            df.write.mode("errorifexists").parquet(location)
+            self._point(name, location)
+            self._bucketed.discard(name)
+            return self.spark.read.parquet(location)
+        staged = self.qualified(f"{name}__v{version}")
+        # Hash-partitioning on the bucket key first gives each task exactly
+        # one bucket, hence one file per bucket rather than one per task.
+        (
+            df.repartition(buckets, bucket_by)
+            .write.format("parquet")
+            .bucketBy(buckets, bucket_by)
+            .sortBy(bucket_by)
+            .option("path", location)
+            .saveAsTable(staged)
+        )
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
+        self._locations[name] = location
+        self._bucketed.add(name)
+        return self.spark.table(self.qualified(name))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to table ``name`` in place and return the whole table.
@@ -53,6 +80,10 @@ class TableStore:
         New files are committed into the current version's directory, so the
         cost is the appended rows only, never a copy of the table.
         """
+        if name in self._bucketed:
+            df.write.insertInto(self.qualified(name))
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+            return self.spark.table(self.qualified(name))
         location = self.location(name)
         df.write.mode("append").parquet(location)
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
@@ -73,14 +104,37 @@ class TableStore:
         return self.spark.catalog.tableExists(name, self.database)
 
     def read(self, name: str) -> DataFrame:
-        """The current version of table ``name``, bound to its files."""
-        if name in self._locations:
+        """The current version of table ``name``.
+
+        Bucketed tables are read through the catalog so Spark knows their
+        layout; others are bound to their version's files.
+        """
+        if name in self._locations and name not in self._bucketed:
             return self.spark.read.parquet(self._locations[name])
         return self.spark.table(self.qualified(name))
 
 
+class StoredTables(Tables):
+    """The tables of a ``TableStore``, with the same properties as ``Tables``."""
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root)
+        self.store = store
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return check_schema(self.store.read(name), ALL_TABLES[name], name)
+
+
+# Fact tables that share the order key, and so can share a bucket layout.
+ORDER_KEYED = ("food_orders", "deliveries")
+
+
 def import_tables(
-    spark: SparkSession, source: str, store: TableStore, tables: tuple[str, ...] = tuple(TYPED_TABLES)
+    spark: SparkSession,
+    source: str,
+    store: TableStore,
+    tables: tuple[str, ...] = tuple(TYPED_TABLES),
+    order_buckets: int = 0,
 ) -> DataFrame:
     """Load the typed source tables into ``store`` and report their row counts.
 
@@ -89,9 +143,16 @@ def import_tables(
     read: repeats, nulls, padding and case are kept. Running twice gives the
     same tables and counts. Returns ``table_name, row_count``, counted from
     the stored tables.
+
+    With ``order_buckets`` the orders and deliveries are stored bucketed on
+    ``order_id`` with that many buckets, so reports over ``StoredTables``
+    join and de-duplicate the two facts without shuffling them.
     """
     frames = {name: check_schema(spark.read.parquet(table_path(source, name)), TYPED_TABLES[name], name) for name in tables}
-    stored = {name: store.write(name, df) for name, df in frames.items()}
+    stored = {
+        name: store.write(name, df, "order_id", order_buckets) if order_buckets and name in ORDER_KEYED else store.write(name, df)
+        for name, df in frames.items()
+    }
     counts = [
         df.groupBy().count().selectExpr(f"'{name}' AS table_name", "CAST(count AS BIGINT) AS row_count")
         for name, df in stored.items()

@@ -120,8 +120,9 @@ def test_approx_city_median_within_rank_error(t):
         assert r["n"] == len(exact[r["city"]]) and _rank_ok(exact[r["city"]], r["median"], 0.5)
 
 
-def test_approx_distinct_customers_within_tolerance(t):
-    got = es.approx_distinct_customers(t.orders)
+@pytest.mark.parametrize("method", ["exact", "sketch"])
+def test_approx_distinct_customers_within_tolerance(t, method):
+    got = es.approx_distinct_customers(t.orders, method=method)
     o = t.orders.where("restaurant_id is not null and customer_id is not null and order_date is not null")
     exact = o.groupBy("restaurant_id", F.trunc("order_date", "month").alias("month")).agg(
         F.countDistinct("customer_id").alias("exact")

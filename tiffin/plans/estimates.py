@@ -1,10 +1,16 @@
 """Samples and approximate statistics.
 
-Approximate answers use Spark's sketch aggregates: ``percentile_approx``
-(a Greenwald-Khanna summary with rank error ``1 / accuracy``) and
-``approx_count_distinct`` (HyperLogLog++). Both merge partial sketches
-map-side, so a group holding a third of the rows costs one sketch per task
-instead of one task holding the group.
+Quantiles use ``percentile_approx``, a Greenwald-Khanna summary with rank
+error ``1 / accuracy`` that merges partial summaries map-side, so a rider
+with a third of the deliveries costs one summary per task instead of one
+task sorting all of that rider's values.
+
+Distinct customers per restaurant and month are counted exactly by default.
+Spark's HyperLogLog++ keeps a dense register array per group (about 13 KB at
+1% error) however few customers the group has; with one group per
+restaurant and month, most of them small, those buffers outweigh the data.
+Counting distinct (restaurant, month, customer) triples in two aggregation
+steps shuffles at most one row per triple and per task, and is exact.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from tiffin.plans.behaviour import distinct_orders
 from tiffin.schema import DELIVERED
 
 # percentile_approx accuracy: the rank error is at most 1 / QUANTILE_ACCURACY of n.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -74,13 +80,27 @@ def approx_delivery_minutes_quantiles(orders: DataFrame, deliveries: DataFrame)
     )
 
 
-def approx_distinct_customers(orders: DataFrame) -> DataFrame:
-    """Per restaurant and month: an estimate of the distinct customers (about 1% error)."""
+def approx_distinct_customers(orders: DataFrame, method: str = "exact") -> DataFrame:
+    """Per restaurant and month: the number of distinct customers.
+
+    ``method`` "exact" counts distinct triples in two aggregation steps (see
+    the module notes); "sketch" uses HyperLogLog++ with ``DISTINCT_RSD``
+    relative error, which pays off only for few, large groups.
+    """
     o = orders.where(
         F.col("restaurant_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
-    )
-    return o.groupBy("restaurant_id", month_start(F.col("order_date")).alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd=DISTINCT_RSD).alias("customers")
+    ).select("restaurant_id", month_start(F.col("order_date")).alias("month"), "customer_id")
+    if method == "sketch":
+        return o.groupBy("restaurant_id", "month").agg(
+            F.approx_count_distinct("customer_id", rsd=DISTINCT_RSD).alias("customers")
+        )
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
+    return (
+        o.groupBy("restaurant_id", "month", "customer_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy("restaurant_id", "month")
+        .agg(F.count(F.lit(1)).alias("customers"))
     )
 
 
@@ -92,3 +112,12 @@ def approx_city_order_value_median(orders: DataFrame, restaurants: DataFrame) ->
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("total_amount", 0.5, QUANTILE_ACCURACY).alias("median"),
     )
+
+
+# The exact distinct counts, in SQL over the whole table.
+APPROX_DISTINCT_CUSTOMERS_SQL = """
+SELECT restaurant_id, date_trunc('month', order_date)::DATE AS month, count(DISTINCT customer_id) AS customers
+FROM food_orders
+WHERE restaurant_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY 1, 2
+"""

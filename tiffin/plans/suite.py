@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,18 +63,25 @@ def suite_reports(t: Tables, as_of: dt.date | str, name: str | None = None) -> d
     }
 
 
-def report_suite(t: Tables, store: TableStore, as_of: dt.date | str, name: str | None = None) -> DataFrame:
+def report_suite(
+    t: Tables, store: TableStore, as_of: dt.date | str, name: str | None = None, parallel: int = 4
+) -> DataFrame:
     """Run every report, store each as a table named after it, return ``report_name, row_count``.
 
     Each stored table replaces the earlier output of the same name. Counts
-    are read from the stored tables.
+    are read from the stored tables. Reports are independent, so up to
+    ``parallel`` of them are submitted at once; Spark runs their jobs side by
+    side and keeps the executors busy while any one report finishes.
     """
-    counts = []
-    for report, build in suite_reports(t, as_of, name).items():
-        stored = store.write(report, build())
-        counts.append(stored.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+    reports = suite_reports(t, as_of, name)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        stored = dict(zip(reports, pool.map(lambda item: store.write(item[0], item[1]()), reports.items())))
+    counts = [
+        stored[report].groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(report).alias("report_name"), "row_count"
-        ))
+        )
+        for report in reports
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

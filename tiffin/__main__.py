@@ -17,6 +17,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.session import build_session
+
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     from tiffin import jobs
@@ -38,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", help="where to write the result as Parquet")
+    run.add_argument("--checkpoint-dir", help="shared folder for checkpoints, if the session names none")
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.name not in found:
         parser.error(f"unknown job {args.name!r}; see 'python -m tiffin list'")
-    spark = SparkSession.builder.appName(f"tiffin {args.name}").getOrCreate()
+    spark = build_session(f"tiffin {args.name}", args.checkpoint_dir)
     result = found[args.name](spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -4,23 +4,31 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` (or the folder set on the SparkContext); without
+    either, a folder under the SQL warehouse, which a cluster also keeps on
+    shared storage.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    return base.rstrip("/")
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to shared storage and continue from the written copy.
+    """Write ``df`` once as Parquet to the checkpoint folder and continue from the copy.
 
-    A reliable checkpoint survives the loss of any executor, unlike a cached
-    or locally checkpointed copy. It goes to the session's checkpoint folder
-    (``spark.checkpoint.dir``); without one, to a new folder under the SQL
-    warehouse, which a cluster keeps on shared storage as well.
+    Whatever computed ``df`` runs exactly once, later readers scan the
+    written columns, and a lost executor cannot force the upstream to run
+    again. (A reliable RDD checkpoint would also survive, but computes an
+    uncached plan a second time to write it.)
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    base = spark.conf.get("spark.checkpoint.dir", None) or (
-        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    )
-    path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -20,17 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiffin.operators.lineage import checkpoint_folder
+
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for stream state under the cluster's checkpoint folder.
 
-    Uses ``spark.checkpoint.dir`` when the session names one, otherwise the
-    SQL warehouse folder, which a cluster also keeps on shared storage.
+    See ``tiffin.operators.lineage.checkpoint_folder`` for where that is.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_streams"
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def table_stream(

@@ -86,3 +86,48 @@ def report_suite(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _suite_sql() -> str:
+    """Row count of each report's SQL statement, one row per report."""
+    statements = {
+        "customer_dishes": cu.CUSTOMER_DISHES_SQL,
+        "time_slots_labelled": sa.TIME_SLOTS_LABELLED_SQL,
+        "time_slots_numeric": sa.TIME_SLOTS_NUMERIC_SQL,
+        "average_order_value": cu.AVERAGE_ORDER_VALUE_SQL,
+        "high_value_customers": cu.HIGH_VALUE_CUSTOMERS_SQL,
+        "undelivered_orders": re_.UNDELIVERED_ORDERS_SQL,
+        "undelivered_orders_not_in": re_.UNDELIVERED_ORDERS_NOT_IN_SQL,
+        "top_restaurant_per_city": re_.TOP_RESTAURANT_PER_CITY_SQL,
+        "top_dish_per_city": re_.TOP_DISH_PER_CITY_SQL,
+        "customers_gained": cu.CUSTOMERS_GAINED_SQL,
+        "cancellation_rate_yoy": re_.CANCELLATION_RATE_YOY_SQL,
+        "delivery_durations": ri.DELIVERY_DURATIONS_SQL,
+        "restaurant_growth": re_.RESTAURANT_GROWTH_SQL,
+        "customer_segments": cu.CUSTOMER_SEGMENTS_SQL,
+        "rider_earnings": ri.RIDER_EARNINGS_SQL,
+        "rider_ratings": ri.RIDER_RATINGS_SQL,
+        "restaurant_peak_day": re_.RESTAURANT_PEAK_DAY_SQL,
+        "customer_lifetime_value": cu.CUSTOMER_LIFETIME_VALUE_SQL,
+        "monthly_sales_trend": sa.MONTHLY_SALES_TREND_SQL,
+        "rider_efficiency": ri.RIDER_EFFICIENCY_SQL,
+        "seasonal_item_demand": sa.SEASONAL_ITEM_DEMAND_SQL,
+        "city_revenue_rank": sa.CITY_REVENUE_RANK_SQL,
+        "customer_top_dishes": cu.CUSTOMER_TOP_DISHES_SQL,
+        "high_value_customers_by_id": cu.HIGH_VALUE_CUSTOMERS_BY_ID_SQL,
+        "restaurant_revenue_ranking": re_.RESTAURANT_REVENUE_RANKING_SQL,
+        "customers_churned": cu.CUSTOMERS_CHURNED_SQL,
+        "rider_average_delivery_time": ri.RIDER_AVERAGE_DELIVERY_TIME_SQL,
+        "restaurant_growth_chronological": re_.RESTAURANT_GROWTH_CHRONOLOGICAL_SQL,
+        "fastest_slowest_riders": ri.FASTEST_SLOWEST_RIDERS_SQL,
+        "item_peak_season": sa.ITEM_PEAK_SEASON_SQL,
+        "city_revenue_rank_for_year": sa.CITY_REVENUE_RANK_FOR_YEAR_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql}) AS r" for name, sql in statements.items()
+    )
+
+
+# The suite's answer in SQL: with ``as_of`` the latest order date and the
+# busiest customer's name, as the suite job runs it.
+REPORT_SUITE_SQL = _suite_sql()

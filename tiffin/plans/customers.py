@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import money, money_sum, to_double, trailing_year, year_range
 from tiffin.operators.absence import anti_join, not_in
 from tiffin.operators.topk import top_dense
+from tiffin.plans.params import BUSIEST_CUSTOMER_NAME_SQL, LATEST_ORDER_DATE_SQL
 
 
 def customer_dishes(
@@ -166,10 +167,8 @@ def customer_segments(orders: DataFrame) -> DataFrame:
 # SQL of the reports for checks in DuckDB, with the tables as views under
 # their own names. Jobs pass the latest order date as ``as_of`` and the
 # busiest customer name as ``name``; the SQL derives the same values.
-_AS_OF = "(SELECT max(order_date) FROM food_orders)"
-_NAME = """(SELECT c.customer_name FROM food_orders o JOIN customers c ON c.customer_id = o.customer_id
-  WHERE o.order_date >= (SELECT max(order_date) FROM food_orders) - INTERVAL 1 YEAR AND c.customer_name IS NOT NULL
-  GROUP BY c.customer_name ORDER BY count(*) DESC, c.customer_name LIMIT 1)"""
+_AS_OF = LATEST_ORDER_DATE_SQL
+_NAME = BUSIEST_CUSTOMER_NAME_SQL
 
 CUSTOMER_DISHES_SQL = f"""
 SELECT c.customer_name, o.order_item AS dishes, count(*) AS total_orders

@@ -97,25 +97,23 @@ def length_violations(
     """
     parts = []
     for name, cols in limits.items():
-        df = tables[name]
+        lengths = {col: F.char_length(F.rtrim(F.col(col))) for col in cols}
+        # A cheap row test first; the per-column list is built only for the
+        # few rows that break at least one limit.
+        any_long = reduce(lambda a, b: a | b, [lengths[c] > limit for c, limit in cols.items()])
         checks = F.array(
             *[
-                F.struct(
-                    F.lit(col).alias("column_name"),
-                    F.char_length(F.rtrim(F.col(col))).cast("int").alias("length"),
-                    F.lit(limit).alias("limit"),
-                )
-                for col, limit in cols.items()
+                F.when(lengths[c] > limit, F.struct(F.lit(c).alias("column_name"), lengths[c].cast("int").alias("length")))
+                for c, limit in cols.items()
             ]
         )
-        too_long = F.filter(checks, lambda c: c["length"] > c["limit"])
-        flagged = df.select(F.col(primary_keys[name]).cast("long").alias("key_value"), too_long.alias("bad")).where(
-            F.size("bad") > 0
+        flagged = tables[name].where(any_long).select(
+            F.col(primary_keys[name]).cast("long").alias("key_value"), checks.alias("bad")
         )
         parts.append(
-            flagged.select(F.lit(name).alias("table_name"), "key_value", F.explode("bad").alias("b")).select(
-                "table_name", "key_value", "b.column_name", "b.length"
-            )
+            flagged.select(F.lit(name).alias("table_name"), "key_value", F.explode("bad").alias("b"))
+            .where(F.col("b").isNotNull())
+            .select("table_name", "key_value", "b.column_name", "b.length")
         )
     return reduce(DataFrame.unionByName, parts)
 

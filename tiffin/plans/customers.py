@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import money, money_sum, to_double, trailing_year, year_range
 from tiffin.operators.absence import anti_join, not_in
+from tiffin.operators.lineage import materialize
 from tiffin.operators.topk import top_dense
 from tiffin.plans.params import BUSIEST_CUSTOMER_NAME_SQL, LATEST_ORDER_DATE_SQL
 
@@ -144,12 +145,13 @@ def customer_segments(orders: DataFrame) -> DataFrame:
     A customer (null id is one customer) is Gold when its total spend is
     strictly above the mean single order amount over all rows; otherwise
     Silver, null totals included. The comparison ``spent > sum / count`` is
-    made exactly as ``spent * count > sum``; the two global numbers are one
-    aggregate row.
+    made exactly as ``spent * count > sum``. The per-customer totals are
+    written once and the two global numbers are summed from them, so the
+    order table is scanned once.
     """
-    glob = orders.agg(money_sum("total_amount").alias("s"), F.count("total_amount").alias("n")).first()
-    per = _per_customer(orders)
-    if glob["n"] == 0:
+    per = materialize(_per_customer(orders), "customer-totals")
+    glob = per.agg(F.sum("spent").alias("s"), F.sum("n_amounts").alias("n")).first()
+    if not glob["n"]:
         gold = F.lit(False)
     else:
         gold = F.col("spent") * F.lit(glob["n"]) > F.lit(glob["s"])

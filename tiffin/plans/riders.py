@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import SECONDS_PER_DAY, money_sum, month_label, time_difference, to_double
+from tiffin.operators.lineage import materialize
 from tiffin.schema import DELIVERED
 
 
@@ -73,10 +74,11 @@ def rider_efficiency(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 def fastest_slowest_riders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The riders at the lowest and highest mean, tagged 'fastest' or 'slowest', ties kept.
 
-    The two extremes are one aggregate row, brought to the driver as two
-    numbers and applied as literal filters.
+    The per-rider means are written once; the two extremes are one
+    aggregate row over them, brought to the driver as two numbers and
+    applied as literal filters.
     """
-    means = rider_average_delivery_time(orders, deliveries)
+    means = materialize(rider_average_delivery_time(orders, deliveries), "rider-means")
     ext = means.agg(F.min("avg_time").alias("lo"), F.max("avg_time").alias("hi")).first()
     if ext["lo"] is None:
         return means.where(F.lit(False)).select("rider_id", "avg_time", F.lit("fastest").alias("extreme"))

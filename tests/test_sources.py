@@ -112,3 +112,25 @@ def test_bucketed_facts_join_without_a_shuffle(spark, sf0001):
     extra = spark.createDataFrame([(1, 2, 3)], "order_id long, customer_id long, restaurant_id long")
     before = stored.orders.count()
     assert append_partial_rows(store, "food_orders", extra).count() == before + 1
+
+
+def test_orders_stored_by_date_prune_folders(spark, sf0001):
+    from tiffin.plans import restaurants as re_
+    from tiffin.plans.params import latest_order_date
+
+    store = fresh_store(spark, "food_delivery_by_date")
+    import_tables(spark, sf0001, store, order_buckets=4, orders_by_date=True).collect()
+    stored = StoredTables(store)
+    plain = Tables(spark, sf0001)
+    assert stored.orders.columns == plain.orders.columns
+    as_of = latest_order_date(plain.orders)
+    got = re_.top_restaurant_per_city(stored.orders, stored.restaurants, as_of)
+    want = re_.top_restaurant_per_city(plain.orders, plain.restaurants, as_of)
+    assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
+    recent = stored.orders.where(F.col("order_date") >= F.lit(as_of))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
+    extra = spark.createDataFrame([(1, 2, 3)], "order_id long, customer_id long, restaurant_id long")
+    total = append_partial_rows(store, "food_orders", extra)
+    assert total.where("order_id = 1 and order_date is null").count() == 1
+    assert_same_bag(spark_rows(stored.orders.where("order_id != 1"))[1], spark_rows(plain.orders.where("order_id != 1"))[1])

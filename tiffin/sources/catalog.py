@@ -32,7 +32,7 @@ class TableStore:
         self.database = database
         self.root = (root or default_root(spark, database)).rstrip("/")
         self._locations: dict[str, str] = {}
-        self._bucketed: set[str] = set()
+        self._via_catalog: set[str] = set()
 
     def ensure_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
@@ -40,7 +40,14 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def write(self, name: str, df: DataFrame, bucket_by: str | None = None, buckets: int = 0) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        bucket_by: str | None = None,
+        buckets: int = 0,
+        partition_by: str | None = None,
+    ) -> DataFrame:
         """Store ``df`` as table ``name``, replacing what the name held; return the stored rows.
 
         With ``bucket_by`` the files are hash-bucketed (and sorted) on that
@@ -48,30 +55,39 @@ class TableStore:
         Two tables bucketed on the same key with the same count then join,
         aggregate and de-duplicate on that key without a shuffle, as long as
         they are read through the catalog (``read`` does so).
+
+        With ``partition_by`` the files are split into one folder per value
+        of that column, so a filter on it skips whole folders.
         """
         self.ensure_database()
         version = uuid.uuid4().hex
         location = f"{self.root}/{name}/v-{version}"
-        if not bucket_by:
+        if not bucket_by and not partition_by:
             df.write.mode("errorifexists").parquet(location)
             self._point(name, location)
-            self._bucketed.discard(name)
+            self._via_catalog.discard(name)
             return self.spark.read.parquet(location)
         staged = self.qualified(f"{name}__v{version}")
-        # Hash-partitioning on the bucket key first gives each task exactly
-        # one bucket, hence one file per bucket rather than one per task.
-        (
-            df.repartition(buckets, bucket_by)
-            .write.format("parquet")
-            .bucketBy(buckets, bucket_by)
-            .sortBy(bucket_by)
-            .option("path", location)
-            .saveAsTable(staged)
-        )
+        writer = df.write.format("parquet").option("path", location)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        if bucket_by:
+            # Hash-partitioning on the bucket key first gives each task one
+            # bucket, hence one file per bucket (and folder) per task.
+            writer = (
+                df.repartition(buckets, bucket_by)
+                .write.format("parquet")
+                .option("path", location)
+                .bucketBy(buckets, bucket_by)
+                .sortBy(bucket_by)
+            )
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+        writer.saveAsTable(staged)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.qualified(name)}")
         self._locations[name] = location
-        self._bucketed.add(name)
+        self._via_catalog.add(name)
         return self.spark.table(self.qualified(name))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -80,8 +96,11 @@ class TableStore:
         New files are committed into the current version's directory, so the
         cost is the appended rows only, never a copy of the table.
         """
-        if name in self._bucketed:
-            df.write.insertInto(self.qualified(name))
+        if name in self._via_catalog:
+            # insertInto matches columns by position; a partitioned table
+            # lists its partition column last.
+            target = self.spark.table(self.qualified(name)).columns
+            df.select(*target).write.insertInto(self.qualified(name))
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
             return self.spark.table(self.qualified(name))
         location = self.location(name)
@@ -106,10 +125,10 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The current version of table ``name``.
 
-        Bucketed tables are read through the catalog so Spark knows their
-        layout; others are bound to their version's files.
+        Bucketed and partitioned tables are read through the catalog so Spark
+        knows their layout; others are bound to their version's files.
         """
-        if name in self._locations and name not in self._bucketed:
+        if name in self._locations and name not in self._via_catalog:
             return self.spark.read.parquet(self._locations[name])
         return self.spark.table(self.qualified(name))
 
@@ -122,7 +141,7 @@ class StoredTables(Tables):
         self.store = store
 
     def __getitem__(self, name: str) -> DataFrame:
-        return check_schema(self.store.read(name), ALL_TABLES[name], name)
+        return check_schema(self.store.read(name), ALL_TABLES[name], name, strict=False)
 
 
 # Fact tables that share the order key, and so can share a bucket layout.
@@ -135,6 +154,7 @@ def import_tables(
     store: TableStore,
     tables: tuple[str, ...] = tuple(TYPED_TABLES),
     order_buckets: int = 0,
+    orders_by_date: bool = False,
 ) -> DataFrame:
     """Load the typed source tables into ``store`` and report their row counts.
 
@@ -146,13 +166,20 @@ def import_tables(
 
     With ``order_buckets`` the orders and deliveries are stored bucketed on
     ``order_id`` with that many buckets, so reports over ``StoredTables``
-    join and de-duplicate the two facts without shuffling them.
+    join and de-duplicate the two facts without shuffling them. With
+    ``orders_by_date`` the orders are also stored one folder per
+    ``order_date``, so the reports' date filters skip whole folders.
     """
     frames = {name: check_schema(spark.read.parquet(table_path(source, name)), TYPED_TABLES[name], name) for name in tables}
-    stored = {
-        name: store.write(name, df, "order_id", order_buckets) if order_buckets and name in ORDER_KEYED else store.write(name, df)
-        for name, df in frames.items()
-    }
+    def layout(name: str) -> dict:
+        opts: dict = {}
+        if order_buckets and name in ORDER_KEYED:
+            opts.update(bucket_by="order_id", buckets=order_buckets)
+        if orders_by_date and name == "food_orders":
+            opts.update(partition_by="order_date")
+        return opts
+
+    stored = {name: store.write(name, df, **layout(name)) for name, df in frames.items()}
     counts = [
         df.groupBy().count().selectExpr(f"'{name}' AS table_name", "CAST(count AS BIGINT) AS row_count")
         for name, df in stored.items()

@@ -23,13 +23,25 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
-    """Fail unless ``df`` has exactly the declared column names and types, in order."""
+def check_schema(df: DataFrame, declared: StructType, name: str, strict: bool = True) -> DataFrame:
+    """Check ``df`` against the declared columns and return them in declared order.
+
+    ``strict`` requires exactly the declared names and types in order (a file
+    being loaded). Otherwise every declared column must be present with its
+    declared type, in any position, and other columns are left out: a stored
+    table partitioned on one of its columns lists that column last.
+    """
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    if got != want:
-        raise SchemaMismatch(f"{name}: expected {want}, found {got}")
-    return df
+    if strict:
+        if got != want:
+            raise SchemaMismatch(f"{name}: expected {want}, found {got}")
+        return df
+    have = dict(got)
+    wrong = [(c, t, have.get(c)) for c, t in want if have.get(c) != t]
+    if wrong:
+        raise SchemaMismatch(f"{name}: columns missing or of another type (column, declared, found): {wrong}")
+    return df if [c for c, _ in got] == [c for c, _ in want] else df.select(*[c for c, _ in want])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -37,7 +49,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name not in ALL_TABLES:
         raise KeyError(f"unknown table {name!r}; expected one of {sorted(ALL_TABLES)}")
     df = spark.read.parquet(table_path(base, name))
-    return check_schema(df, ALL_TABLES[name], name)
+    return check_schema(df, ALL_TABLES[name], name, strict=False)
 
 
 def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:

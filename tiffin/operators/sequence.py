@@ -44,14 +44,15 @@ def previous_row(
     """
     parts, order, carry = list(partition_cols), list(order_cols), list(carry_cols)
     df = materialize(df, "previous-row-input")
-    if chunks is None:
+    auto = chunks is None
+    if auto:
         chunks = chunks_for(df.count() if rows is None else rows)
     if chunks == 0:
         w = Window.partitionBy(*parts).orderBy(*order)
         return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
     lead = F.col(order[0])
     lead_num = F.unix_date(lead) if dict(df.dtypes)[order[0]] == "date" else lead
-    bounds = quantile_bounds(df, lead_num, max(chunks, default_chunks(df)))
+    bounds = quantile_bounds(df, lead_num, max(chunks, default_chunks(df)) if auto else chunks)
     chunked = df.withColumn("__chunk", range_index(lead_num, bounds))
     w = Window.partitionBy(*parts, "__chunk").orderBy(*order)
     local = chunked.select(

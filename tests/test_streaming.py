@@ -114,3 +114,14 @@ def test_daily_revenue_applies_corrections_across_batches(spark, sf0001, dirs):
         F.coalesce(F.sum(F.col("total_amount").cast("decimal(18,2)")), F.lit(0)).cast("double").alias("revenue"),
     )
     assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])
+
+
+def test_landing_folder_with_any_file_names(spark, sf0001, dirs):
+    sink, ckpt = dirs
+    folder, files = split_into_files(sf0001, "food_orders", 3)
+    for i, f in enumerate(files):
+        os.replace(f, os.path.join(folder, f"part-{i:05d}.parquet"))
+    sj.run_time_slot_counts(spark, folder, sink, ckpt, files_per_batch=1, all_files=True)
+    got = sj.time_slot_counts_result(spark, sink)
+    want = time_slots_labelled(Tables(spark, sf0001).orders)
+    assert_same_bag(spark_rows(got)[1], spark_rows(want)[1])

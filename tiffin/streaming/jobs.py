@@ -40,9 +40,15 @@ def slot_counts_stream(orders: DataFrame) -> DataFrame:
 
 
 def run_time_slot_counts(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    all_files: bool = False,
 ) -> None:
-    counts = slot_counts_stream(table_stream(spark, folder, "food_orders", FOOD_ORDERS, files_per_batch))
+    orders = table_stream(spark, folder, "food_orders", FOOD_ORDERS, files_per_batch, all_files)
+    counts = slot_counts_stream(orders)
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
@@ -70,9 +76,15 @@ def delivery_status_counts_stream(deliveries: DataFrame) -> DataFrame:
 
 
 def run_delivery_status_counts(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    all_files: bool = False,
 ) -> None:
-    counts = delivery_status_counts_stream(table_stream(spark, folder, "deliveries", DELIVERIES, files_per_batch))
+    deliveries = table_stream(spark, folder, "deliveries", DELIVERIES, files_per_batch, all_files)
+    counts = delivery_status_counts_stream(deliveries)
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 
@@ -91,13 +103,14 @@ def run_order_feed_ingest(
     quarantine_sink: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    all_files: bool = False,
 ) -> None:
     """Type the feed stream; append valid rows to one sink and rejected lines to another.
 
     Each batch is typed once and written to both sinks under its batch id,
     so a replay after a stop rewrites the same two folders.
     """
-    typed = type_feed(table_stream(spark, folder, "order_feed", ORDER_FEED, files_per_batch))
+    typed = type_feed(table_stream(spark, folder, "order_feed", ORDER_FEED, files_per_batch, all_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -150,10 +163,16 @@ def current_versions_stream(feed: DataFrame) -> DataFrame:
 
 
 def run_restaurant_daily_revenue(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    all_files: bool = False,
 ) -> None:
     """Keep each order's current version and log every change to the sink."""
-    versions = current_versions_stream(table_stream(spark, folder, "order_feed", ORDER_FEED, files_per_batch))
+    feed = table_stream(spark, folder, "order_feed", ORDER_FEED, files_per_batch, all_files)
+    versions = current_versions_stream(feed)
     run_to_end(versions.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
 
 

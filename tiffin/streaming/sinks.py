@@ -32,15 +32,23 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    all_files: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files of one table.
 
-    ``folder`` holds the table's files; ``table`` selects the files named
-    ``<table>.parquet`` or ``<table>-*.parquet`` in it, so a folder holding
-    several tables can be streamed one table at a time.
+    By default ``folder`` may hold several tables and only the files named
+    ``<table>.parquet`` or ``<table>-*.parquet`` are read. With ``all_files``
+    every Parquet file in ``folder`` belongs to the table, as in a landing
+    folder that receives one file per delivery of data.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
+    reader = spark.readStream.schema(schema)
+    if not all_files:
+        reader = reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

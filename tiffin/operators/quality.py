@@ -31,12 +31,13 @@ def clean_nulls(df: DataFrame, required: Sequence[str], defaults: Mapping[str, o
     Columns keep their order and types; empty strings are left alone.
     """
     kept = df.na.drop(how="any", subset=list(required)) if required else df
-    return kept.select(
-        *[
-            F.coalesce(F.col(c), F.lit(defaults[c]).cast(kept.schema[c].dataType)).alias(c) if c in defaults else F.col(c)
-            for c in kept.columns
-        ]
-    )
+
+    def filled(c: str):
+        if c not in defaults:
+            return F.col(c)
+        return F.coalesce(F.col(c), F.lit(defaults[c]).cast(kept.schema[c].dataType)).alias(c)
+
+    return kept.select(*[filled(c) for c in kept.columns])
 
 
 def primary_key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
@@ -103,7 +104,10 @@ def length_violations(
         any_long = reduce(lambda a, b: a | b, [lengths[c] > limit for c, limit in cols.items()])
         checks = F.array(
             *[
-                F.when(lengths[c] > limit, F.struct(F.lit(c).alias("column_name"), lengths[c].cast("int").alias("length")))
+                F.when(
+                    lengths[c] > limit,
+                    F.struct(F.lit(c).alias("column_name"), lengths[c].cast("int").alias("length")),
+                )
                 for c, limit in cols.items()
             ]
         )

@@ -11,7 +11,7 @@ from tiffin.__main__ import available_jobs, main
 def test_every_job_is_listed():
     names = set(available_jobs())
     assert {"top_restaurant_per_city", "report_suite", "stream_order_feed_restart", "dish_pair_affinity"} <= names
-    assert len(names) == 75
+    assert len(names) == 77
 
 
 def test_run_writes_parquet(spark, sf0001):

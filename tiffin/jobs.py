@@ -361,6 +361,15 @@ def orders_outside_opening_hours_job(spark: SparkSession, base: str) -> DataFram
     return op.orders_outside_opening_hours(t.orders, t.restaurants)
 
 
+def order_status_breakdown_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return op.order_status_breakdown(t.orders, t.deliveries)
+
+
+def customer_favourite_restaurant_job(spark: SparkSession, base: str) -> DataFrame:
+    return op.customer_favourite_restaurant(Tables(spark, base).orders)
+
+
 def dish_pair_affinity_job(spark: SparkSession, base: str) -> DataFrame:
     return af.dish_pair_affinity(Tables(spark, base).orders)
 

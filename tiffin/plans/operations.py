@@ -20,7 +20,8 @@ from tiffin.functions import (
     weekday_number,
 )
 from tiffin.plans.behaviour import distinct_orders
-from tiffin.schema import DELIVERED
+from tiffin.operators.topk import rows_at_extreme
+from tiffin.schema import DELIVERED, ORDER_STATUSES
 
 
 
@@ -339,3 +340,76 @@ WHERE o.order_time IS NOT NULL AND NOT (
   CASE WHEN op = cl THEN true WHEN op < cl THEN o.order_time >= op AND o.order_time < cl
        ELSE o.order_time >= op OR o.order_time < cl END)
 """
+
+
+def status_category(status: F.Column) -> F.Column:
+    """A stored order status mapped to its canonical spelling, ignoring case and
+    surrounding spaces; anything else is 'Other' and a null is 'Missing'."""
+    key = F.lower(F.trim(status))
+    out = F.when(status.isNull(), F.lit("Missing"))
+    for canonical in ORDER_STATUSES:
+        out = out.when(key == F.lit(canonical.lower()), F.lit(canonical))
+    return out.otherwise(F.lit("Other"))
+
+
+def order_status_breakdown(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per restaurant, month and normalised order status: orders, and how many have a delivery row.
+
+    Each order counts once. Set beside each other, the order status and the
+    presence of a delivery record show where the two notions of a failed
+    order disagree (for example 'Completed' orders never dispatched).
+    """
+    o = distinct_orders(orders, "restaurant_id", "order_date").select(
+        "order_id", "restaurant_id", "order_date", "order_status"
+    )
+    seen = deliveries.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("seen", F.lit(True))
+    return (
+        o.join(seen, "order_id", "left")
+        .groupBy(
+            "restaurant_id",
+            month_start(F.col("order_date")).alias("month"),
+            status_category(F.col("order_status")).alias("status"),
+        )
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("seen").isNotNull()).alias("with_delivery"))
+    )
+
+
+def customer_favourite_restaurant(orders: DataFrame) -> DataFrame:
+    """Each customer's most-ordered restaurant with its order count, ties kept.
+
+    Orders count once each; orders without a customer or restaurant are
+    left out. Counts per (customer, restaurant) are an aggregate, and the
+    per-customer maximum another, so a customer with a huge share of all
+    orders is never gathered into one task.
+    """
+    o = distinct_orders(orders, "customer_id", "restaurant_id")
+    per = o.groupBy("customer_id", "restaurant_id").agg(F.count(F.lit(1)).alias("orders"))
+    return rows_at_extreme(per, ["customer_id"], "orders", largest=True)
+
+
+ORDER_STATUS_BREAKDOWN_SQL = f"""
+WITH o AS (
+  SELECT order_id, restaurant_id, order_date, order_status FROM {_DO_SQL} x
+  WHERE restaurant_id IS NOT NULL AND order_date IS NOT NULL
+)
+SELECT restaurant_id, date_trunc('month', order_date)::DATE AS month,
+       CASE WHEN order_status IS NULL THEN 'Missing'
+            WHEN lower(trim(order_status)) = 'completed' THEN 'Completed'
+            WHEN lower(trim(order_status)) = 'cancelled' THEN 'Cancelled'
+            WHEN lower(trim(order_status)) = 'not fulfilled' THEN 'Not Fulfilled'
+            WHEN lower(trim(order_status)) = 'pending' THEN 'Pending'
+            ELSE 'Other' END AS status,
+       count(*) AS orders,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM deliveries d WHERE d.order_id = o.order_id)) AS with_delivery
+FROM o GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_FAVOURITE_RESTAURANT_SQL = f"""
+WITH per AS (
+  SELECT customer_id, restaurant_id, count(*) AS orders FROM {_DO_SQL} x
+  WHERE customer_id IS NOT NULL AND restaurant_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT customer_id, restaurant_id, orders FROM (
+  SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY orders DESC) AS rk FROM per
+) t WHERE rk = 1
+"""

@@ -6,7 +6,8 @@ step before the assignment settles, so the result is refined with further
 Lloyd steps until no customer changes cluster: then every customer's own
 centre, the mean of its members, is the nearest one. Each step is one
 aggregation over the features with the k centres as literals (k x 3 numbers
-on the driver), so a step costs one pass and no join.
+on the driver), so a step costs one pass and no join; the same pass counts
+the points that changed centre, which decides when to stop.
 """
 
 from __future__ import annotations
@@ -57,11 +58,21 @@ def nearest(centres: list[list[float]]) -> Column:
     return expr.cast("int")
 
 
-def _means(feats: DataFrame, assign: Column, k: int) -> tuple[dict[int, list[float]], dict[int, int]]:
-    rows = feats.groupBy(assign.alias("c")).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in FEATURES]
-    ).collect()
-    return {r["c"]: [r[f] for f in FEATURES] for r in rows}, {r["c"]: r["n"] for r in rows}
+def _step(
+    feats: DataFrame, centres: list[list[float]], previous: list[list[float]] | None
+) -> tuple[dict[int, list[float]], dict[int, int], int]:
+    """One pass: members' means and counts per nearest centre, and how many
+    points are assigned differently than under ``previous`` centres."""
+    assign = nearest(centres)
+    moved = F.lit(1) if previous is None else (assign != nearest(previous)).cast("int")
+    rows = (
+        feats.groupBy(assign.alias("c"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(moved).alias("moved"), *[F.avg(f).alias(f) for f in FEATURES])
+        .collect()
+    )
+    means = {r["c"]: [r[f] for f in FEATURES] for r in rows}
+    sizes = {r["c"]: r["n"] for r in rows}
+    return means, sizes, sum(r["moved"] for r in rows)
 
 
 def _farthest_point(feats: DataFrame, centres: list[list[float]], taken: list[list[float]]) -> list[float] | None:
@@ -86,23 +97,24 @@ def kmeans_fixed_point(feats: DataFrame, k: int, seed: int = 7, max_steps: int =
         if extra is None:
             break
         centres.append(extra)
+    previous = None
     for _ in range(max_steps):
-        means, sizes = _means(feats, nearest(centres), len(centres))
+        means, sizes, moved = _step(feats, centres, previous)
         empty = [j for j in range(len(centres)) if sizes.get(j, 0) == 0]
-        new = [means.get(j, centres[j]) for j in range(len(centres))]
         if empty:
+            new = [means.get(j, centres[j]) for j in range(len(centres))]
             for j in empty:
                 seed_point = _farthest_point(feats, [c for i, c in enumerate(new) if i not in empty], new)
                 if seed_point is None:
                     break
                 new[j] = seed_point
-            centres = new
+            centres, previous = new, None
             continue
-        # Stop when moving to the new centres changes no assignment.
-        changed = feats.where(nearest(centres) != nearest(new)).limit(1).count()
-        centres = new
-        if changed == 0:
+        # No point changed centre since the last step: the current centres are
+        # the means of their own members, a fixed point of Lloyd's iteration.
+        if previous is not None and moved == 0:
             return centres
+        previous, centres = centres, [means[j] for j in range(len(centres))]
     raise RuntimeError("k-means did not settle within the step limit")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import SECONDS_PER_DAY, hour_of_day, money_sum, weekday_number
+from tiffin.operators.lineage import materialize
 from tiffin.operators.ranking import dense_ids, rank_within
 from tiffin.plans.behaviour import distinct_orders
 from tiffin.schema import DELIVERED
@@ -41,34 +42,45 @@ def _shift(d: dt.date | str, days: int) -> dt.date:
 CHURN_FEATURES = ["recency_days", "orders_90d", "orders_365d", "spend_365d", "tenure_days", "restaurants_365d"]
 
 
-def churn_features(orders: DataFrame, cutoff: dt.date | str, horizon_days: int = 90) -> DataFrame:
-    """Per customer active in the year up to ``cutoff``: behaviour features and the label.
+def _churn_aggregates(ref: Column, horizon_days: int, tag: str) -> list[Column]:
+    """Per-customer aggregates describing behaviour up to ``ref`` and the outcome after it."""
+    d = F.col("order_date")
+    upto = d <= ref
+    recent = (d > F.date_sub(ref, 365)) & upto
+    return [
+        F.datediff(ref, F.max(F.when(upto, d))).alias(f"recency_days{tag}"),
+        F.count_if((d > F.date_sub(ref, 90)) & upto).alias(f"orders_90d{tag}"),
+        F.count_if(recent).alias(f"orders_365d{tag}"),
+        F.coalesce(money_sum(F.when(recent, F.col("total_amount"))), F.lit(0)).cast("double").alias(f"spend_365d{tag}"),
+        F.datediff(ref, F.min(F.when(upto, d))).alias(f"tenure_days{tag}"),
+        F.countDistinct(F.when(recent, F.col("restaurant_id"))).alias(f"restaurants_365d{tag}"),
+        F.count_if((d > ref) & (d <= F.date_add(ref, horizon_days))).alias(f"after{tag}"),
+    ]
+
+
+def churn_features(
+    orders: DataFrame, cutoffs: dict[str, dt.date | str], horizon_days: int = 90
+) -> dict[str, DataFrame]:
+    """Per customer active in the year up to each cutoff: behaviour features and the label.
 
     ``churned`` is 1 when the customer has no order in the ``horizon_days``
-    after the cutoff (known only when that period is in the data).
+    after the cutoff (known only when that period is in the data). All
+    cutoffs are served by one grouped pass over the distinct orders.
     """
-    ref = _date(cutoff)
-    o = distinct_orders(orders, "customer_id", "order_date")
-    past = o.where(F.col("order_date") <= ref)
-    recent = F.col("order_date") > F.date_sub(ref, 365)
-    feats = past.groupBy("customer_id").agg(
-        F.datediff(ref, F.max("order_date")).alias("recency_days"),
-        F.count_if(F.col("order_date") > F.date_sub(ref, 90)).alias("orders_90d"),
-        F.count_if(recent).alias("orders_365d"),
-        F.coalesce(money_sum(F.when(recent, F.col("total_amount"))), F.lit(0)).cast("double").alias("spend_365d"),
-        F.datediff(ref, F.min("order_date")).alias("tenure_days"),
-        F.countDistinct(F.when(recent, F.col("restaurant_id"))).alias("restaurants_365d"),
+    o = distinct_orders(orders, "customer_id", "order_date").select(
+        "customer_id", "order_date", "total_amount", "restaurant_id"
     )
-    active = feats.where(F.col("orders_365d") > 0)
-    later = (
-        o.where((F.col("order_date") > ref) & (F.col("order_date") <= F.date_add(ref, horizon_days)))
-        .select("customer_id")
-        .distinct()
-        .withColumn("came_back", F.lit(1))
-    )
-    return active.join(later, "customer_id", "left").withColumn(
-        "churned", F.when(F.col("came_back").isNull(), 1.0).otherwise(0.0)
-    ).drop("came_back")
+    aggs = [a for name, cut in cutoffs.items() for a in _churn_aggregates(_date(cut), horizon_days, "_" + name)]
+    per = materialize(o.groupBy("customer_id").agg(*aggs), "churn-features")
+    out = {}
+    for name in cutoffs:
+        tag = "_" + name
+        out[name] = per.where(F.col("orders_365d" + tag) > 0).select(
+            "customer_id",
+            *[F.col(c + tag).alias(c) for c in CHURN_FEATURES],
+            F.when(F.col("after" + tag) > 0, 0.0).otherwise(1.0).alias("churned"),
+        )
+    return out
 
 
 def churn_prediction(orders: DataFrame, cutoff: dt.date | str, horizon_days: int = 90) -> DataFrame:
@@ -79,8 +91,8 @@ def churn_prediction(orders: DataFrame, cutoff: dt.date | str, horizon_days: int
     the cutoff. Returns the features, ``churn_probability`` and, where the
     data already covers the horizon, the actual ``churned`` outcome.
     """
-    train = churn_features(orders, _shift(cutoff, -horizon_days), horizon_days)
-    score = churn_features(orders, cutoff, horizon_days)
+    frames = churn_features(orders, {"train": _shift(cutoff, -horizon_days), "score": cutoff}, horizon_days)
+    train, score = frames["train"], frames["score"]
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),

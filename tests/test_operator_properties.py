@@ -46,3 +46,23 @@ def test_previous_row_is_window_lag(spark, data, chunks):
     w = Window.partitionBy("g").orderBy("day", "id")
     want = df.select("id", F.lag("id").over(w).alias("want"))
     assert {r["id"]: r["prev_id"] for r in got.collect()} == {r["id"]: r["want"] for r in want.collect()}
+
+
+@SETTINGS
+@given(data=rows, largest=st.booleans(), nulls_best=st.booleans())
+def test_rows_at_extreme_is_rank_one(spark, data, largest, nulls_best):
+    from tiffin.operators.topk import rows_at_extreme
+
+    df = spark.createDataFrame([(i, g, v) for i, (g, v, _) in enumerate(data)], "id long, g string, v long")
+    v = F.col("v")
+    if largest:
+        order = v.desc_nulls_first() if nulls_best else v.desc_nulls_last()
+    else:
+        order = v.asc_nulls_first() if nulls_best else v.asc_nulls_last()
+    got = {r["id"] for r in rows_at_extreme(df, ["g"], "v", largest=largest, nulls_best=nulls_best).collect()}
+    ranked = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(order)))
+    want = {r["id"] for r in ranked.where("r = 1").collect()}
+    if not nulls_best:
+        # Without null-first placement a group whose values are all null has no best row.
+        want = {r["id"] for r in ranked.where("r = 1 and v is not null").collect()}
+    assert got == want

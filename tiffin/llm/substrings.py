@@ -19,7 +19,7 @@ be a sort key, and the sample is three times as large.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ LENGTH = 50
 SAMPLE_BYTES = 20
 # Ids that share all but their last 9 bits travel together.
 CHUNK_BITS = 9
+MARKS_AT_ONCE = 1 << 20
 WHOLE, OPEN = 1, 2
 
 _CLAIMS = "bucket int, chunk long, samples binary, keys binary, ids binary, starts binary, counts binary"
@@ -113,45 +114,51 @@ def _claims(buckets: int, samples: np.ndarray | None, keys: np.ndarray, ids: np.
         yield row if samples is None else row | {"samples": pack(samples[at], 8)}
 
 
-def _rank_bucket(rows: list[dict]) -> Iterator[dict]:
-    """Sort one bucket's suffixes and mark those that an earlier document has, or that need a closer look."""
-    ready = [row for row in rows if row["keys"] is None]
-    for row in ready:
-        yield {"chunk": row["chunk"], "ids": row["ids"], "starts": row["starts"], "counts": row["counts"], "kinds": pack(np.full(int.from_bytes(row["ids"][:8], "little"), WHOLE))}
+def _rank_bucket(rows: list[dict]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sort one bucket's suffixes; ids, starts, counts and kinds of those that an earlier document has, or that need a closer look."""
+    for row in rows:
+        if row["keys"] is None:
+            ids = _unpack_ids(row["ids"])
+            yield ids, unpack(row["starts"]), unpack(row["counts"]), np.full(len(ids), WHOLE)
     rows = [row for row in rows if row["keys"] is not None]
     if not rows:
         return
     keys, ids = np.concatenate([unpack(r["keys"], 8) for r in rows]), np.concatenate([_unpack_ids(r["ids"]) for r in rows])
     starts, counts = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("starts", "counts"))
-    sampled = rows[0]["samples"] is not None
-    samples = np.concatenate([unpack(r["samples"], 8) for r in rows]) if sampled else None
+    samples = np.concatenate([unpack(r["samples"], 8) for r in rows]) if rows[0]["samples"] is not None else None
     kinds = np.where(ids > _first_owner(keys if samples is None else mix(samples * np.uint64(3) + keys), ids), WHOLE, 0)
     if samples is not None:
-        # First stretches of their kind whose sample some other document has too.
+        # First stretches of their kind, where another document has the sample in a stretch of another kind.
         names, of = np.unique(samples, return_inverse=True)
         low, high = np.full(len(names), np.iinfo(np.int64).max), np.full(len(names), np.iinfo(np.int64).min)
         np.minimum.at(low, of, ids)
         np.maximum.at(high, of, ids)
-        seen_whole = np.bincount(of, kinds == 0, len(names))  # alone of its kind: nothing else to compare
-        kinds[(kinds == 0) & (low < high)[of] & (seen_whole > 1)[of]] = OPEN
+        several = np.bincount(of, kinds == 0, len(names)) > 1
+        kinds[(kinds == 0) & (low < high)[of] & several[of]] = OPEN
     some = kinds > 0
-    yield from _marks(ids[some], starts[some], counts[some], kinds[some])
+    yield ids[some], starts[some], counts[some], kinds[some]
 
 
-def _rank_buckets(schema: pa.Schema) -> Callable:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rows = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["bucket"] != current and rows:
-                    yield pa.RecordBatch.from_pylist(list(_rank_bucket(rows)), schema)
-                    rows = []
-                current = row["bucket"]
-                rows.append(row)
-        if rows:
-            yield pa.RecordBatch.from_pylist(list(_rank_bucket(rows)), schema)
+def _rank_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bucket after another; their marks are gathered, so that each chunk of texts gets few rows."""
+    current, rows, found = None, [], []
 
-    return run
+    def gathered() -> pa.RecordBatch:
+        marks = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+        found.clear()
+        return pa.RecordBatch.from_pylist(list(_marks(*marks)), _schema(_MARKS))
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["bucket"] != current and rows:
+                found += _rank_bucket(rows)
+                rows = []
+                if sum(len(x[0]) for x in found) > MARKS_AT_ONCE:
+                    yield gathered()
+            current = row["bucket"]
+            rows.append(row)
+    found += _rank_bucket(rows)
+    yield gathered()
 
 
 def _texts_by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +238,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.concat_tables(parts) if parts else result.empty_table()
 
     def rank(claims: DataFrame) -> DataFrame:
-        return claims.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_rank_buckets(_schema(_MARKS)), _MARKS)
+        return claims.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_rank_buckets, _MARKS)
 
     names = [id_column, "n_bytes", "n_removed", "n_spans", "kept"]
     result = pa.schema([*((name, pa.int64()) for name in names[:4]), ("kept", pa.binary())])

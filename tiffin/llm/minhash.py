@@ -8,7 +8,8 @@ the full sets.
 
 Copies with equal sets are merged before anything is compared. Inside a
 crowded band, documents are compared with few members first; only documents
-that this leaves in different components are compared pair by pair.
+that this leaves in different components are compared with all others, in crowded
+bands tile by tile.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 from tiffin.llm.components import connected_components
 from tiffin.llm.flattext import LOWER, SpanHashes, binary_array, flat, mix, pieces
 from tiffin.llm.idfilter import IdFilter
+from tiffin.llm.tiles import comparable, compare_tiles, smallest_reachable, tiled
 from tiffin.operators.lineage import materialize
 
 REGISTERS = 256
 MANTISSA_BITS = 10
 # 42 bands of 6 registers: two documents of similarity 0.8 share none with a chance of about 3 in a million.
 BANDS, BAND_ROWS = 42, 6
+# Bands that more documents share are compared in tiles, not pair by pair.
+CROWDED = 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _PROBES = np.random.default_rng(5).integers(0, REGISTERS, (600, REGISTERS))
@@ -156,6 +160,26 @@ class _Comparer:
         return pairs.join(one, "a").join(other, "b")
 
 
+def _links_in_tile(rows: pa.Table, percent: int) -> pa.RecordBatch | None:
+    """Spanning links between the similar documents of a tile, by the exact sizes of all intersections."""
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for chunk in rows.column("shingles").chunks for s in chunk]
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = (times > 1)[column]
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(times > 1) - 1)[column][shared]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int((times > 1).sum()), 4096):
+        some = (column >= start) & (column < start + 4096)
+        member = np.zeros((len(sets), 4096), np.float32)
+        member[row[some], column[some] - start] = 1
+        common += member @ member.T
+    close = (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)) & comparable(np.asarray(rows.column("side")))
+    ids = np.asarray(rows.column("id"))
+    towards = smallest_reachable(ids, close)
+    moved = towards != ids
+    return pa.RecordBatch.from_arrays([pa.array(towards[moved]), pa.array(ids[moved])], ["a", "b"])
+
+
 def _shingle_sets(texts: DataFrame, wanted: IdFilter) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = (batch.filter(pa.array(wanted(np.asarray(batch.column("id"))))) for batch in batches if batch.num_rows)
@@ -184,11 +208,14 @@ def _links(texts: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     # What still lies in different components of one band: all documents outside its largest component with all others.
     labelled = materialize(_labelled(crowded.select("band", "id"), links, "id", "part"), "band-parts")
     parts = labelled.groupBy("band", "part").agg(F.count("*").alias("members"))
-    main = parts.groupBy("band").agg(F.max_by("part", F.struct("members", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    divided = labelled.join(main, "band")
-    outside = divided.where("part <> main").select("band", F.col("id").alias("a"), F.col("part").alias("one"))
-    pairs = outside.join(divided.select("band", F.col("id").alias("b"), "part", "main"), "band").where("one <> part and (part = main or a < b)")
-    return links.union(compare.similar(pairs.select("a", "b").distinct()))
+    main = parts.groupBy("band").agg(F.max_by("part", F.struct("members", "part")).alias("main"), F.count("*").alias("parts"), F.sum("members").alias("members"))
+    divided = materialize(labelled.join(main.where("parts > 1"), "band"), "divided-bands")
+    few = divided.where(F.col("members") <= CROWDED)
+    outside = few.where("part <> main").select("band", F.col("id").alias("a"), F.col("part").alias("one"))
+    pairs = outside.join(few.select("band", F.col("id").alias("b"), "part", "main"), "band").where("one <> part and (part = main or a < b)")
+    many = tiled(divided.where(F.col("members") > CROWDED).select("band", "id"), ["band"]).join(compare.sets, "id")
+    crowds = compare_tiles(many, ["band"], lambda rows: _links_in_tile(rows, percent), "a long, b long")
+    return links.union(compare.similar(pairs.select("a", "b").distinct())).union(crowds)
 
 
 def _labelled(rows: DataFrame, links: DataFrame, column: str, label: str) -> DataFrame:

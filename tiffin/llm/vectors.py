@@ -12,7 +12,7 @@ bounded size, and only counts and spanning links leave a tile, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
+from tiffin.llm.tiles import comparable, compare_tiles, smallest_reachable, tiled
 from tiffin.operators.lineage import materialize
 
 # 64 x 64 directions, 20 for each vector: two vectors of cosine 0.98 missed each other in none of 20,000 trials.
 CODEWORDS = 64
 LISTED = 20
-TILE_ROWS = 1024
 
 
 @lru_cache(maxsize=4)
@@ -69,10 +69,7 @@ def _list_filters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _links_in_bin(rows: pa.Table, least: float) -> pa.RecordBatch | None:
     """Counts and spanning links of one tile of a bin; ``side`` 0 and 1 are compared with each other, 2 with all."""
     vectors = _unit(rows.column("vector").combine_chunks())
-    side = np.asarray(rows.column("side"))
-    close = vectors @ vectors.T >= least
-    np.fill_diagonal(close, False)
-    close &= (side[:, None] != side[None, :]) | (side == 2)[:, None]
+    close = (vectors @ vectors.T >= least) & comparable(np.asarray(rows.column("side")))
     some = np.flatnonzero(close.any(1))
     if not len(some):
         return None
@@ -85,34 +82,7 @@ def _links_in_bin(rows: pa.Table, least: float) -> pa.RecordBatch | None:
         member[np.nonzero(earlier)[0], np.searchsorted(names, lists[earlier])] = 1
         close &= member @ member.T == 0
     ids, copies = np.asarray(rows.column("id"))[some], np.asarray(rows.column("copies"))[some]
-    towards, before = ids, None
-    while before is None or (towards != before).any():
-        before = towards
-        towards = np.minimum(towards, np.where(close, towards[None, :], np.iinfo(np.int64).max).min(1))
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close @ copies), pa.array(towards)], ["id", "links", "towards"])
-
-
-def _compare_bins(least: float) -> Callable:
-    keys = ["label", "size", "filter", "tile"]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest is not None else table
-            changed = np.zeros(max(0, len(table) - 1), bool)
-            for key in keys:
-                values = np.asarray(table.column(key))
-                changed |= values[1:] != values[:-1]
-            cuts = [0, *(np.flatnonzero(changed) + 1).tolist()]
-            for a, b in zip(cuts, cuts[1:]):
-                if b - a > 1 and (found := _links_in_bin(table.slice(a, b - a), least)):
-                    yield found
-            rest = table.slice(cuts[-1])
-        if rest is not None and len(rest) > 1 and (found := _links_in_bin(rest, least)):
-            yield found
-
-    return run
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close @ copies), pa.array(smallest_reachable(ids, close))], ["id", "links", "towards"])
 
 
 def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label", cosine: float = 0.98) -> DataFrame:
@@ -138,19 +108,10 @@ def near_duplicate_vectors(rows: DataFrame, id_column: str = "vec_id", vector_co
         "vector-filters",
     )
     binned = listed.select("id", "label", "size", F.explode("filters").alias("filter"))
-    tiles = F.ceil(F.count("*") / TILE_ROWS).cast("int")
-    crowds = binned.groupBy("label", "size", "filter").agg(tiles.alias("tiles"), F.count("*").alias("members")).where("members > 1").drop("members")
-    # A bin of n tiles is compared tile by tile: a member of tile i meets those of every tile j.
-    placed = binned.join(crowds, ["label", "size", "filter"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
-    placed = placed.select("id", "label", "size", "filter", "own", "tiles", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    placed = placed.select(
-        "id", "label", "size", "filter",
-        (F.least("own", "other").cast("long") * F.col("tiles") + F.greatest("own", "other")).alias("tile"),
-        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
-    )
-    keys = ["label", "size", "filter", "tile"]
-    full = placed.join(listed.select("id", "vector", "copies", "filters"), "id")
-    found = materialize(full.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare_bins(cosine), "id long, links long, towards long"), "vector-links")
+    keys = ["label", "size", "filter"]
+    full = tiled(binned, keys).join(listed.select("id", "vector", "copies", "filters"), "id")
+    found = compare_tiles(full, keys, lambda rows: _links_in_bin(rows, cosine), "id long, links long, towards long")
+    found = materialize(found, "vector-links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("towards").alias("b"))).withColumnRenamed("node", "id")
     linked = copies.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(components, "id", "left")
     linked = linked.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))

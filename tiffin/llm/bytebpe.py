@@ -60,7 +60,7 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
 
     def finish(block: int, ids: pa.Array, parts: Iterator) -> pa.Table:
         columns = [binary_array(tokens.view(np.uint8), 4 * np.concatenate([[0], np.cumsum(counts)])) for counts, tokens in parts]
-        return pa.table([ids, pa.chunked_array(columns, pa.binary()).combine_chunks()], [id_column, "token_ids"])
+        return pa.table([ids, pa.chunked_array(columns, pa.binary())], [id_column, "token_ids"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return encode_blocks(texts, encoder, finish, f"`{id_column}` long, token_ids binary")

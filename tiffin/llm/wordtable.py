@@ -25,7 +25,7 @@ from tiffin.llm.flattext import LOWER, SpanHashes, flat, pack, pieces, ranges, u
 from tiffin.operators.lineage import materialize
 
 BLOCK_BYTES = 16 << 20
-UNITS_AT_ONCE = 1 << 20
+UNITS_AT_ONCE = 1 << 18
 
 Encoder = Callable[[list[bytes]], list[list[int]]]
 

@@ -2,8 +2,9 @@
 
 Amounts are stored as doubles with two decimals. Summing doubles depends on
 row order, which would let two runs disagree in the last bit and split
-revenue ties. Sums therefore run in ``decimal(18,2)`` and are cast to double
-only at the end.
+revenue ties. Sums therefore run in ``decimal(28,2)`` and are cast to double
+only at the end. An amount of 10^26 or more cannot be money: it counts as
+missing instead of failing the report.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(28,2)"
 
 
 def money(c: Column | str) -> Column:
     """An amount as an exact two-decimal number."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast(MONEY)
+    return col.try_cast(MONEY)
 
 
 def money_sum(c: Column | str) -> Column:

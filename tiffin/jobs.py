@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.operators import quality
 from tiffin.plans import affinity as af
@@ -28,7 +30,7 @@ from tiffin.plans import suite as su
 from tiffin.plans.params import busiest_customer_name, latest_order_date
 from tiffin.schema import TYPED_TABLES
 from tiffin.sources import feed
-from tiffin.sources.catalog import TableStore, default_root, import_tables
+from tiffin.sources.catalog import TableStore, default_root, import_tables, reset_tables
 from tiffin.sources.tables import Tables, scan_table
 
 
@@ -206,6 +208,22 @@ def _run_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, "food_delivery", root)
 
 
+# Orders in one bucket file of the imported fact tables, about 200 MB.
+ROWS_PER_BUCKET = 5_000_000
+
+
+def _orders_in(spark: SparkSession, t: Tables, store: TableStore | None) -> tuple[TableStore, DataFrame]:
+    """The store to work on and its orders: what it holds already, else the source table.
+
+    Without a store, the run gets a database of its own and leaves all others alone.
+    """
+    if store is None:
+        database = f"food_delivery_run_{uuid.uuid4().hex}"
+        store = TableStore(spark, database)
+    store.ensure_database()
+    return store, store.read("food_orders") if store.exists("food_orders") else t.orders
+
+
 def _typed_tables(t: Tables) -> dict[str, DataFrame]:
     return {name: t[name] for name in TYPED_TABLES}
 
@@ -216,7 +234,8 @@ def scan_table_job(spark: SparkSession, base: str) -> DataFrame:
 
 def import_tables_job(spark: SparkSession, base: str) -> DataFrame:
     """Store the five tables; orders and deliveries bucketed on ``order_id``."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Parquet keeps row counts, so this reads no data.
+    buckets = max(8, -(-Tables(spark, base).orders.count() // ROWS_PER_BUCKET))
     return import_tables(spark, base, _run_store(spark), order_buckets=buckets)
 
 
@@ -267,22 +286,39 @@ def ingest_order_feed_job(spark: SparkSession, base: str) -> DataFrame:
     return feed.valid_lines(typed)
 
 
-def merge_order_feed_job(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the valid feed into the orders and store the result as the orders table."""
+def merge_order_feed_job(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Upsert the valid feed into the store's orders and put the result in their place."""
     t = Tables(spark, base)
-    store = _run_store(spark)
+    store, orders = _orders_in(spark, t, store)
     store.write("order_feed_quarantine", feed.quarantined_lines(feed.type_feed(t.feed)))
-    return store.write("food_orders", feed.merge_order_feed(t.orders, t.feed))
+    return store.write("food_orders", feed.merge_order_feed(orders, t.feed))
 
 
-def append_partial_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    """Load the orders into a store, append the feed's id-only lines to it, return the table."""
+def append_partial_orders_job(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Append the feed's id-only lines to the store's orders, after loading them if need be; return the table."""
     t = Tables(spark, base)
-    store = _run_store(spark)
-    stored = store.write("food_orders", t.orders)
+    store, orders = _orders_in(spark, t, store)
+    stored = orders if store.exists("food_orders") else store.write("food_orders", orders)
     return store.append("food_orders", feed.partial_order_rows(stored, t.feed))
 
 
+def reset_tables_job(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Empty the five stored tables for a fresh load, and report what is there now.
+
+    Without a store, the tables are first imported into a database of this run.
+    """
+    if store is None:
+        store = TableStore(spark, f"food_delivery_run_{uuid.uuid4().hex}")
+        import_tables(spark, base, store)
+    reset_tables(store)
+    stored = [spark.table(store.qualified(name)) for name in TYPED_TABLES]
+    counts = [
+        df.agg(F.lit(name).alias("table_name"), F.lit(len(df.columns)).alias("column_count"), F.count("*").alias("row_count"))
+        for name, df in zip(TYPED_TABLES, stored)
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def feed_arrival_lag_job(spark: SparkSession, base: str) -> DataFrame:
     return feed.feed_arrival_lag(Tables(spark, base).feed)
 

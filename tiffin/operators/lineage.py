@@ -11,12 +11,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     ``spark.checkpoint.dir`` (or the folder set on the SparkContext); without
-    either, a folder under the SQL warehouse, which a cluster also keeps on
-    shared storage.
+    either, a folder under the SQL warehouse. On a cluster that must be shared
+    storage: a warehouse in a local folder is an error there, because every
+    worker would write to its own disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        local = base.startswith(("file:", "/"))
+        if local and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return base.rstrip("/")
 
 

@@ -30,7 +30,8 @@ def clean_nulls(df: DataFrame, required: Sequence[str], defaults: Mapping[str, o
 
     Columns keep their order and types; empty strings are left alone.
     """
-    kept = df.na.drop(how="any", subset=list(required)) if required else df
+    # Not ``na.drop``: it would also drop NaN, which is a value.
+    kept = reduce(lambda rows, c: rows.where(F.col(c).isNotNull()), required, df)
 
     def filled(c: str):
         if c not in defaults:

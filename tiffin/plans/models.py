@@ -244,15 +244,16 @@ def demand_forecast(
       (one number; 1 without a year of history).
 
     Pooling the weekday and season factors keeps them stable for small
-    outlets. Forecast days are generated per restaurant, ``horizon_days``
-    rows each, for restaurants with orders in the history window.
+    outlets. Every restaurant that ever had an order gets ``horizon_days``
+    rows; the forecast is 0 if it had none in the history window.
     """
     ref = _date(last_day)
     span = history_weeks * 7
     o = distinct_orders(orders, "restaurant_id", "order_date").select("restaurant_id", "order_date")
     daily = o.groupBy("restaurant_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
     in_hist = (F.col("order_date") > F.date_sub(ref, span)) & (F.col("order_date") <= ref)
-    level = daily.where(in_hist).groupBy("restaurant_id").agg((F.sum("n") / F.lit(float(span))).alias("level"))
+    recent = F.coalesce(F.sum(F.when(in_hist, F.col("n"))), F.lit(0))
+    level = daily.groupBy("restaurant_id").agg((recent / F.lit(float(span))).alias("level"))
     past_year = (F.col("order_date") > F.date_sub(ref, 364)) & (F.col("order_date") <= ref)
     weekly = daily.where(past_year).groupBy(weekday_number(F.col("order_date")).alias("weekday")).agg(
         F.sum("n").alias("wn")
@@ -295,8 +296,10 @@ def actual_daily_orders(orders: DataFrame) -> DataFrame:
 
 
 def _customer_dishes(orders: DataFrame) -> DataFrame:
+    """How often each customer ordered each dish; spellings that differ in case or outer spaces are one dish."""
     return (
         orders.where(F.col("customer_id").isNotNull() & F.col("order_item").isNotNull())
+        .withColumn("order_item", F.lower(F.trim("order_item")))
         .groupBy("customer_id", "order_item")
         .agg(F.count(F.lit(1)).cast("float").alias("times"))
     )

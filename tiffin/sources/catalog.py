@@ -115,10 +115,21 @@ class TableStore:
         return self._locations[name]
 
     def _point(self, name: str, location: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+        """Make the table show the files at ``location``; one with the same columns never disappears meanwhile."""
+        stored = self.spark.read.parquet(location).schema
+        held = self.spark.table(self.qualified(name)).schema if self.exists(name) else None
+        fields = lambda schema: [(f.name, f.dataType) for f in schema]
+        if held is not None and fields(held) == fields(stored) and not self._has_layout(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
         self._locations[name] = location
 
+    def _has_layout(self, name: str) -> bool:
+        return any(c.isPartition or c.isBucket for c in self.spark.catalog.listColumns(name, self.database))
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name, self.database)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import slot_label
+from tiffin.functions.money import money
 from tiffin.schema import DELIVERIES, FOOD_ORDERS, ORDER_FEED
 from tiffin.sources.feed import VALID_FEED_SQL, ORDER_COLUMNS, quarantined_lines, type_feed, valid_lines
 from tiffin.streaming.sinks import (
@@ -25,7 +26,7 @@ from tiffin.streaming.sinks import (
     current_values,
     read_batches,
     run_to_end,
-    shared_folder,
+    stream_state,
     table_stream,
 )
 
@@ -155,11 +156,11 @@ def current_versions_stream(feed: DataFrame) -> DataFrame:
         "feed_line",
         "restaurant_id",
         "order_date",
-        F.round(F.col("total_amount") * 100).cast("long").alias("cents"),
+        money("total_amount").alias("amount"),
     )
     return valid.groupBy("order_id").agg(
-        F.max_by(F.struct("restaurant_id", "order_date", "cents"), F.struct("received_at", "feed_line")).alias("v")
-    ).select("order_id", "v.restaurant_id", "v.order_date", "v.cents")
+        F.max_by(F.struct("restaurant_id", "order_date", "amount"), F.struct("received_at", "feed_line")).alias("v")
+    ).select("order_id", "v.restaurant_id", "v.order_date", "v.amount")
 
 
 def run_restaurant_daily_revenue(
@@ -180,17 +181,17 @@ def restaurant_daily_revenue_result(spark: SparkSession, sink: str) -> DataFrame
     """Orders and revenue per restaurant and day over the current versions of all orders.
 
     A correction moves its order's whole contribution: only the latest
-    logged version of each order counts. Amounts are summed as whole cents.
+    logged version of each order counts. Amounts are summed exactly.
     """
     changes = read_batches(
-        spark, sink, _with_batch("order_id long, restaurant_id long, order_date date, cents long")
+        spark, sink, _with_batch("order_id long, restaurant_id long, order_date date, amount decimal(28,2)")
     )
-    current = current_values(changes, ["order_id"], ["restaurant_id", "order_date", "cents"])
+    current = current_values(changes, ["order_id"], ["restaurant_id", "order_date", "amount"])
     return (
         current.where(F.col("restaurant_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("restaurant_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
-        .select("restaurant_id", "order_date", "orders", (F.col("cents") / F.lit(100.0)).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("revenue"))
+        .select("restaurant_id", "order_date", "orders", "revenue")
     )
 
 
@@ -198,30 +199,31 @@ def _with_batch(ddl: str) -> str:
     return ddl + ", batch_id long"
 
 
-# Jobs over a folder of tables: each runs its stream to the end with a fresh
-# checkpoint and sink, and returns the sink's answer.
+# Jobs over a folder of tables: each runs its stream over all files it has not
+# read yet and returns the sink's answer. ``state`` names the folder that keeps
+# sink and checkpoint between calls; without one, a call starts afresh.
 
 
-def stream_time_slot_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    sink, checkpoint = shared_folder(spark, "time-slot-counts"), shared_folder(spark, "time-slot-counts-state")
+def stream_time_slot_counts_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    sink, checkpoint = stream_state(spark, "time-slot-counts", state)
     run_time_slot_counts(spark, base, sink, checkpoint)
     return time_slot_counts_result(spark, sink)
 
 
-def stream_delivery_status_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    sink, checkpoint = shared_folder(spark, "delivery-status"), shared_folder(spark, "delivery-status-state")
+def stream_delivery_status_counts_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    sink, checkpoint = stream_state(spark, "delivery-status", state)
     run_delivery_status_counts(spark, base, sink, checkpoint)
     return delivery_status_counts_result(spark, sink)
 
 
-def stream_order_feed_restart_job(spark: SparkSession, base: str) -> DataFrame:
-    valid, quarantine = shared_folder(spark, "feed-orders"), shared_folder(spark, "feed-quarantine")
-    run_order_feed_ingest(spark, base, valid, quarantine, shared_folder(spark, "feed-state"))
-    return order_feed_sink_result(spark, valid)
+def stream_order_feed_restart_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    sink, checkpoint = stream_state(spark, "order-feed", state)
+    run_order_feed_ingest(spark, base, sink, f"{sink}-quarantine", checkpoint)
+    return order_feed_sink_result(spark, sink)
 
 
-def stream_restaurant_daily_revenue_job(spark: SparkSession, base: str) -> DataFrame:
-    sink, checkpoint = shared_folder(spark, "daily-revenue"), shared_folder(spark, "daily-revenue-state")
+def stream_restaurant_daily_revenue_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    sink, checkpoint = stream_state(spark, "daily-revenue", state)
     run_restaurant_daily_revenue(spark, base, sink, checkpoint)
     return restaurant_daily_revenue_result(spark, sink)
 

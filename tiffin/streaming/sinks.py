@@ -41,17 +41,22 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one table.
 
-    By default ``folder`` may hold several tables and only the files named
-    ``<table>.parquet`` or ``<table>-*.parquet`` are read. With ``all_files``
-    every Parquet file in ``folder`` belongs to the table, as in a landing
-    folder that receives one file per delivery of data.
+    By default ``folder`` may hold several tables. Those of this one are named
+    ``<table>.parquet`` or ``<table>-*.parquet``, each a file or a folder of
+    part files. With ``all_files`` every Parquet file in ``folder`` belongs to
+    the table, as in a landing folder that receives one file per delivery of
+    data.
     """
     reader = spark.readStream.schema(schema)
-    if not all_files:
-        reader = reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder if all_files else f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")
+
+
+def stream_state(spark: SparkSession, purpose: str, state: str | None) -> tuple[str, str]:
+    """Sink and checkpoint folders of a stream: those under ``state``, to go on from there, or new ones."""
+    base = state.rstrip("/") if state else shared_folder(spark, purpose)
+    return f"{base}/sink", f"{base}/checkpoint"
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -5,31 +5,35 @@ depend on its neighbours. So texts are exploded into words with positions,
 each distinct word goes through the tokenizer once for the whole corpus, and
 the ids are joined back and put together by position.
 
-Texts travel as blocks of some megabytes. A block lists its distinct words and
-holds, for every position, the number of the word there; only the word lists
-are shuffled by word. No group is larger than a block, and a word that fills a
-third of the corpus still costs one entry per block.
+Texts are handled in blocks of some megabytes. A block lists its distinct words
+and holds, for every position, the number of the word there. Only the word
+lists are shuffled; the positions wait in a file per block, in the shared
+checkpoint folder, until the words' ids come back. No group is larger than a
+block, and a word that fills a third of the corpus still costs one entry per
+block.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.flattext import LOWER, SpanHashes, flat, pack, pieces, ranges, unpack
-from tiffin.operators.lineage import materialize
+from tiffin.operators.lineage import checkpoint_folder, materialize
 
 BLOCK_BYTES = 16 << 20
 UNITS_AT_ONCE = 1 << 18
 
 Encoder = Callable[[list[bytes]], list[list[int]]]
 
-_BLOCKS = "block long, bucket int, words binary, ids binary, null_ids binary, lengths binary, units binary, word_buckets binary"
+_BLOCKS = "block long, bucket int, words binary, positions string"
 _ENCODED = "block long, bucket int, counts binary, tokens binary"
 
 # Byte classes for finding places where no tokenizer match can span.
@@ -73,6 +77,23 @@ def _unpack_words(blob: bytes) -> list[bytes]:
     return [body[a:b] for a, b in zip([0, *ends], ends)]
 
 
+def _put_aside(values: dict[str, bytes], folder: str) -> str:
+    """Write ``values`` to a new file in ``folder`` and return its path. A task that runs again writes another."""
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path)
+    name = uuid.uuid4().hex
+    table = pa.Table.from_pylist([values])
+    with store.open_output_stream(f"{path}/{name}") as out, pa.ipc.new_file(out, table.schema) as file:
+        file.write_table(table)
+    return f"{folder}/{name}"
+
+
+def _fetch(file: str) -> dict[str, bytes]:
+    store, path = fs.FileSystem.from_uri(file)
+    with store.open_input_file(path) as stream:
+        return pa.ipc.open_file(stream).read_all().to_pylist()[0]
+
+
 class _Block:
     """Texts gathered so far, as word numbers, with their distinct words."""
 
@@ -97,7 +118,7 @@ class _Block:
         self.words.append(data[ranges(starts[first], self.sizes[-1])])
         self.bytes += len(data)
 
-    def rows(self, number: int, buckets: int) -> Iterator[dict]:
+    def rows(self, number: int, buckets: int, folder: str) -> Iterator[dict]:
         hashes, first, numbers = np.unique(np.concatenate(self.hashes), return_index=True, return_inverse=True)
         at = np.cumsum([0, *map(len, self.hashes)])
         units = np.concatenate([numbers[a:b].astype(np.uint32)[u] for a, b, u in zip(at, at[1:], self.units)])
@@ -106,10 +127,14 @@ class _Block:
         rank = np.empty(len(hashes), np.uint32)
         rank[by_count] = np.arange(len(hashes), dtype=np.uint32)
         bucket = (hashes[by_count] % np.uint64(buckets)).astype(np.int64)
-        yield {
-            "block": number, "ids": np.concatenate(self.ids).tobytes(), "null_ids": np.concatenate(self.nulls).tobytes(),
-            "lengths": pack(np.concatenate(self.lengths)), "units": pack(rank[units]), "word_buckets": pack(bucket),
-        }
+        positions = {
+            "ids": np.concatenate(self.ids).tobytes(),
+            "null_ids": np.concatenate(self.nulls).tobytes(),
+            "lengths": pack(np.concatenate(self.lengths)),
+            "units": pack(rank[units]),
+            "word_buckets": pack(bucket),
+        }
+        yield {"block": number, "positions": _put_aside(positions, folder)}
         sizes, words = np.concatenate(self.sizes), np.concatenate(self.words)
         starts = np.cumsum(sizes) - sizes
         order = np.argsort(bucket, kind="stable")
@@ -120,7 +145,9 @@ class _Block:
             yield {"block": number, "bucket": int(bucket[order[a]]), "words": _pack_words(words[ranges(starts[some], sizes[some])], sizes[some])}
 
 
-def _blocks(buckets: int, fold_case: bool, ascending: bool, schema: pa.Schema) -> Callable:
+def _blocks(buckets: int, fold_case: bool, ascending: bool, folder: str) -> Callable:
+    schema = _arrow_schema(_BLOCKS)
+
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         block = _Block()
@@ -129,12 +156,12 @@ def _blocks(buckets: int, fold_case: bool, ascending: bool, schema: pa.Schema) -
                 key = part.column("id")[0].as_py()
                 broken = ascending and block.bytes + len(block.ids) > 0 and (block.last or 0) > (key or 0)
                 if block.bytes >= BLOCK_BYTES or broken:
-                    yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets)), schema)
+                    yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, folder)), schema)
                     number, block = number + 1, _Block()
                 block.add(part.column("id"), part.column("text"), fold_case)
                 block.last = part.column("id")[-1].as_py()
         if block.ids:
-            yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets)), schema)
+            yield pa.RecordBatch.from_pylist(list(block.rows(number, buckets, folder)), schema)
 
     return split
 
@@ -197,7 +224,7 @@ def encode_blocks(texts: DataFrame, encoder: Encoder, finish: Callable, schema:
     """
     spark = texts.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    split = _blocks(buckets, fold_case, ascending, _arrow_schema(_BLOCKS))
+    split = _blocks(buckets, fold_case, ascending, f"{checkpoint_folder(spark)}/text-positions-{uuid.uuid4().hex}")
     blocks = materialize(texts.select("id", "text").mapInArrow(split, _BLOCKS), "text-blocks")
     words = blocks.where(F.col("words").isNotNull()).select("block", "bucket", "words")
     encode = _encode_words(encoder, _arrow_schema(_ENCODED))
@@ -205,15 +232,16 @@ def encode_blocks(texts: DataFrame, encoder: Encoder, finish: Callable, schema:
     together = blocks.where(F.col("words").isNull()).drop("bucket", "words").unionByName(encoded, allowMissingColumns=True)
 
     def assemble(table: pa.Table) -> pa.Table:
-        held = table.column("ids").is_valid()
-        block = table.filter(held).to_pylist()[0]
+        held = table.column("positions").is_valid()
+        block = table.filter(held).select(["block", "positions"]).to_pylist()[0]
         words = table.filter(pa.compute.invert(held)).select(["bucket", "counts", "tokens"]).to_pylist()
-        ids = pa.array(np.frombuffer(block["ids"], np.int64), mask=np.frombuffer(block["null_ids"], bool))
-        return finish(block["block"], ids, _tokens_of(block, words))
+        texts = _fetch(block["positions"])
+        ids = pa.array(np.frombuffer(texts["ids"], np.int64), mask=np.frombuffer(texts["null_ids"], bool))
+        return finish(block["block"], ids, _tokens_of(texts, words))
 
     return together.groupBy("block").applyInArrow(assemble, schema)
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:
-    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
     return pa.schema([(name, types[kind]) for name, kind in (field.split() for field in ddl.split(", "))])

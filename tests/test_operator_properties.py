@@ -1,4 +1,4 @@
-"""Property tests: the chunked operators agree with Spark's own windows on random inputs."""
+"""Property tests: the range-wise operators agree with Spark's own windows on random inputs."""
 
 from __future__ import annotations
 
@@ -24,25 +24,25 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 
 
 @SETTINGS
-@given(data=rows, chunks=st.integers(min_value=1, max_value=7), descending=st.booleans(), nulls_first=st.booleans())
-def test_rank_within_is_window_rank(spark, data, chunks, descending, nulls_first):
+@given(data=rows, ranges=st.integers(min_value=1, max_value=7), descending=st.booleans(), nulls_first=st.booleans())
+def test_rank_within_is_window_rank(spark, data, ranges, descending, nulls_first):
     df = spark.createDataFrame([(i, g, v) for i, (g, v, _) in enumerate(data)], "id long, g string, v long")
     v = F.col("v")
     if descending:
         order = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
     else:
         order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
-    got = rank_within(df, ["g"], "v", descending=descending, nulls_first=nulls_first, chunks=chunks)
+    got = rank_within(df, ["g"], "v", descending=descending, nulls_first=nulls_first, ranges=ranges)
     want = df.withColumn("want", F.rank().over(Window.partitionBy("g").orderBy(order)))
     pairs = {r["id"]: r["rank"] for r in got.collect()}
     assert pairs == {r["id"]: r["want"] for r in want.collect()}
 
 
 @SETTINGS
-@given(data=rows, chunks=st.integers(min_value=1, max_value=7))
-def test_previous_row_is_window_lag(spark, data, chunks):
+@given(data=rows, ranges=st.integers(min_value=1, max_value=7))
+def test_previous_row_is_window_lag(spark, data, ranges):
     df = spark.createDataFrame([(i, g, d) for i, (g, _, d) in enumerate(data)], "id long, g string, day long")
-    got = previous_row(df, ["g"], ["day", "id"], ["id"], chunks=chunks)
+    got = previous_row(df, ["g"], ["day", "id"], ["id"], ranges=ranges)
     w = Window.partitionBy("g").orderBy("day", "id")
     want = df.select("id", F.lag("id").over(w).alias("want"))
     assert {r["id"]: r["prev_id"] for r in got.collect()} == {r["id"]: r["want"] for r in want.collect()}

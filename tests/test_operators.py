@@ -26,16 +26,16 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, g string, v double, day int")
 
 
-@pytest.mark.parametrize("chunks", [None, 3, 9])
+@pytest.mark.parametrize("ranges", [None, 3, 9])
 @pytest.mark.parametrize("descending,nulls_first", [(True, True), (True, False), (False, True), (False, False)])
-def test_rank_within_matches_window_rank(skewed, chunks, descending, nulls_first):
+def test_rank_within_matches_window_rank(skewed, ranges, descending, nulls_first):
     v = F.col("v")
     if descending:
         order = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
     else:
         order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
     for dense, fn in [(False, F.rank()), (True, F.dense_rank())]:
-        got = rank_within(skewed, ["g"], "v", descending=descending, nulls_first=nulls_first, dense=dense, chunks=chunks)
+        got = rank_within(skewed, ["g"], "v", descending=descending, nulls_first=nulls_first, dense=dense, ranges=ranges)
         want = skewed.withColumn("want", fn.over(Window.partitionBy("g").orderBy(order)))
         j = got.join(want.select("id", "want"), "id")
         assert j.count() == skewed.count()
@@ -43,15 +43,15 @@ def test_rank_within_matches_window_rank(skewed, chunks, descending, nulls_first
 
 
 def test_count_before_global(skewed):
-    got = count_before(skewed, "v", descending=False, out="l", chunks=4)
+    got = count_before(skewed, "v", descending=False, out="l", ranges=4)
     want = skewed.withColumn("w", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last())) - 1)
     assert got.join(want.select("id", "w"), "id").where("l != w").count() == 0
 
 
-@pytest.mark.parametrize("chunks", [None, 5])
-def test_previous_row_matches_lag(skewed, chunks):
+@pytest.mark.parametrize("ranges", [None, 5])
+def test_previous_row_matches_lag(skewed, ranges):
     df = skewed.where("day is not null")
-    got = previous_row(df, ["g"], ["day", "id"], ["id", "v"], chunks=chunks)
+    got = previous_row(df, ["g"], ["day", "id"], ["id", "v"], ranges=ranges)
     w = Window.partitionBy("g").orderBy("day", "id")
     want = df.select("id", F.lag("id").over(w).alias("wid"), F.lag("v").over(w).alias("wv"))
     j = got.join(want, "id")

@@ -2,23 +2,25 @@
 
 ``lag() OVER (PARTITION BY customer ORDER BY date)`` puts all of a customer's
 rows in one task; a corporate account with a third of the orders would make
-that task a third of the job. Instead each group is cut into chunks by
-ranges of its leading order column (quantile cut points, so the ranges are
-balanced), ``lag`` runs inside each chunk, and the first row of a chunk takes
-the last row of the same group's nearest earlier chunk. The chunk summaries
-hold one row per chunk and group.
+that task a third of the job. Here the rows are sorted in ranges that may cut
+through a group (``operators/ordered.py``), and the first row of a range takes
+its values from the end of the range before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tiffin.operators.chunks import chunks_for, default_chunks, quantile_bounds, range_index
 from tiffin.operators.lineage import materialize
-from tiffin.operators.topk import null_safe_on
+from tiffin.operators.ordered import differs, range_ends, same_keys, shifted, sorted_ranges
 
 
 def previous_row(
@@ -28,53 +30,38 @@ def previous_row(
     carry_cols: Sequence[str],
     *,
     prefix: str = "prev_",
-    chunks: int | None = None,
-    rows: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous row.
 
-    Rows are ordered by ``order_cols`` ascending within each group of
-    ``partition_cols``; the order must be unique within a group and its
-    leading column must be a non-null number or date. The first row of a
-    group gets nulls.
+    Rows are ordered by ``order_cols`` ascending, nulls first, within each
+    group of ``partition_cols``; the order must be unique within a group. The
+    first row of a group gets nulls. ``ranges`` is the number of sorted
+    ranges, by default Spark's choice.
 
-    The input is written once to shared storage and counted (unless
-    ``rows`` is given). Up to ``ROWS_PER_TASK`` rows a plain window does the
-    work; beyond that the chunked plan runs with ``chunks`` ranges.
+    The input is written once to shared storage, and so is the sorted result.
     """
-    parts, order, carry = list(partition_cols), list(order_cols), list(carry_cols)
+    parts, carry = list(partition_cols), list(carry_cols)
     df = materialize(df, "previous-row-input")
-    auto = chunks is None
-    if auto:
-        chunks = chunks_for(df.count() if rows is None else rows)
-    if chunks == 0:
-        w = Window.partitionBy(*parts).orderBy(*order)
-        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
-    lead = F.col(order[0])
-    lead_num = F.unix_date(lead) if dict(df.dtypes)[order[0]] == "date" else lead
-    bounds = quantile_bounds(df, lead_num, max(chunks, default_chunks(df)) if auto else chunks)
-    chunked = df.withColumn("__chunk", range_index(lead_num, bounds))
-    w = Window.partitionBy(*parts, "__chunk").orderBy(*order)
-    local = chunked.select(
-        "*",
-        *[F.lag(c).over(w).alias(prefix + c) for c in carry],
-        (F.row_number().over(w) == 1).alias("__first"),
-    )
-    ends = chunked.groupBy(*parts, "__chunk").agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("__chunk_last")
-    )
-    earlier = Window.partitionBy(*parts).orderBy("__chunk")
-    inherit = ends.select(
-        *[F.col(c).alias("__i_" + c) for c in parts],
-        F.col("__chunk").alias("__i_chunk"),
-        F.lag("__chunk_last").over(earlier).alias("__inherit"),
-    )
-    cond = null_safe_on(local, inherit, parts, "__i_") & (local["__chunk"] == inherit["__i_chunk"]) & local["__first"]
-    joined = local.join(inherit, cond, "left")
-    return joined.select(
-        *df.columns,
-        *[
-            F.when(F.col("__first"), F.col("__inherit." + c)).otherwise(F.col(prefix + c)).alias(prefix + c)
-            for c in carry
-        ],
-    )
+    names = [prefix + c for c in carry]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, before, seen = TaskContext.get().partitionId(), None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            first = pa.array(differs(batch, before, parts))
+            previous = [pc.if_else(first, pa.scalar(None, batch.column(c).type), shifted(batch, before, c)) for c in carry]
+            at = seen + np.arange(batch.num_rows)
+            where = [pa.array(np.full(len(at), number, np.int32)), pa.array(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *previous, *where], [*batch.schema.names, *names, "__range", "__at"])
+            before, seen = batch.slice(batch.num_rows - 1), seen + batch.num_rows
+
+    added = [StructField(name, df.schema[c].dataType) for name, c in zip(names, carry)]
+    schema = StructType([*df.schema.fields, *added, StructField("__range", IntegerType()), StructField("__at", LongType())])
+    order = [F.col(c).asc_nulls_first() for c in [*parts, *order_cols]]
+    found = materialize(sorted_ranges(df, order, ranges).mapInArrow(run, schema), "previous-row")
+    carried = range_ends(found, parts, carry).where(same_keys(len(parts))).select(F.col("__range").alias("__next"), "before")
+    # One row per range, so small enough for every task.
+    joined = found.join(F.broadcast(carried), (F.col("__at") == 0) & (F.col("__range") == F.col("__next")), "left")
+    return joined.select(*df.columns, *[F.coalesce(name, F.col(f"before.last{i}")).alias(name) for i, name in enumerate(names)])

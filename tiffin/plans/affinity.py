@@ -4,11 +4,11 @@ Counting, for every pair of dishes, the customers who ordered both is a
 co-occurrence (Gram) matrix of the customer-by-dish incidence. Joining the
 customer-dish table to itself would emit every pair of a customer's dishes
 as its own row before any aggregation. Instead, customers are hashed into
-buckets and each bucket computes its partial co-occurrence counts as one
-small matrix product in a Pandas UDF; only the non-zero cells leave the task
-and are summed by an ordinary shuffle aggregation. A bucket holds each of
-its customers' distinct dishes once, so even a customer with every dish on
-the menu adds one row per dish.
+buckets and dishes into blocks of about a thousand. Each bucket and pair of
+blocks is one small matrix product in a Pandas UDF; only the non-zero cells
+leave the task and are summed by an ordinary shuffle aggregation. A task's
+matrix has the same size however many dishes there are, and a customer with
+every dish on the menu adds one row per dish and block.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tiffin.operators.lineage import materialize
+
 _PAIR_SCHEMA = StructType(
     [
         StructField("item_a", StringType(), False),
@@ -27,34 +29,37 @@ _PAIR_SCHEMA = StructType(
     ]
 )
 
-# Target number of (customer, dish) rows per bucket; bounds a task's matrix.
+# Target number of (customer, dish) rows per bucket.
 ROWS_PER_BUCKET = 200_000
-# Customers per dense slice inside a bucket.
+# Dishes per block on average, and customers per dense slice: together they bound a task's matrices.
+DISHES_PER_BLOCK = 1024
 CUSTOMERS_PER_SLICE = 4096
 
 
-def _partial_cooccurrence(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Co-occurrence counts of one bucket's customers, upper triangle, non-zero cells."""
+def _customers_in_common(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Customers that dishes of block ``low`` share with dishes of block ``high``, non-zero cells only."""
     if pdf.empty:
         return pd.DataFrame({"item_a": [], "item_b": [], "n": []})
-    items = np.array(sorted(pdf["order_item"].unique()), dtype=object)
-    item_idx = pd.Index(items).get_indexer(pdf["order_item"])
-    cust_idx, _ = pd.factorize(pdf["customer_id"])
-    order = np.argsort(cust_idx, kind="stable")
-    cust_idx, item_idx = cust_idx[order], item_idx[order]
-    gram = np.zeros((len(items), len(items)), dtype=np.int64)
-    # Customers in slices of CUSTOMERS_PER_SLICE keep the dense incidence small.
-    bounds = np.searchsorted(cust_idx, np.arange(0, cust_idx.max() + 1 + CUSTOMERS_PER_SLICE, CUSTOMERS_PER_SLICE))
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        if lo == hi:
-            continue
-        rows = cust_idx[lo:hi] - cust_idx[lo]
-        x = np.zeros((rows.max() + 1, len(items)), dtype=np.float32)
-        x[rows, item_idx[lo:hi]] = 1.0
-        gram += (x.T @ x).astype(np.int64)
-    a, b = np.triu_indices(len(items), k=1)
-    keep = gram[a, b] > 0
-    return pd.DataFrame({"item_a": items[a[keep]], "item_b": items[b[keep]], "n": gram[a, b][keep]})
+    customer = pd.factorize(pdf["customer_id"])[0]
+    sides = []
+    for side in ("low", "high"):
+        inside = (pdf["block"] == pdf[side]).to_numpy()
+        dish, names = pd.factorize(pdf["order_item"][inside], sort=True)
+        sides.append((customer[inside], dish, np.array(names, dtype=object)))
+    gram = np.zeros([len(names) for _, _, names in sides], dtype=np.int64)
+    for start in range(0, customer.max() + 1, CUSTOMERS_PER_SLICE):
+        had = []
+        for owner, dish, names in sides:
+            some = (owner >= start) & (owner < start + CUSTOMERS_PER_SLICE)
+            had.append(np.zeros((CUSTOMERS_PER_SLICE, len(names)), dtype=np.float32))
+            had[-1][owner[some] - start, dish[some]] = 1.0
+        gram += (had[0].T @ had[1]).astype(np.int64)
+    if pdf["low"].iloc[0] == pdf["high"].iloc[0]:
+        gram = np.triu(gram, k=1)
+    a, b = np.nonzero(gram)
+    one, other = sides[0][2][a], sides[1][2][b]
+    ordered = (one < other).astype(bool)
+    return pd.DataFrame({"item_a": np.where(ordered, one, other), "item_b": np.where(ordered, other, one), "n": gram[a, b]})
 
 
 def dish_pair_affinity(orders: DataFrame, min_customers: int = 20) -> DataFrame:
@@ -65,20 +70,24 @@ def dish_pair_affinity(orders: DataFrame, min_customers: int = 20) -> DataFrame:
     with fewer than ``min_customers`` customers cannot be in a qualifying
     pair and are dropped before the pair counting.
     """
-    has = (
+    has = materialize(
         orders.where(F.col("customer_id").isNotNull() & F.col("order_item").isNotNull())
         .select("customer_id", "order_item")
-        .distinct()
+        .distinct(),
+        "customer-dishes",
     )
     per_dish = has.groupBy("order_item").agg(F.count(F.lit(1)).alias("customers"))
     popular = per_dish.where(F.col("customers") >= min_customers).select("order_item")
     kept = has.join(popular, "order_item", "left_semi")
-    rows = kept.count()
-    buckets = max(1, -(-rows // ROWS_PER_BUCKET))
+    sizes = per_dish.where(F.col("customers") >= min_customers).agg(F.count("*").alias("dishes"), F.sum("customers").alias("rows")).first()
+    buckets, blocks = max(1, -(-(sizes["rows"] or 0) // ROWS_PER_BUCKET)), max(1, -(-sizes["dishes"] // DISHES_PER_BLOCK))
     pairs = (
         kept.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
-        .groupBy("bucket")
-        .applyInPandas(_partial_cooccurrence, _PAIR_SCHEMA)
+        .withColumn("block", F.pmod(F.xxhash64("order_item"), F.lit(blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .groupBy("bucket", "low", "high")
+        .applyInPandas(_customers_in_common, _PAIR_SCHEMA)
         .groupBy("item_a", "item_b")
         .agg(F.sum("n").alias("customers_both"))
         .where(F.col("customers_both") >= min_customers)

@@ -2,7 +2,7 @@
 
 These reports count each order once (stored copies of an order are
 identical), so they start from the distinct orders. Per-customer state is
-always reached by aggregation or by the chunked operators in
+always reached by aggregation or by the range-wise operators in
 ``tiffin.operators``; no report gathers one customer's orders into a single
 task, which matters because one corporate account places far more orders
 than anyone else.
@@ -126,7 +126,7 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
 
     def score(measure: str, descending: bool) -> DataFrame:
         ranked = count_before(
-            per.select("customer_id", measure), measure, descending=descending, out="l", write_input=False, rows=n
+            per.select("customer_id", measure), measure, descending=descending, out="l", write_input=False
         )
         value = (F.lit(1) + F.floor(F.col("l") * F.lit(5) / F.lit(max(n, 1)))).cast("int")
         return ranked.select("customer_id", value.alias(measure[0] + "_score"))

@@ -179,6 +179,8 @@ def delivery_time_model(
     rec = delivery_records(orders, deliveries, restaurants).join(
         riders.select("rider_id", "sign_up"), "rider_id", "left"
     )
+    # Read for the mean, both histories, training and prediction.
+    rec = materialize(rec, "delivery-records")
     ref = _date(split)
     train = rec.where(F.col("order_date") <= ref)
     test = rec.where(F.col("order_date") > ref)

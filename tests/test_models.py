@@ -129,7 +129,10 @@ def test_recommendations_are_unseen_and_ranked(tables, last_day, method):
 def test_popular_unseen_matches_brute_force(tables, last_day):
     history, seen, _ = _held_out(tables, last_day)
     got = md.popular_unseen_dishes(history, n=3).toPandas()
-    s = seen.toPandas()
+    # Spellings that differ in case or outer spaces are one dish.
+    same = F.lower(F.trim("order_item")).alias("order_item")
+    s = seen.select("customer_id", same).distinct().toPandas()
+    got["order_item"] = got["order_item"].str.strip(" ").str.lower()
     buyers = s.groupby("order_item").size()
     order = sorted(buyers.index, key=lambda d: (-buyers[d], d))
     by_customer = s.groupby("customer_id")["order_item"].apply(set)

@@ -307,6 +307,16 @@ def _customer_dishes(orders: DataFrame) -> DataFrame:
     )
 
 
+def _as_written(recs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Recommendations with each dish in its most frequent spelling."""
+    written = orders.where(F.col("order_item").isNotNull()).groupBy("order_item").agg(F.count(F.lit(1)).alias("times"))
+    names = written.groupBy(F.lower(F.trim("order_item")).alias("dish")).agg(
+        F.max_by("order_item", F.struct("times", "order_item")).alias("name")
+    )
+    joined = recs.join(names, recs["order_item"] == names["dish"])
+    return joined.select("customer_id", F.col("name").alias("order_item"), "score", "rank")
+
+
 def popular_unseen_dishes(orders: DataFrame, n: int = 5) -> DataFrame:
     """For each customer, the ``n`` dishes most customers have ordered that it has not.
 
@@ -328,7 +338,7 @@ def popular_unseen_dishes(orders: DataFrame, n: int = 5) -> DataFrame:
     wanted = seen.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("s") + F.lit(n))).alias("pos"))
     candidates = wanted.join(positions, "pos").join(has.select("customer_id", "order_item"), ["customer_id", "order_item"], "left_anti")
     top = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("pos")))
-    return top.where(F.col("rank") <= n).select("customer_id", "order_item", "score", "rank")
+    return _as_written(top.where(F.col("rank") <= n), orders)
 
 
 def als_dish_recommendations(orders: DataFrame, n: int = 5, seed: int = 3) -> DataFrame:
@@ -357,12 +367,8 @@ def als_dish_recommendations(orders: DataFrame, n: int = 5, seed: int = 3) -> Da
     recs = recs.select("u", (F.col("r.i") + 1).alias("i"), F.col("r.rating").alias("score"))
     unseen = recs.join(data.select("u", "i"), ["u", "i"], "left_anti")
     top = unseen.withColumn("rank", F.row_number().over(Window.partitionBy("u").orderBy(F.col("score").desc(), "i")))
-    return (
-        top.where(F.col("rank") <= n)
-        .join(cust, "u")
-        .join(dish, "i")
-        .select("customer_id", "order_item", F.col("score").cast("double").alias("score"), "rank")
-    )
+    named = top.where(F.col("rank") <= n).join(cust, "u").join(dish, "i")
+    return _as_written(named.withColumn("score", F.col("score").cast("double")), orders)
 
 
 def dish_recommendations(orders: DataFrame, n: int = 5, method: str = "popular") -> DataFrame:

@@ -37,6 +37,19 @@ def test_page_text_is_the_article_alone(spark):
     assert found[2] == found[3] == found[4] == ""
 
 
+def page_text(page):
+    return mainhtml.page_text(page, mainhtml.train_block_tree().keeps).split("\n\n")
+
+
+def test_text_next_to_links_is_kept_and_link_lists_are_not():
+    links = "<ul><li><a href=a>Red pans</a></li><li><a href=b>Blue pots</a></li></ul>"
+    text = ["Heat the oil.", "Add the onions and stir them for ten minutes.", "Serve warm."]
+    paragraphs = "".join(f"<p>{p}</p>" for p in text)
+    for page in (f"<article>{paragraphs}</article><nav>{links}</nav>", f"<article>{links}{paragraphs}{links}</article>", f"<div>{links}</div>{paragraphs}<div>{links}</div>"):
+        assert page_text(page) == text
+    assert page_text(f"<article><p>{text[0]}</p><p><a href=a>The whole recipe</a></p><p>{text[1]}</p></article>") == [text[0], "The whole recipe", text[1]]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     rows = []

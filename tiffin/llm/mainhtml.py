@@ -77,6 +77,40 @@ place aside words links words_before links_before words_after links_after keep
 0 0   3 1.0   3 1.0   3 1.0 0
 0 1   9 0.1   0 0.0   1 1.0 0
 0 1  90 0.0  70 0.0  10 0.0 0
+2 0  70 0.0  80 0.0   2 1.0 1
+2 0  30 0.1  60 0.1   5 1.0 1
+2 0   4 0.0  70 0.0   1 1.0 1
+2 0 200 0.0   3 1.0   3 1.0 1
+2 0  15 0.3   1 1.0  12 0.9 1
+2 0  50 0.0   6 1.0  70 0.0 1
+2 0   3 0.0   2 1.0  90 0.0 1
+2 0   2 1.0  70 0.0  25 0.0 1
+2 0  14 0.9  30 0.1   8 0.0 1
+2 0   3 1.0   5 0.0   0 0.0 1
+2 0   1 1.0  80 0.0   1 1.0 0
+2 0   2 1.0   2 1.0   1 1.0 0
+2 0   9 0.9   8 1.0  70 0.9 0
+2 0   1 1.0   2 1.0   0 0.0 0
+2 0   4 1.0   3 1.0  90 0.0 0
+1 0  75 0.0  60 0.0   1 1.0 1
+1 0  35 0.1  90 0.0   6 1.0 1
+1 0   5 0.0  50 0.0   2 1.0 1
+1 0 150 0.0   1 1.0   1 1.0 1
+1 0  20 0.3   2 1.0   8 0.9 1
+1 0  60 0.0   3 1.0  45 0.0 1
+1 0   8 0.0   1 1.0   4 1.0 1
+1 0   6 1.0  50 0.0  60 0.0 1
+1 0   2 1.0   9 0.0  12 0.1 1
+1 0  25 0.8  40 0.0   7 0.0 1
+1 0   1 1.0   2 1.0  60 0.0 0
+1 0   2 1.0   1 1.0   0 0.0 0
+1 0  12 1.0   6 0.9  95 0.0 0
+1 0   6 0.8  70 0.0   5 1.0 0
+0 0   5 1.0  40 0.0  60 0.0 0
+0 0  15 0.9   8 0.0  20 0.0 0
+0 1   4 1.0  30 0.0  80 0.0 0
+1 1   7 1.0  20 0.0  75 0.0 0
+2 1   3 1.0  60 0.0  55 0.0 0
 """
 
 

@@ -50,6 +50,16 @@ def test_text_next_to_links_is_kept_and_link_lists_are_not():
     assert page_text(f"<article><p>{text[0]}</p><p><a href=a>The whole recipe</a></p><p>{text[1]}</p></article>") == [text[0], "The whole recipe", text[1]]
 
 
+def test_names_of_wrappers_never_hide_an_article():
+    for start, end in (
+        ('<div class="layout has-sidebar"><article>', "</article></div>"), ('<article class="post has-comments">', "</article>"), ('<main class="search">', "</main>"),
+        ('<div id="search-results">', "</div>"), ('<div class="sidebar widget"><div><main>', "</main></div></div>"), ('<form id="page"><article>', "</article></form>"),
+    ):
+        assert page_text(f"<body>{start}<p>Heat the oil.</p><p>Serve warm.</p>{end}</body>") == ["Heat the oil.", "Serve warm."]
+    comments = '<div id="comments"><article class="comment"><p>Too salty.</p></article></div>'
+    assert page_text(f'<article><p>Heat the oil.</p></article>{comments}<div class="wide sidebar"><p>Buy pans.</p></div>') == ["Heat the oil."]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     rows = []

@@ -28,13 +28,23 @@ _BLOCKS = set(
     "head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in class, id or role, that mark what is not the article.
+# Elements, and whole names in class, id or role, that mark what is not the article.
 _ASIDE_TAGS = set("aside dialog footer form menu nav".split())
-_ASIDE_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs captcha comment comments complementary consent contentinfo cookie cookies "
-    "discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo "
-    "promoted promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
-    "topbar widget".split()
+# These hold articles of their own.
+_REPLY_NAMES = set(
+    "comment comment-list comment-section comments comments-area comments-list comments-section disqus disqus-thread related related-articles "
+    "related-content related-posts replies reply".split()
+)
+_ASIDE_NAMES = _REPLY_NAMES | set(
+    "ad ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper ads advert advertisement adverts banner banner-ad bottom-nav breadcrumb "
+    "breadcrumb-nav breadcrumbs captcha comment-form comment-respond complementary consent consent-banner contentinfo cookie cookie-banner cookie-bar "
+    "cookie-consent cookie-message cookie-notice cookie-popup cookies discussion footer footer-links footer-menu footer-nav gdpr google-ad left-sidebar "
+    "login login-form main-menu main-nav main-navigation masthead menu mobile-menu mobile-nav modal nav nav-bar nav-links nav-menu navbar navigation "
+    "newsletter newsletter-form newsletter-signup notice notices notification page-footer page-navigation pager pagination popup post-navigation "
+    "primary-menu primary-nav promo promoted promotion respond right-sidebar search search-bar search-box search-form share share-buttons share-links "
+    "sharing side-bar sidebar sidebar-left sidebar-right sidebar-widget signup signup-form site-footer site-nav site-navigation skip-link social "
+    "social-icons social-links social-media social-share sponsor sponsored subscribe subscribe-form subscription toolbar top-bar top-menu top-nav topbar "
+    "widget widget-area".split()
 )
 
 # Labelled blocks. place: 2 inside an article or main element, 1 on a page without one, 0 outside of it; aside: 1 inside
@@ -142,21 +152,31 @@ def train_block_tree(table: str = LABELLED_BLOCKS) -> DecisionTree:
     return DecisionTree(rows[:, :-1], rows[:, -1])
 
 
-def _names_aside(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in ("html", "body"):
-        return False
+class _Aside:
+    """An element that is not part of the article. A form, or one that only its name marks, no longer counts once an article starts inside."""
+
+    def __init__(self, by_guess: bool, replies: bool):
+        self.by_guess, self.replies, self.holds = by_guess, replies, True
+
+
+def _as_aside(tag: str, attributes: str, in_main: bool) -> _Aside | None:
+    if tag in ("html", "body", "article", "main"):
+        return None
     if tag in _ASIDE_TAGS or (tag == "header" and not in_main):
-        return True
-    names = (x for found in _NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(found).lower())) if "=" in attributes else ()
-    return not _ASIDE_NAMES.isdisjoint(names)
+        return _Aside(tag == "form", False)
+    if "=" not in attributes:
+        return None
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().replace("_", "-").split()
+    return None if _ASIDE_NAMES.isdisjoint(names) else _Aside(True, not _REPLY_NAMES.isdisjoint(names))
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int, bool]]:
     """The page's blocks in order: text, share of words in links, whether inside an article (2) or not (0), whether inside an aside."""
-    blocks: list[tuple[str, float, int, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, inside the article, inside an aside
+    blocks: list[tuple[str, float, int, tuple[_Aside, ...]]] = []
+    open_tags: list[tuple[str, bool, tuple[_Aside, ...]]] = []  # tag, inside the article, asides around
     parts: list[str] = []
     linked, in_link, at = 0, 0, 0
+    told = False  # whether the article has begun
 
     def take(text: str) -> None:
         nonlocal linked
@@ -166,11 +186,12 @@ def text_blocks(page: str) -> list[tuple[str, float, int, bool]]:
             linked += len(text.split()) if in_link else 0
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, told
         text = " ".join("".join(parts).split())
         if text:
-            _, main, aside = open_tags[-1] if open_tags else ("", False, False)
-            blocks.append((text, min(1.0, linked / len(text.split())), 2 if main else 0, aside))
+            _, main, asides = open_tags[-1] if open_tags else ("", False, ())
+            blocks.append((text, min(1.0, linked / len(text.split())), 2 if main else 0, asides))
+            told = told or (main and not any(a.holds for a in asides))
         parts.clear()
         linked = 0
 
@@ -198,15 +219,20 @@ def text_blocks(page: str) -> list[tuple[str, float, int, bool]]:
             if depth is not None and (open_tags[depth][0] == "p" or open_tags[depth][0] == tag == "li"):
                 del open_tags[depth:]
         in_link += tag == "a"
-        _, main, aside = open_tags[-1] if open_tags else ("", False, False)
-        named = _names_aside(tag, token[4] or "", main)
-        if named and not aside:
+        _, main, asides = open_tags[-1] if open_tags else ("", False, ())
+        starts_main = tag in ("article", "main") or 'role="main"' in (token[4] or "")
+        if starts_main and asides:
+            for aside in asides:
+                aside.holds &= not aside.by_guess or (aside.replies and told)
+        aside = None if starts_main else _as_aside(tag, token[4] or "", main)
+        if aside:
             close_block()
+            asides = (*asides, aside)
         if tag != "hr":
-            open_tags.append((tag, main or tag in ("article", "main") or 'role="main"' in (token[4] or ""), aside or named))
+            open_tags.append((tag, main or starts_main, asides))
     take(page[at:])
     close_block()
-    return blocks
+    return [(text, links, place, any(a.holds for a in asides)) for text, links, place, asides in blocks]
 
 
 def page_text(page: str | None, keeps: Callable[[tuple], bool]) -> str:

@@ -60,6 +60,11 @@ def test_names_of_wrappers_never_hide_an_article():
     assert page_text(f'<article><p>Heat the oil.</p></article>{comments}<div class="wide sidebar"><p>Buy pans.</p></div>') == ["Heat the oil."]
 
 
+def test_skipped_elements_end_where_they_should():
+    for element in ('<svg class="a>b" />', "<svg/>", "<svg-icon></svg-icon>", "<button-group></button-group>", "<svg><path d='M0'/><text>no</text></svg>", "<button>no</button>"):
+        assert page_text(f"<article><p>Heat {element} the oil.</p><p>Serve warm.</p></article>") == ["Heat the oil.", "Serve warm."]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     rows = []

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|button|svg|iframe|title)\b.*?(?:</\1\s*>|$)"
+    r"""<!--.*?(?:-->|$)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*/>"""
+    r"|<(script|style|noscript|template|textarea|select|button|svg|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|$)"
     r"""|<(/?)([a-z][a-z0-9-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|</?[a-z!?][^>]*(?:>|$)""",
     re.S | re.I,
 )

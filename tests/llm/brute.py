@@ -61,11 +61,11 @@ def repeats(docs, length=50):
     return result
 
 
-def near_duplicates(docs, percent=80):
+def near_duplicates(docs, percent=80, width=5):
     sets = {}
     for i, text in docs:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-        sets[i] = set(zip(words, words[1:])) if len(words) > 1 else set(words)
+        sets[i] = {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} if words else set()
     groups, having = Groups(sets), defaultdict(list)
     for i in sorted(sets):
         common = Counter()

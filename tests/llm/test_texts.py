@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm import brute
 from tiffin.llm import bytebpe, contamination, minhash, substrings, tokenfiles
 
@@ -35,8 +36,16 @@ def frame(spark, rows, names="doc_id long, text string"):
 
 
 def test_near_duplicates_match_all_pairs(spark, texts):
-    found = minhash.near_duplicates(frame(spark, texts)).collect()
-    assert {r[0]: tuple(r[1:]) for r in found} == brute.near_duplicates(texts)
+    for chosen in ({}, {"width": 2}):
+        found = minhash.near_duplicates(frame(spark, texts), **chosen).collect()
+        assert {r[0]: tuple(r[1:]) for r in found} == brute.near_duplicates(texts, **chosen)
+
+
+def test_pipeline_keeps_documents_that_share_pairs_but_few_longer_runs(spark):
+    words = [f"w{i}" for i in range(60)]
+    changed = [f"x{i}" if i % 20 == 7 else word for i, word in enumerate(words)]  # 53 of 65 pairs are shared, but 41 of 71 runs of five
+    docs = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words))]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, frame(spark, docs), "").collect()) == [1, 2]
 
 
 def test_repeats_match_all_strings(spark, texts):

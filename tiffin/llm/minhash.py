@@ -1,8 +1,8 @@
 """Near-duplicate documents by HyperMinHash sketches.
 
-A document is the set of its two-word shingles. One hash per shingle picks a
-register, which keeps the smallest hash as its count of leading zeros and some
-mantissa bits. Documents that agree on a band of registers become candidates.
+A document is the set of its shingles, runs of a few words. One hash per
+shingle picks a register, which keeps the smallest hash as its count of leading
+zeros and some mantissa bits. Documents that agree on a band of registers become candidates.
 Their similarity is first estimated from the sketches and then computed from
 the full sets.
 
@@ -14,7 +14,8 @@ bands tile by tile.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from tiffin.llm.idfilter import IdFilter
 from tiffin.llm.tiles import comparable, compare_tiles, smallest_reachable, tiled
 from tiffin.operators.lineage import materialize
 
+SHINGLE_WORDS = 5
 REGISTERS = 256
 MANTISSA_BITS = 10
 # 42 bands of 6 registers: two documents of similarity 0.8 share none with a chance of about 3 in a million.
@@ -38,10 +40,15 @@ _SPACE[[32, *range(9, 14)]] = True
 _PROBES = np.random.default_rng(5).integers(0, REGISTERS, (600, REGISTERS))
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _joined(words: Iterable[np.ndarray]) -> np.ndarray:
+    """One hash for each run of words, given the hashes of all first words, all second words and so on."""
+    return reduce(lambda before, word: before * np.uint64(0x9E3779B97F4A7C15) + word, words)
+
+
+def shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, end to end, and their bounds.
 
-    A shingle is two consecutive words; a text of one word has that word as its only one.
+    A shingle is ``width`` consecutive words; a text of fewer words has all of them as its only one.
     """
     data, bounds = flat(texts, b"\n")
     data = LOWER[data]
@@ -49,11 +56,11 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     words = SpanHashes(data)(starts, ends)
     first = np.searchsorted(starts, bounds)
-    pairs = mix(words * np.uint64(0x9E3779B97F4A7C15) + np.append(words[1:], np.uint64(0)))
+    runs = mix(_joined([words[i : len(words) - width + 1 + i] for i in range(width)])) if len(words) >= width else words[:0]
     sets = []
     for a, b in zip(first[:-1], first[1:]):
-        sets.append(np.unique(pairs[a : b - 1]) if b - a > 1 else mix(words[a:b]))
-    return np.concatenate(sets) if sets else pairs[:0], np.cumsum([0, *map(len, sets)])
+        sets.append(np.unique(runs[a : b - width + 1]) if b - a >= width else mix(_joined(words[a:b, None])) if b > a else words[:0])
+    return np.concatenate(sets) if sets else words[:0], np.cumsum([0, *map(len, sets)])
 
 
 def sketches(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -98,22 +105,25 @@ def may_be_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> np.
     return (raw - chance) / (1 - chance) + 5 * np.sqrt(similarity * (1 - similarity) / used) >= similarity
 
 
-def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
-        values, bounds = shingles(piece.column("text"))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
-        mixed = np.concatenate([[np.uint64(0)], np.cumsum(mix(values))])
-        digest = np.stack([np.diff(sums[bounds]), np.diff(mixed[bounds])], 1).astype(np.uint64)
-        table = sketches(values, bounds)
-        yield pa.RecordBatch.from_arrays(
-            [
-                piece.column("id"),
-                pa.array(np.diff(bounds)),
-                binary_array(digest.view(np.uint8).ravel(), 16 * np.arange(len(bounds))),
-                binary_array(table.view(np.uint8).ravel(), 2 * REGISTERS * np.arange(len(bounds))),
-            ],
-            ["id", "size", "digest", "sketch"],
-        )
+def _sketch(width: int) -> Callable:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            values, bounds = shingles(piece.column("text"), width)
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
+            mixed = np.concatenate([[np.uint64(0)], np.cumsum(mix(values))])
+            digest = np.stack([np.diff(sums[bounds]), np.diff(mixed[bounds])], 1).astype(np.uint64)
+            table = sketches(values, bounds)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece.column("id"),
+                    pa.array(np.diff(bounds)),
+                    binary_array(digest.view(np.uint8).ravel(), 16 * np.arange(len(bounds))),
+                    binary_array(table.view(np.uint8).ravel(), 2 * REGISTERS * np.arange(len(bounds))),
+                ],
+                ["id", "size", "digest", "sketch"],
+            )
+
+    return run
 
 
 def _registers(column: pa.Array) -> np.ndarray:
@@ -180,23 +190,23 @@ def _links_in_tile(rows: pa.Table, percent: int) -> pa.RecordBatch | None:
     return pa.RecordBatch.from_arrays([pa.array(towards[moved]), pa.array(ids[moved])], ["a", "b"])
 
 
-def _shingle_sets(texts: DataFrame, wanted: IdFilter) -> DataFrame:
+def _shingle_sets(texts: DataFrame, wanted: IdFilter, width: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = (batch.filter(pa.array(wanted(np.asarray(batch.column("id"))))) for batch in batches if batch.num_rows)
         for piece in pieces(chosen, "text"):
-            values, bounds = shingles(piece.column("text"))
+            values, bounds = shingles(piece.column("text"), width)
             yield pa.RecordBatch.from_arrays([piece.column("id"), binary_array(values.view(np.uint8), 8 * bounds)], ["id", "shingles"])
 
     return texts.mapInArrow(run, "id long, shingles binary")
 
 
-def _links(texts: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+def _links(texts: DataFrame, sketched: DataFrame, percent: int, width: int) -> DataFrame:
     """Links between similar documents: enough of them to hold every component together."""
     bands = sketched.mapInArrow(_bands, "id long, band long")
     shared = bands.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1").drop("members")
     crowded = materialize(bands.join(shared, "band"), "crowded-bands")
     wanted = IdFilter(crowded, "id")
-    compare = _Comparer(sketched, materialize(_shingle_sets(texts, wanted), "shingle-sets"), percent)
+    compare = _Comparer(sketched, materialize(_shingle_sets(texts, wanted, width), "shingle-sets"), percent)
 
     # First each document with the one it shares most bands with, of the smallest ids of its bands; then with the others.
     met = materialize(crowded.where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("bands")), "band-pivots")
@@ -232,11 +242,11 @@ def _across(links: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.where("one <> other")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
     """Per row its id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Two documents are linked if their sets share at least ``percent`` of the
-    shingles that either has. ``component_id`` is the smallest id that can be
+    shingles, runs of ``width`` words, that either has. ``component_id`` is the smallest id that can be
     reached by links; ``kept`` marks the document that has it. Words are
     separated by ASCII white space and compared with A-Z in lower case.
 
@@ -244,12 +254,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shingles and are linked with nothing.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    every = materialize(texts.mapInArrow(_sketch, "id long, size long, digest binary, sketch binary"), "sketches")
+    every = materialize(texts.mapInArrow(_sketch(width), "id long, size long, digest binary, sketch binary"), "sketches")
     full = every.where("size > 0")
     copies = full.groupBy("digest", "size").agg(F.min("id").alias("first"))
     member = full.select("id", "digest", "size").join(copies, ["digest", "size"]).select("id", "first")
     originals = materialize(full.join(copies.select(F.col("first").alias("id")), "id", "left_semi").select("id", "sketch"), "distinct-sketches")
-    grouped = _labelled(member, _links(texts, originals, percent), "first", "component")
+    grouped = _labelled(member, _links(texts, originals, percent, width), "first", "component")
     return every.select("id", "size").join(grouped.select("id", "component").distinct(), "id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),

@@ -78,8 +78,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of nearly equal documents."""
-    return minhash.near_duplicates(read(spark, folder, "documents"))
+    """Groups of documents that share nearly all pairs of neighbouring words."""
+    return minhash.near_duplicates(read(spark, folder, "documents"), width=2)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

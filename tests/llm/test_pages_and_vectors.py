@@ -103,6 +103,13 @@ def test_toxicity_separates_held_out_texts_and_tolerates_misspelling(spark):
     assert marks == {1: False, 2: False, 3: True, 4: False}
 
 
+def test_toxicity_learns_terms_that_few_toxic_texts_hold(spark):
+    # Invented texts: 8 of 400 toxic ones use a word of their own, as those of a rarer language would.
+    rows = [(1, "zorbel here" if i < 8 else "moron there") for i in range(400)] + [(0, "here and there")] * 1200
+    words, _ = toxicity.learn_lexicon(spark.createDataFrame(rows, "label int, text string"))
+    assert set(words) == {"zorbel", "moron"}
+
+
 def test_personal_data_holds_every_pattern_match(spark):
     # Invented addresses and numbers.
     text = "é call +1 (743) 555-3824 or a.b@mail.example.com, 10.0.0.255 not 999.1.1.1; card 4111 1111 1111 1111 not 4111 1111 1111 1112."

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.flattext import LOWER, flat, pieces
@@ -23,6 +25,8 @@ from tiffin.operators.lineage import materialize
 # Labelled rows of each class to learn from; they are chosen by a hash of the id.
 SAMPLE_ROWS = 4_000
 MAX_TERMS = 200
+# How surely a term's shares of toxic and clean texts must differ, as a G statistic: chance alone exceeds it for one term in 10,000.
+SURE = 15.1
 STEM_LENGTHS = (4, 5, 6)
 CONTEXT_WORDS = 20
 EXACT, MISSPELLED, STEM = 1, 2, 3
@@ -178,8 +182,15 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0)
     return weights
 
 
+def _certainty(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+    """The G statistic of a term that so many of all toxic and of all clean texts hold."""
+    both, every = toxic + clean, all_toxic + all_clean
+    cells = [(toxic, both * all_toxic), (clean, both * all_clean), (all_toxic - toxic, (every - both) * all_toxic), (all_clean - clean, (every - both) * all_clean)]
+    return 2 * reduce(add, [F.when(seen > 0, seen * F.log(seen * every / expected)).otherwise(0.0) for seen, expected in cells])
+
+
 def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str], list[str]]:
-    """Words and stems at least ten times as frequent among toxic texts (``label`` 1) as among clean ones."""
+    """Words and stems surely more frequent, and at least ten times so, among toxic texts (``label`` 1) than among clean ones."""
     spoken = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= STEM_LENGTHS[0]))
     stems_of = lambda word: F.filter(F.array(*[F.substring(word, 1, n) for n in STEM_LENGTHS]), lambda s: F.length(s) >= STEM_LENGTHS[0])
     sample_words = sample.select("label", spoken.alias("words"))
@@ -190,7 +201,8 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[s
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counted = terms.groupBy("stem", "term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-    telling = counted.where((F.col("toxic") >= max(4, toxic // 40)) & (F.col("toxic") * (clean + 1) >= 10 * (F.col("clean") + 0.5) * (toxic + 1)))
+    sure = _certainty(F.col("toxic"), F.col("clean"), toxic, clean) >= SURE
+    telling = counted.where(sure & (F.col("toxic") * (clean + 1) >= 10 * (F.col("clean") + 0.5) * (toxic + 1)))
     rows = telling.orderBy(F.desc("toxic"), "term", "stem").limit(20 * max_terms).collect()
     whole = {r["term"]: r["toxic"] for r in rows if not r["stem"]}
     stems: list[str] = []

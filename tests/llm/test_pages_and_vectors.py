@@ -110,6 +110,11 @@ def test_toxicity_learns_terms_that_few_toxic_texts_hold(spark):
     assert set(words) == {"zorbel", "moron"}
 
 
+def test_only_copies_with_one_label_are_merged(spark):
+    rows = [(1, "An encyclopaedia of old tools", 0), (2, "Your encyclopaedia is trash, fool", 1), (3, "Your encyclopaedia is trash, fool", 1), (4, "Your encyclopaedia is trash, fool", 0)]
+    assert sorted(r.id for r in toxicity._without_copies(spark.createDataFrame(rows, "id long, text string, label int")).collect()) == [1, 2, 4]
+
+
 def test_personal_data_holds_every_pattern_match(spark):
     # Invented addresses and numbers.
     text = "é call +1 (743) 555-3824 or a.b@mail.example.com, 10.0.0.255 not 999.1.1.1; card 4111 1111 1111 1111 not 4111 1111 1111 1112."

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.flattext import LOWER, flat, pieces
+from tiffin.llm.flattext import LOWER, flat, mix, pieces
+from tiffin.llm.minhash import shingles
 from tiffin.operators.lineage import materialize
 
 # Labelled rows of each class to learn from; they are chosen by a hash of the id.
@@ -216,15 +217,27 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[s
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One text of each group of near copies, or their words would all look telling.
+    """One text of each group of near copies with the same label, or their words would all look telling.
 
-    Two texts count as copies if they share the smallest hash of their long words, by either of two hash functions.
+    Two texts count as copies if the three smallest hashes of their three-word runs agree, by any of three hash functions.
     """
-    rare = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 8)
-    for seed in (1, 2):
-        smallest = F.coalesce(F.array_min(F.transform(rare, lambda w: F.xxhash64(w, F.lit(seed)))), F.xxhash64("id"))
-        sample = sample.groupBy(smallest.alias("key")).agg(F.min_by(F.struct("id", "text", "label"), "id").alias("row")).select("row.*")
-    return sample
+    keys = ["key0", "key1", "key2"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            values, bounds = shingles(piece.column("text"), 3)
+            found = []
+            for seed in range(len(keys)):
+                hashes = mix(values + np.uint64(seed))
+                found.append(pa.array([np.sort(hashes[a:b])[:3].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()))
+            yield pa.RecordBatch.from_arrays([*piece.columns, *found], [*piece.schema.names, *keys])
+
+    sample = sample.select("id", "text", "label")
+    columns = [f"{c} {sample.schema[c].dataType.simpleString()}" for c in sample.columns]
+    sample = sample.mapInArrow(run, ", ".join([*columns, *(f"{key} binary" for key in keys)]))
+    for key in keys:
+        sample = sample.groupBy("label", key).agg(F.min_by(F.struct("id", "text", *(k for k in keys if k != key)), "id").alias("row")).select("label", key, "row.*")
+    return sample.select("id", "text", "label")
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:

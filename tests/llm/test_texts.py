@@ -59,6 +59,12 @@ def test_contamination_matches_every_window(spark, texts):
     assert {r[0]: (r[1], r[2], r[3]) for r in found} == brute.contamination(texts, items)
 
 
+def test_contamination_finds_capital_sigma_whatever_follows(spark):
+    docs, items = [(1, "ΧΣ.Υ")], [(7, "ΧΣ. Υ")]
+    found = contamination.find_contamination(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 2, 2, ["7"])]
+
+
 def test_no_benchmark_no_contamination(spark, texts):
     found = contamination.find_contamination(frame(spark, texts), spark.createDataFrame([], "item_id long, text string"))
     assert found.where("n_hit > 0 or size(items) > 0").count() == 0 and found.count() == len(texts)

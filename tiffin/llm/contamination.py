@@ -47,8 +47,8 @@ def _fingerprints(hashes: Column, length: int, run: int) -> Column:
 
 
 def _word_hashes(text: Column) -> Column:
-    # lower() also folds letters beyond ASCII: more stretches look equal here, none fewer.
-    return F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
+    # Not lower(): it folds a capital sigma by what follows the word, so equal words could differ.
+    return F.transform(words(F.translate(text, _UPPER, _LOWER)), lambda word: F.xxhash64(word))
 
 
 def _windows(found: Column, starts: Column, length: int) -> Column:

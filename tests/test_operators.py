@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.absence import anti_join, not_in
+from tiffin.operators.ordered import row_numbers
 from tiffin.operators.ranking import count_before, dense_ids, rank_within
 from tiffin.operators.sequence import previous_row
 from tiffin.operators.topk import rows_at_extreme, top_dense
@@ -99,3 +100,11 @@ def test_not_in_three_cases(spark):
     assert not_in(left, with_null, "k").count() == 0
     assert [r["k"] for r in not_in(left, plain, "k").collect()] == [2]
     assert sorted(r["k"] for r in anti_join(left, with_null, "k").where("k is not null").collect()) == [2]
+
+
+@pytest.mark.parametrize("ranges", [None, 6])
+def test_row_numbers_follow_the_order(skewed, ranges):
+    order = [F.col("g").asc_nulls_first(), F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = {r["id"]: r["at"] for r in row_numbers(skewed, order, "at", ranges).collect()}
+    want = skewed.select("id", F.row_number().over(Window.orderBy(*order)).alias("at")).collect()
+    assert got == {r["id"]: r["at"] for r in want}

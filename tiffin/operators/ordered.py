@@ -1,61 +1,39 @@
 """Rows in one global order, many ranges at a time.
 
-Rows are dealt out by ranges of their order and sorted, in a single shuffle.
-Each task then reads its range once and looks only at the row before. What a
-range needs to know of earlier ones fits in one row per range, so neither a
-hot group nor the whole table ever has to pass through one task.
+A window over a whole table, or over a group that holds a third of it, runs
+in one task. Here rows are dealt out by ranges of their order, and Spark's
+window functions run inside each range. What a range needs to know of earlier
+ones fits in one small row per range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.lineage import materialize
 
-def sorted_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
-    """``df`` sorted by ``order`` within partitions that follow each other in that order."""
+RANGE = "__range"
+
+
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """``df``, written once, with ``__range``: every row of a range comes before all rows of the next one.
+
+    ``ranges`` is the number of ranges, by default Spark's choice. Finding
+    their bounds reads ``df`` once more than writing it.
+    """
     dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
-    return dealt.sortWithinPartitions(*order)
-
-
-def shifted(batch: pa.RecordBatch, before: pa.RecordBatch | None, name: str) -> pa.Array:
-    """Each row's value of ``name`` on the row before it; ``before`` holds the row before the batch."""
-    column = batch.column(name)
-    head = pa.nulls(1, column.type) if before is None else before.column(name)
-    return pa.concat_arrays([head, column.slice(0, len(column) - 1)])
-
-
-def differs(batch: pa.RecordBatch, before: pa.RecordBatch | None, names: Sequence[str]) -> np.ndarray:
-    """Whether each row differs from the one before in any of ``names``. The first row of all does; null equals null."""
-    new = np.zeros(batch.num_rows, bool)
-    new[0] = before is None
-    for name in names:
-        now, prior = batch.column(name), shifted(batch, before, name)
-        unlike = np.array(pc.fill_null(pc.not_equal(now, prior), False))
-        if pa.types.is_floating(now.type):
-            unlike &= ~np.array(pc.fill_null(pc.and_(pc.is_nan(now), pc.is_nan(prior)), False))
-        new |= unlike | (np.array(now.is_null()) != np.array(prior.is_null()))
-    return new
-
-
-def range_ends(df: DataFrame, keys: Sequence[str], last: Sequence[str]) -> DataFrame:
-    """One row per ``__range``: ``first`` (``keys`` of its first row) and ``before`` (``keys`` and ``last`` of the last row of the range before)."""
-    named = [F.col(c).alias(f"key{i}") for i, c in enumerate(keys)]
-    ends = df.groupBy("__range").agg(
-        F.min_by(F.struct(F.lit(0).alias("any"), *named), "__at").alias("first"),
-        F.max_by(F.struct(*named, *[F.col(c).alias(f"last{i}") for i, c in enumerate(last)]), "__at").alias("end"),
-    )
-    return ends.select("__range", "first", "end", F.lag("end").over(Window.orderBy("__range")).alias("before"))
-
-
-def same_keys(count: int) -> Column:
-    """Whether the first ``count`` keys go on from the range before."""
-    same = F.col("before").isNotNull()
-    for i in range(count):
-        same &= F.col(f"first.key{i}").eqNullSafe(F.col(f"before.key{i}"))
-    return same
+    return materialize(dealt.withColumn(RANGE, F.spark_partition_id()), "ranges")
+
+
+def row_numbers(df: DataFrame, order: Sequence[Column], out: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out``: 1 for the first row in ``order``, 2 for the next, and so on over the whole table."""
+    ranged = in_ranges(df.drop(out), order, ranges)
+    sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("__size"))
+    earlier = sizes.select(RANGE, (F.sum("__size").over(Window.orderBy(RANGE)) - F.col("__size")).alias("__earlier"))
+    inside = ranged.withColumn("__at", F.row_number().over(Window.partitionBy(RANGE).orderBy(*order)))
+    # One row per range, so small enough for every task.
+    numbered = inside.join(F.broadcast(earlier), RANGE)
+    return numbered.withColumn(out, F.col("__at") + F.col("__earlier")).drop(RANGE, "__at", "__earlier")

@@ -2,25 +2,20 @@
 
 ``lag() OVER (PARTITION BY customer ORDER BY date)`` puts all of a customer's
 rows in one task; a corporate account with a third of the orders would make
-that task a third of the job. Here the rows are sorted in ranges that may cut
-through a group (``operators/ordered.py``), and the first row of a range takes
-its values from the end of the range before.
+that task a third of the job. Here ``lag`` runs inside sorted ranges that may
+cut through a group (``operators/ordered.py``), and the first row of a range
+takes its values from the last row of the range before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tiffin.operators.lineage import materialize
-from tiffin.operators.ordered import differs, range_ends, same_keys, shifted, sorted_ranges
+from tiffin.operators.ordered import RANGE, in_ranges
 
 
 def previous_row(
@@ -39,29 +34,19 @@ def previous_row(
     first row of a group gets nulls. ``ranges`` is the number of sorted
     ranges, by default Spark's choice.
 
-    The input is written once to shared storage, and so is the sorted result.
+    The input is written once to shared storage, and again in its ranges.
     """
-    parts, carry = list(partition_cols), list(carry_cols)
-    df = materialize(df, "previous-row-input")
-    names = [prefix + c for c in carry]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, before, seen = TaskContext.get().partitionId(), None, 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            first = pa.array(differs(batch, before, parts))
-            previous = [pc.if_else(first, pa.scalar(None, batch.column(c).type), shifted(batch, before, c)) for c in carry]
-            at = seen + np.arange(batch.num_rows)
-            where = [pa.array(np.full(len(at), number, np.int32)), pa.array(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *previous, *where], [*batch.schema.names, *names, "__range", "__at"])
-            before, seen = batch.slice(batch.num_rows - 1), seen + batch.num_rows
-
-    added = [StructField(name, df.schema[c].dataType) for name, c in zip(names, carry)]
-    schema = StructType([*df.schema.fields, *added, StructField("__range", IntegerType()), StructField("__at", LongType())])
-    order = [F.col(c).asc_nulls_first() for c in [*parts, *order_cols]]
-    found = materialize(sorted_ranges(df, order, ranges).mapInArrow(run, schema), "previous-row")
-    carried = range_ends(found, parts, carry).where(same_keys(len(parts))).select(F.col("__range").alias("__next"), "before")
+    parts, order = list(partition_cols), [*partition_cols, *order_cols]
+    ranged = in_ranges(materialize(df, "previous-row-input"), [F.col(c).asc_nulls_first() for c in order], ranges)
+    inside = Window.partitionBy(RANGE, *parts).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    named = lambda columns, name: F.struct(F.lit(0).alias("any"), *[F.col(c).alias(f"{name}{i}") for i, c in enumerate(columns)])
+    lagged = ranged.withColumn("__before", F.lag(named(carry_cols, "carry")).over(inside))
+
+    last = F.max_by(F.struct(named(parts, "part").alias("group"), named(carry_cols, "carry").alias("row")), named(order, "order"))
+    ends = ranged.groupBy(RANGE).agg(last.alias("end"))
+    carried = ends.select(F.col(RANGE).alias("__next"), F.lag("end").over(Window.orderBy(RANGE)).alias("__end"))
     # One row per range, so small enough for every task.
-    joined = found.join(F.broadcast(carried), (F.col("__at") == 0) & (F.col("__range") == F.col("__next")), "left")
-    return joined.select(*df.columns, *[F.coalesce(name, F.col(f"before.last{i}")).alias(name) for i, name in enumerate(names)])
+    joined = lagged.join(F.broadcast(carried), F.col(RANGE) == F.col("__next"), "left")
+    goes_on = named(parts, "part").eqNullSafe(F.col("__end.group"))
+    before = F.coalesce("__before", F.when(goes_on, F.col("__end.row")))
+    return joined.withColumn("__before", before).select(*df.columns, *[F.col(f"__before.carry{i}").alias(prefix + c) for i, c in enumerate(carry_cols)])

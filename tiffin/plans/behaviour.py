@@ -124,26 +124,19 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
     per = materialize(per, "rfm-measures")
     n = per.count()
 
-    def score(measure: str, descending: bool) -> DataFrame:
-        ranked = count_before(
-            per.select("customer_id", measure), measure, descending=descending, out="l", write_input=False
-        )
-        value = (F.lit(1) + F.floor(F.col("l") * F.lit(5) / F.lit(max(n, 1)))).cast("int")
-        return ranked.select("customer_id", value.alias(measure[0] + "_score"))
-
-    return (
-        per.join(score("recency_days", True), "customer_id")
-        .join(score("frequency", False), "customer_id")
-        .join(score("monetary", False), "customer_id")
-        .select(
-            "customer_id",
-            F.col("recency_days").cast("int").alias("recency_days"),
-            "frequency",
-            to_double(F.col("monetary")).alias("monetary"),
-            "r_score",
-            "f_score",
-            "m_score",
-        )
+    scored = per
+    for measure, score in (("recency_days", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+        ranked = count_before(scored, measure, descending=measure == "recency_days", out="worse", write_input=False)
+        value = F.lit(1) + F.floor(F.col("worse") * F.lit(5) / F.lit(max(n, 1)))
+        scored = ranked.withColumn(score, value.cast("int")).drop("worse")
+    return scored.select(
+        "customer_id",
+        F.col("recency_days").cast("int").alias("recency_days"),
+        "frequency",
+        to_double(F.col("monetary")).alias("monetary"),
+        "r_score",
+        "f_score",
+        "m_score",
     )
 
 

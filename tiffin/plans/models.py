@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import SECONDS_PER_DAY, hour_of_day, money_sum, weekday_number
 from tiffin.operators.lineage import materialize
-from tiffin.operators.ranking import dense_ids, rank_within
+from tiffin.operators.ordered import row_numbers
+from tiffin.operators.ranking import dense_ids
 from tiffin.plans.behaviour import distinct_orders
 from tiffin.schema import DELIVERED
 
@@ -324,19 +325,20 @@ def popular_unseen_dishes(orders: DataFrame, n: int = 5) -> DataFrame:
     one position each in popularity order (ties by text); a customer that
     has had ``s`` dishes finds its answer among the first ``n + s``
     positions, so each customer is joined to exactly that many candidates
-    by position, an equi-join, and the seen ones are removed.
+    by position, an equi-join, and the seen ones are removed. No customer
+    looks beyond the most dishes anyone has had, so only those positions are
+    joined; Spark broadcasts them if they are few.
     """
-    has = _customer_dishes(orders)
-    customers = has.select("customer_id").distinct().count()
-    pop = has.groupBy("order_item").agg(F.count(F.lit(1)).alias("buyers"))
-    ranked = rank_within(pop, [], "buyers", descending=True, out="__r")
-    tie = F.row_number().over(Window.partitionBy("buyers").orderBy("order_item"))
-    positions = ranked.select(
-        "order_item", (F.col("__r") + tie - 1).alias("pos"), (F.col("buyers") / F.lit(float(max(customers, 1)))).alias("score")
-    )
+    has = materialize(_customer_dishes(orders).select("customer_id", "order_item"), "customer-dishes")
     seen = has.groupBy("customer_id").agg(F.count(F.lit(1)).alias("s"))
+    totals = seen.agg(F.count(F.lit(1)).alias("customers"), F.max("s").alias("most")).first()
+    pop = materialize(has.groupBy("order_item").agg(F.count(F.lit(1)).alias("buyers")), "dish-buyers")
+    order = [F.col("buyers").desc(), F.col("order_item").asc()]
+    ranked = row_numbers(pop, order, "pos").where(F.col("pos") <= F.lit(n + (totals["most"] or 0)))
+    score = F.col("buyers") / F.lit(float(max(totals["customers"], 1)))
+    positions = ranked.select("order_item", "pos", score.alias("score"))
     wanted = seen.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("s") + F.lit(n))).alias("pos"))
-    candidates = wanted.join(positions, "pos").join(has.select("customer_id", "order_item"), ["customer_id", "order_item"], "left_anti")
+    candidates = wanted.join(positions, "pos").join(has, ["customer_id", "order_item"], "left_anti")
     top = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("pos")))
     return _as_written(top.where(F.col("rank") <= n), orders)
 

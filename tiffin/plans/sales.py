@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import money_sum, season, slot_end, slot_label, slot_start, to_double, year_range
-from tiffin.operators.ranking import rank_within
 from tiffin.operators.topk import rows_at_extreme
 
 
@@ -78,8 +77,9 @@ def _city_revenue(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    ranked = rank_within(by_city, [], "revenue", descending=True, nulls_first=True, out="city_rank")
-    return ranked.select("city", to_double(F.col("revenue")).alias("total_revenue"), "city_rank")
+    # One row per city, so one task can rank them all.
+    rank = F.rank().over(Window.orderBy(F.col("revenue").desc_nulls_first()))
+    return by_city.select("city", to_double(F.col("revenue")).alias("total_revenue"), rank.alias("city_rank"))
 
 
 def city_revenue_rank(orders: DataFrame, restaurants: DataFrame) -> DataFrame:

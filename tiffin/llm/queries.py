@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import bytebpe, contamination, mainhtml, minhash, personal, substrings, tokenfiles, toxicity, urls, vectors
+from tiffin.llm import bytebpe, collocations, contamination, languages, mainhtml, minhash, personal, resampling, substrings, tokenfiles, toxicity, urls, vectors
 from tiffin.operators.lineage import checkpoint_folder
 
 # Hosts and paths to leave out of a crawl, and exceptions to them.
@@ -103,3 +103,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the labels of four fifths of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages.identify(docs, languages.train(docs.where(~unseen)), columns=["doc_id"])
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, folder, "documents"), least=100, top=2_000)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of one in twenty documents, weighted by their likeness to the benchmark texts."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=5, seed=42)

@@ -14,6 +14,7 @@ bounded size: a clash lets a phrase be counted in vain, and never loses one.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,14 +39,15 @@ _ENDS = bytes(10 if chr(byte) in ".,;:!?\n\v\f\r" else 32 if byte == 9 else byte
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
     """All words one after another as numbers, -1 at the end of each piece, and what the numbers stand for."""
-    joined = b"\n".join(text.as_buffer().to_pybytes() for text in texts.cast(pa.large_binary()) if text.is_valid)
-    marked = joined.translate(_ENDS).replace(b"\n", b" \n ")
+    marked = b"\n".join(text.as_buffer() for text in texts.cast(pa.large_binary()) if text.is_valid).translate(_ENDS).replace(b"\n", b" \n ")
     found = pc.split_pattern(pa.array([marked], pa.large_binary()), b" ").values.dictionary_encode()
-    numbers, names = np.array(found.indices, np.int64), found.dictionary.to_pylist()
+    numbers, names = np.array(found.indices), found.dictionary.to_pylist()
     gaps = np.array([name == b"" for name in names], bool)
     numbers = numbers[~gaps[numbers]]
     ends = np.array([name == b"\n" for name in names], bool)
     numbers[ends[numbers]] = -1
+    del found
+    pa.default_memory_pool().release_unused()  # the words themselves took several times the memory of their numbers
     return numbers, names
 
 
@@ -58,16 +60,18 @@ def mine(texts: pa.Array, keep: Callable[[np.ndarray, np.ndarray], np.ndarray],
     numbers, names = _words(texts)
     total = int((numbers >= 0).sum())
     word_hashes = pd.util.hash_array(np.array(names, object), categorize=False)
-    starts = np.flatnonzero(numbers >= 0)
+    # Places and numbers take four bytes each: a shard has far fewer words than that can count.
+    starts = np.flatnonzero(numbers >= 0).astype(np.int32)
     phrase, hashes, spelled, levels = numbers[starts], None, None, []
     for length in range(1, LONGEST + 1):
+        pairs = phrase.astype(np.int64)
         if length > 1:
-            ends = numbers[np.minimum(starts + length - 1, len(numbers) - 1)]
+            ends = numbers[np.minimum(starts + (length - 1), len(numbers) - 1)]
             inside = (ends >= 0) & (starts + length <= len(numbers))
-            starts, pairs = starts[inside], phrase[inside] * len(names) + ends[inside]
-        else:
-            pairs = phrase
+            starts, pairs = starts[inside], pairs[inside] * len(names) + ends[inside]
         phrase, found = pd.factorize(pairs)
+        phrase = phrase.astype(np.int32)
+        del pairs
         counts = np.bincount(phrase, minlength=len(found))
         before, last = found // len(names), found % len(names)
         hashes = word_hashes[last] if length == 1 else mix(hashes[before] * np.uint64(0x9E3779B97F4A7C15) + word_hashes[last])
@@ -84,19 +88,14 @@ def mine(texts: pa.Array, keep: Callable[[np.ndarray, np.ndarray], np.ndarray],
 def _shards(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[tuple[str, pa.Array]]:
     """Languages with texts of about ``least_bytes`` in all; one longer text is a shard of its own."""
     waiting, size = [], 0
-
-    def by_language() -> Iterator[tuple[str, pa.Array]]:
-        table = pa.Table.from_batches(waiting).combine_chunks()
-        for lang in pc.unique(table["lang"]):
-            yield lang.as_py(), table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
-
-    for batch in batches:
-        waiting, size = [*waiting, batch], size + batch.column("text").nbytes
-        if size >= least_bytes:
-            yield from by_language()
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting, size = [*waiting, batch], size + batch.column("text").nbytes
+        if waiting and (size >= least_bytes or batch is None):
+            table = pa.Table.from_batches(waiting)
             waiting, size = [], 0
-    if waiting:
-        yield from by_language()
+            for lang in pc.unique(table["lang"]):
+                yield lang.as_py(), table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
 
 
 class _HashFilter:

@@ -55,9 +55,11 @@ def flat(column: pa.Array, separator: bytes = b"") -> tuple[np.ndarray, np.ndarr
 def _powers(base: int, count: int) -> np.ndarray:
     known = _POWERS[base]
     if len(known) < count:
-        steps = np.full(max(count, 2 * len(known)), base, np.uint64)
+        steps = np.full(max(count, 2 * PIECE_BYTES), base, np.uint64)
         steps[0] = 1
-        known = _POWERS[base] = np.cumprod(steps, dtype=np.uint64)
+        known = np.cumprod(steps, dtype=np.uint64)
+        if count <= 2 * PIECE_BYTES:  # those of a very long text are not kept for the life of the worker
+            _POWERS[base] = known
     return known[:count]
 
 

@@ -28,6 +28,7 @@ SAMPLE_TEXTS = 5_000
 # A language contains a sequence that is at least this common there, against the language where it is most common.
 TYPICAL_SHARE = 0.25
 LEAST_SEEN = 2
+SCANNED_BYTES = 1 << 20
 # Entries of the filter for each sequence that some language contains; two hash functions then err on about 1 in 60.
 ENTRIES_PER_GRAM = 14
 # Letters keep their byte, and everything else in ASCII is a gap between words.
@@ -94,7 +95,7 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     sample = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SCANNED_BYTES):
             codes, bounds = _grams(piece.column("text"))
             numbers = np.repeat(np.asarray(piece.column("number"), np.uint64), np.diff(bounds))
             found, times = np.unique(numbers << np.uint64(32) | codes, return_counts=True)
@@ -122,7 +123,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text_column: str = "text
     names = np.array([*filters.languages, UNDETERMINED], object)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text_column):
+        for piece in pieces(batches, text_column, SCANNED_BYTES):
             texts = piece.column(text_column)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if filters.languages:

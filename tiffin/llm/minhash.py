@@ -33,6 +33,8 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 # 42 bands of 6 registers: two documents of similarity 0.8 share none with a chance of about 3 in a million.
 BANDS, BAND_ROWS = 42, 6
+# Sketching holds many numbers for each word, so it takes less text at once than other scans.
+SKETCHED_BYTES = 1 << 19
 # Bands that more documents share are compared in tiles, not pair by pair.
 CROWDED = 32
 _SPACE = np.zeros(256, bool)
@@ -107,7 +109,7 @@ def may_be_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> np.
 
 def _sketch(width: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SKETCHED_BYTES):
             values, bounds = shingles(piece.column("text"), width)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
             mixed = np.concatenate([[np.uint64(0)], np.cumsum(mix(values))])

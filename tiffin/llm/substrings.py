@@ -34,6 +34,8 @@ SAMPLE_BYTES = 20
 # Ids that share all but their last 9 bits travel together.
 CHUNK_BITS = 9
 MARKS_AT_ONCE = 1 << 20
+# Text whose suffixes a task sorts at once.
+BUCKET_BYTES = 1 << 23
 WHOLE, OPEN = 1, 2
 
 _CLAIMS = "bucket int, chunk long, samples binary, keys binary, ids binary, starts binary, counts binary"
@@ -204,8 +206,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Null texts count as empty. Ids are integers, one per document, not null.
     """
-    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def claim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -215,12 +217,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_pylist(list(_claims(buckets, samples >> np.uint64(24), keys >> np.uint64(8), ids[text], starts, counts)), _schema(_CLAIMS))
 
     def claim_open(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        rows = []
+        found = []
         for ids, data, bounds, text, places, counts in _marked_texts(texts, marks, OPEN):
             suffixes, owner = ranges(places, counts), np.repeat(text, counts)
-            keys = SpanHashes(data)(suffixes, suffixes + length)
-            rows += _claims(buckets, None, keys, ids[owner], suffixes - bounds[owner], np.ones_like(suffixes))
-        return pa.Table.from_pylist(rows, _schema(_CLAIMS))
+            found.append((SpanHashes(data)(suffixes, suffixes + length), ids[owner], suffixes - bounds[owner], np.ones_like(suffixes)))
+        # However many tasks a chunk's texts came from, each bucket gets one row of it.
+        rows = _claims(buckets, None, *map(np.concatenate, zip(*found))) if found else []
+        return pa.Table.from_pylist(list(rows), _schema(_CLAIMS))
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         parts = []

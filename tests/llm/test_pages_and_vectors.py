@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.brute import Groups
 from tiffin.llm import mainhtml, personal, toxicity, urls, vectors
@@ -19,7 +21,7 @@ def test_longest_url_rule_wins_whatever_the_block_size(spark):
         "https://example.net/english": ("example.net", "/english", "net/", "block"), "http://x.example.com/de/": ("x.example.com", "/de/", "example.com/de/", "block"),
         "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"), "http://a.org/fr/#x": ("a.org", "/fr/", "org/fr/", "allow"),
         "http://a.net": ("a.net", "", None, "allow"), "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"),
-    }
+    }
     pages = spark.createDataFrame([(url, "old") for url in cases], "url string, host string")
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     for size in (1, 100):
@@ -115,15 +117,39 @@ def test_only_copies_with_one_label_are_merged(spark):
     assert sorted(r.id for r in toxicity._without_copies(spark.createDataFrame(rows, "id long, text string, label int")).collect()) == [1, 2, 4]
 
 
+PLAIN_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def _plain_matches(text):
+    return {(k, m.start(), m.end()) for k, p in PLAIN_PATTERNS.items() for m in re.finditer(p, text) if k == "email" or personal._passes(k, m[0].encode())}
+
+
+def test_pattern_spans_are_those_of_plain_patterns():
+    rng = np.random.default_rng(4)
+    for _ in range(20_000):
+        text = "".join(rng.choice(list("a@b.c_1+- 2@.9("), int(rng.integers(1, 40))))
+        assert set(personal.pattern_spans(np.frombuffer(text.encode() + b"\n", np.uint8))) == _plain_matches(text), text
+
+
+@pytest.mark.parametrize("text", [b"7" * 400_000, b"a@" + b"b" * 400_000, b"a@" * 200_000, b"1." * 200_000, b"+1(" * 100_000])
+def test_long_runs_take_time_in_proportion(text):
+    start = time.process_time()
+    personal.pattern_spans(np.frombuffer(text + b"\n", np.uint8))
+    assert time.process_time() - start < 20  # restarting at every character would take hours
+
+
 def test_personal_data_holds_every_pattern_match(spark):
     # Invented addresses and numbers.
     text = "é call +1 (743) 555-3824 or a.b@mail.example.com, 10.0.0.255 not 999.1.1.1; card 4111 1111 1111 1111 not 4111 1111 1111 1112."
     docs = spark.createDataFrame([(i, f"{i} {text}") for i in range(30)] + [(98, None), (99, "")], "doc_id long, text string")
     tagger = personal.train(docs)
     found = {r.doc_id: r for r in personal.find_personal_data(docs, tagger).collect()}
-    patterns = {k: re.compile(p.pattern.decode()) for k, p in personal.PATTERNS.items()}
     for row in found.values():
-        expected = {(k, m.start(), m.end()) for k, p in patterns.items() for m in p.finditer(row.text or "") if personal._passes(k, m[0].encode())}
-        assert {(s.kind, s.start, s.end) for s in row.spans if s.base} == expected
+        assert {(s.kind, s.start, s.end) for s in row.spans if s.base} == _plain_matches(row.text or "")
     assert [s.kind for s in found[5].spans if s.base] == ["phone", "email", "ip", "card"]
     assert personal._mask("a b@c.de f", [{"kind": "email", "start": 2, "end": 8}]) == "a [EMAIL] f"

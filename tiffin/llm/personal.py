@@ -22,13 +22,15 @@ from tiffin.llm.flattext import flat, pieces, ranges
 from tiffin.llm.tagger import WINDOW, Tagger
 
 KINDS = ("email", "ip", "card", "phone")
-PATTERNS = {
-    "email": re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+NUMBER_PATTERNS = {
+    # If no address begins at the first of some digits, none begins at the others.
+    "ip": re.compile(rb"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(rb"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-SAMPLE_TEXTS = 2_000
+MAIL_NAME = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+MAIL_HOST = re.compile(rb"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+SAMPLE_TEXTS, SAMPLE_EXCERPTS = 2_000, 8
 CONTEXT = 16
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
@@ -56,8 +58,6 @@ _SYMBOLS[np.frombuffer(_MARKS, np.uint8)] = np.arange(5, 5 + len(_MARKS))
 
 def _passes(kind: str, found: bytes) -> bool:
     """The checks beyond the pattern: parts up to 255, digit counts and the card checksum."""
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(part.lstrip(b"0")) <= 3 and int(part.lstrip(b"0") or b"0") <= 255 for part in found.split(b"."))
     digits = [byte - 48 for byte in found if 48 <= byte <= 57]
@@ -75,13 +75,26 @@ def _runs(data: np.ndarray, members: np.ndarray, holding: np.ndarray) -> tuple[n
     return np.where(at > 0, breaks[at - 1] + 1, 0), breaks[at]
 
 
+def _mail_addresses(text: bytes) -> Iterator[tuple[int, int]]:
+    """Bounds of all e-mail addresses, in time that grows with the text however long its words are."""
+    free, at = 0, text.find(b"@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(MAIL_NAME))
+        host = MAIL_HOST.match(text, at) if start < at else None
+        free = host.end() if host else at + 1
+        if host:
+            yield start, free
+        at = text.find(b"@", free)
+
+
 def pattern_spans(data: np.ndarray) -> list[tuple[str, int, int]]:
     """Every pattern match that passes its checks, as byte places."""
     spans = []
-    for kinds, members, holding in (("email",), _EMAIL_RUN, data == 64), (KINDS[1:], _NUMBER_RUN, _DIGIT[data]):
-        for start, end in zip(*_runs(data, members, np.flatnonzero(holding))):
-            run = data[start:end].tobytes()
-            spans += [(kind, int(start) + m.start(), int(start) + m.end()) for kind in kinds for m in PATTERNS[kind].finditer(run) if _passes(kind, m[0])]
+    for start, end in zip(*_runs(data, _EMAIL_RUN, np.flatnonzero(data == 64))):
+        spans += [("email", int(start) + a, int(start) + b) for a, b in _mail_addresses(data[start:end].tobytes())]
+    for start, end in zip(*_runs(data, _NUMBER_RUN, np.flatnonzero(_DIGIT[data]))):
+        run = data[start:end].tobytes()
+        spans += [(kind, int(start) + m.start(), int(start) + m.end()) for kind, pattern in NUMBER_PATTERNS.items() for m in pattern.finditer(run) if _passes(kind, m[0])]
     return spans
 
 
@@ -139,14 +152,20 @@ def _loosened(kind: str, span: bytes, rng: np.random.Generator) -> bytes:
     return span
 
 
-def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
+def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_texts: int = SAMPLE_TEXTS, sample_excerpts: int = SAMPLE_EXCERPTS) -> Tagger | None:
     """Train the tagger on pattern matches in up to ``sample_texts`` texts that hold a digit or ``@``.
 
-    The texts are chosen by a hash of the id. None if they hold no match.
+    The texts are chosen by a hash of the id. Only their first
+    ``sample_excerpts`` stretches around such a character are learned from, so
+    no text travels whole. None if they hold no match.
     """
     around = F.regexp_extract_all("text", F.lit(r"(?s).{0,40}[0-9@].{0,60}"), F.lit(0))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9]{4}|@|[0-9][.][0-9]"))
-    rows = texts.orderBy(F.xxhash64("id"), "id").select(F.slice(around, 1, 8).alias("parts")).limit(sample_texts).collect()
+    last = texts.select(F.xxhash64("id").alias("at")).orderBy("at").limit(sample_texts).agg(F.max("at")).first()[0]
+    if last is None:
+        return None
+    chosen = texts.where(F.xxhash64("id") <= last).select("id", F.slice(around, 1, sample_excerpts).alias("parts"))
+    rows = chosen.orderBy(F.xxhash64("id"), "id").limit(sample_texts).collect()
     rng = np.random.default_rng(11)
     windows, tags = [], []
     for part in (part.encode() for row in rows for part in row["parts"]):

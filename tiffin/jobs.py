@@ -18,18 +18,22 @@ from tiffin.operators import quality
 from tiffin.plans import affinity as af
 from tiffin.plans import audits as au
 from tiffin.plans import behaviour as be
+from tiffin.plans import capacity as ca
 from tiffin.plans import customers as cu
 from tiffin.plans import estimates as es
+from tiffin.plans import facts as fa
+from tiffin.plans import hours as ho
 from tiffin.plans import models as md
 from tiffin.plans import operations as op
 from tiffin.plans import restaurants as re_
 from tiffin.plans import riders as ri
 from tiffin.plans import sales as sa
 from tiffin.plans import segments as sg
+from tiffin.plans import spend as sp
 from tiffin.plans import suite as su
 from tiffin.plans.params import busiest_customer_name, latest_order_date
 from tiffin.schema import TYPED_TABLES
-from tiffin.sources import feed
+from tiffin.sources import feed, history, validated
 from tiffin.sources.catalog import TableStore, default_root, import_tables, reset_tables
 from tiffin.sources.tables import Tables, scan_table
 
@@ -319,6 +323,29 @@ def reset_tables_job(spark: SparkSession, base: str, store: TableStore | None =
     return reduce(DataFrame.unionByName, counts)
 
 
+def load_valid_tables_job(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Load the five tables with their constraints enforced; return the rejected rows' keys and reasons."""
+    return validated.load_valid_tables(_typed_tables(Tables(spark, base)), store or _run_store(spark))
+
+
+def order_version_history_job(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Add the feed to the store's order history, which begins with its orders; return the history."""
+    t = Tables(spark, base)
+    store, orders = _orders_in(spark, t, store)
+    return history.take_in_versions(store, orders, t.feed)
+
+
+def monthly_revenue_restatement_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return history.monthly_revenue_restatement(history.order_versions(t.orders, t.feed))
+
+
+def order_fact_table_job(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Store one wide row per order as ``order_facts``, in place of an earlier one."""
+    t = Tables(spark, base)
+    return (store or _run_store(spark)).write("order_facts", fa.order_facts(t.orders, t.customers, t.restaurants, t.deliveries))
+
+
 def feed_arrival_lag_job(spark: SparkSession, base: str) -> DataFrame:
     return feed.feed_arrival_lag(Tables(spark, base).feed)
 
@@ -397,6 +424,16 @@ def orders_outside_opening_hours_job(spark: SparkSession, base: str) -> DataFram
     return op.orders_outside_opening_hours(t.orders, t.restaurants)
 
 
+def orders_outside_opening_hours_all_forms_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ho.orders_outside_opening_hours_all_forms(t.orders, t.restaurants)
+
+
+def city_peak_load_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ca.city_peak_load(t.orders, t.restaurants, t.deliveries)
+
+
 def order_status_breakdown_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return op.order_status_breakdown(t.orders, t.deliveries)
@@ -446,6 +483,12 @@ def churn_prediction_job(spark: SparkSession, base: str) -> DataFrame:
     return md.churn_prediction(t.orders, _as_of(t) - dt.timedelta(days=90))
 
 
+def customer_spend_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    """Forecasts from 90 days before the latest order, so they can be compared with what was spent."""
+    t = Tables(spark, base)
+    return sp.customer_spend_forecast(t.orders, _as_of(t) - dt.timedelta(days=90))
+
+
 def delivery_time_model_job(spark: SparkSession, base: str) -> DataFrame:
     """Trained on deliveries up to 90 days before the latest order; predicts the rest."""
     t = Tables(spark, base)

@@ -60,13 +60,9 @@ class TableStore:
         of that column, so a filter on it skips whole folders.
         """
         self.ensure_database()
-        version = uuid.uuid4().hex
-        location = f"{self.root}/{name}/v-{version}"
+        version, location = self._new_version(name)
         if not bucket_by and not partition_by:
-            df.write.mode("errorifexists").parquet(location)
-            self._point(name, location)
-            self._via_catalog.discard(name)
-            return self.spark.read.parquet(location)
+            return self.publish(name, self.stage(name, df))
         staged = self.qualified(f"{name}__v{version}")
         writer = df.write.format("parquet").option("path", location)
         if partition_by:
@@ -90,6 +86,23 @@ class TableStore:
         self._via_catalog.add(name)
         return self.spark.table(self.qualified(name))
 
+    def _new_version(self, name: str) -> tuple[str, str]:
+        version = uuid.uuid4().hex
+        return version, f"{self.root}/{name}/v-{version}"
+
+    def stage(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` as a version of table ``name`` that nobody sees yet; returns its location for ``publish``."""
+        _, location = self._new_version(name)
+        df.write.mode("errorifexists").parquet(location)
+        return location
+
+    def publish(self, name: str, location: str) -> DataFrame:
+        """Let table ``name`` show the version at ``location``; return its rows."""
+        self.ensure_database()
+        self._point(name, location)
+        self._via_catalog.discard(name)
+        return self.spark.read.parquet(location)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to table ``name`` in place and return the whole table.
 

@@ -31,10 +31,10 @@ def frame(spark, rows, names="doc_id long, lang string, text string"):
     return spark.createDataFrame(rows, names).repartition(6)
 
 
-@pytest.mark.parametrize("shard_bytes", [500, collocations.SHARD_BYTES])
-def test_collocations_match_a_full_count(spark, texts, shard_bytes):
+@pytest.mark.parametrize("shards", [3, collocations.SHARDS])
+def test_collocations_match_a_full_count(spark, texts, shards):
     for least, top in ((5, 1000), (30, 7)):
-        found = collocations.collocations(frame(spark, texts), least, top, shard_bytes=shard_bytes).collect()
+        found = collocations.collocations(frame(spark, texts), least, top, shards=shards).collect()
         assert sorted(map(tuple, found)) == brute.collocations([row[1:] for row in texts], least, top)
 
 

@@ -1,33 +1,40 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Frequent phrases are mined by partitions (SON). A phrase that is frequent over
-all texts must reach its proportional share of that support in one shard at
-least. So each shard is mined completely at its own lowered support, and the
-phrases found there are the only candidates. A second pass counts the
-candidates in every shard, and the sums are exact.
-
-Shards are stretches of a task's rows, so any number of them fits in memory.
-Between the passes candidates are only a set of hashes, held as a bit table of
-bounded size: a clash lets a phrase be counted in vain, and never loses one.
+Frequent phrases are mined by partitions (SON). The texts are dealt to a few
+shards. A phrase that is frequent over all texts must reach its proportional
+share of that support in one shard at least. So each shard is mined completely
+at its own lowered support, and the phrases found there are the only
+candidates. A second pass counts the candidates everywhere, and the sums are
+exact.
+
+The number of shards is fixed, since more of them would lower the support until
+every phrase is a candidate. A shard therefore grows with the input, and many
+tasks mine it: each sorts the phrases of one range of hashes. Up to the second
+pass a phrase is only a hash. Candidates are held as a bit table of bounded
+size: a clash lets a phrase be counted in vain, and never loses one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.flattext import mix
+from tiffin.llm.flattext import SpanHashes, flat, mix, pack, pieces, unpack
 from tiffin.operators.lineage import materialize
 
 LONGEST = 5
-SHARD_BYTES = 1 << 24
+SHARDS = 8
+# Text whose phrases are counted at once: by hash alone, in one range of hashes, and with their words.
+HASHED_BYTES, RANGE_BYTES, COUNTED_BYTES = 1 << 22, 1 << 23, 1 << 24
 # The bit table has about 16 bits for each candidate, within these bounds (the upper one is 32 MB).
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
 TOP_PARTS = 64
@@ -37,6 +44,36 @@ _LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 _ENDS = bytes(10 if chr(byte) in ".,;:!?\n\v\f\r" else 32 if byte == 9 else byte for byte in _LOWER)
 
 
+_FOLDED = np.frombuffer(_ENDS, np.uint8)
+
+
+def _seed(lang: str) -> np.uint64:
+    """Tells the same word of different languages apart."""
+    return np.uint64(crc32(lang.encode()) << 16)
+
+
+def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases that go on by one word."""
+    return mix(phrases * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def phrase_hashes(texts: pa.Array, languages: pa.Array) -> np.ndarray:
+    """A hash for every occurrence of one to five words in a row."""
+    data, bounds = flat(texts, b"\n")
+    data = _FOLDED[data]
+    gap = np.concatenate([[True], (data == 32) | (data == 10), [True]])
+    starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
+    piece = np.cumsum(data == 10)[starts]
+    named = languages.dictionary_encode()
+    seeds = np.array([_seed(lang) for lang in named.dictionary.to_pylist()], np.uint64)[np.asarray(named.indices)]
+    words = mix(SpanHashes(data)(starts, ends) + seeds[np.searchsorted(bounds, starts, side="right") - 1])
+    phrases, found = words, [words]
+    for more in range(1, LONGEST):
+        phrases = _longer(phrases[: len(words) - more], words[more:]) if len(words) > more else words[:0]
+        found.append(phrases[piece[more:] == piece[: len(phrases)]] if len(phrases) else phrases)
+    return np.concatenate(found)
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
     """All words one after another as numbers, -1 at the end of each piece, and what the numbers stand for."""
     marked = b"\n".join(text.as_buffer() for text in texts.cast(pa.large_binary()) if text.is_valid).translate(_ENDS).replace(b"\n", b" \n ")
@@ -51,15 +88,15 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
     return numbers, names
 
 
-def mine(texts: pa.Array, keep: Callable[[np.ndarray, np.ndarray], np.ndarray], spell: bool) -> tuple[int, list[tuple[np.ndarray, np.ndarray, list[bytes]]]]:
-    """The number of words, and for each length the kept phrases' hashes, counts and (with ``spell``) words.
+def count_phrases(texts: pa.Array, lang: str, keep: Callable[[np.ndarray], np.ndarray]) -> tuple[int, list[tuple[np.ndarray, list[bytes]]]]:
+    """The number of words, and for each length the counts and words of the phrases whose hashes ``keep`` accepts.
 
-    ``keep`` takes hashes and counts and tells which phrases to keep. A phrase
-    is only looked at if its beginning was kept, one word shorter.
+    A phrase is only looked at if its beginning was kept, one word shorter.
     """
     numbers, names = _words(texts)
     total = int((numbers >= 0).sum())
-    word_hashes = pd.util.hash_array(np.array(names, object), categorize=False)
+    data, bounds = flat(pa.array(names, pa.binary()))
+    word_hashes = mix(SpanHashes(data)(bounds[:-1], bounds[1:]) + _seed(lang))
     # Places and numbers take four bytes each: a shard has far fewer words than that can count.
     starts = np.flatnonzero(numbers >= 0).astype(np.int32)
     phrase, hashes, spelled, levels = numbers[starts], None, None, []
@@ -74,19 +111,18 @@ def mine(texts: pa.Array, keep: Callable[[np.ndarray, np.ndarray], np.ndarray],
         del pairs
         counts = np.bincount(phrase, minlength=len(found))
         before, last = found // len(names), found % len(names)
-        hashes = word_hashes[last] if length == 1 else mix(hashes[before] * np.uint64(0x9E3779B97F4A7C15) + word_hashes[last])
-        kept = keep(hashes, counts)
-        if spell:
-            spelled = [names[w] for w in last] if length == 1 else [spelled[b] + b" " + names[w] if k else b"" for b, w, k in zip(before, last, kept)]
+        hashes = word_hashes[last] if length == 1 else _longer(hashes[before], word_hashes[last])
+        kept = keep(hashes)
+        spelled = [names[w] for w in last] if length == 1 else [spelled[b] + b" " + names[w] if k else b"" for b, w, k in zip(before, last, kept)]
         chosen = np.flatnonzero(kept)
-        levels.append((hashes[chosen], counts[chosen], [spelled[i] for i in chosen] if spell else []))
+        levels.append((counts[chosen], [spelled[i] for i in chosen]))
         inside = kept[phrase]
         starts, phrase = starts[inside], phrase[inside]
     return total, levels
 
 
-def _shards(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[tuple[str, pa.Array]]:
-    """Languages with texts of about ``least_bytes`` in all; one longer text is a shard of its own."""
+def _by_language(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[tuple[str, pa.Array]]:
+    """Languages with texts of about ``least_bytes`` in all; one longer text comes alone."""
     waiting, size = [], 0
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -115,29 +151,42 @@ class _HashFilter:
         return self._bits[place >> 5] >> (place & 31).astype(np.uint32) & 1 == 1
 
 
-def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", language_column: str = "lang", shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def _candidates(texts: DataFrame, least: int, shards: int) -> DataFrame:
+    """Hashes of all phrases that reach their share of ``least`` in one of the shards."""
+    support = -(-least // shards)  # a phrase below it in every shard is below ``least`` in all
+    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (shards * RANGE_BYTES)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(pieces(batches, "text", HASHED_BYTES), TaskContext.get().partitionId()):
+            hashes = phrase_hashes(part.column("text"), part.column("lang"))
+            found, times = np.unique((hashes >> np.uint64(32)) % np.uint64(ranges) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF), return_counts=True)
+            cuts = np.searchsorted(found, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
+            rows = [{"shard": number % shards, "part": i, "hashes": pack(found[a:b].astype(np.uint32)), "times": pack(times[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("times", pa.binary())]))
+
+    def mine(dealt: pa.Table) -> pa.Table:
+        hashes, times = (np.concatenate([unpack(x) for x in dealt[c].to_pylist()]) for c in ("hashes", "times"))
+        order = np.argsort(hashes)
+        hashes, times = hashes[order], times[order]
+        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        return pa.table({"hash": hashes[first][np.add.reduceat(times, first) >= support].astype(np.int64)})
+
+    return texts.mapInArrow(deal, "shard int, part int, hashes binary, times binary").groupBy("shard", "part").applyInArrow(mine, "hash long")
+
+
+def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", language_column: str = "lang", shards: int = SHARDS) -> DataFrame:
     """Phrases of one to five words that occur at least ``least`` times in a language.
 
     Returns ``lang``, ``phrase`` (its words joined by a space), ``words`` and
     ``times``. A row with an empty phrase for each language counts all its words.
     """
     texts = docs.select(F.coalesce(language_column, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text")).where("text is not null")
-    sizes = {lang: size for lang, size in texts.groupBy("lang").agg(F.sum(F.octet_length("text") + F.lit(1))).collect()}
-
-    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, part in _shards(batches, shard_bytes):
-            # Rounded up: a phrase that misses this in every shard misses ``least`` in all.
-            size = int(pc.sum(pc.binary_length(part)).as_py()) + len(part)
-            support = -(-least * size // sizes[lang])
-            for hashes, _, _ in mine(part, lambda _, counts: counts >= support, spell=False)[1]:
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
-
-    chosen = _HashFilter(materialize(texts.mapInArrow(candidates, "hash long").distinct(), "phrase-candidates"))
+    chosen = _HashFilter(materialize(_candidates(texts, least, shards), "phrase-candidates"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, part in _shards(batches, shard_bytes):
-            total, levels = mine(part, lambda hashes, _: chosen(hashes), spell=True)
-            for words, (_, counts, phrases) in enumerate([(None, np.array([total]), [b""]), *levels]):
+        for lang, part in _by_language(batches, COUNTED_BYTES):
+            total, levels = count_phrases(part, lang, chosen)
+            for words, (counts, phrases) in enumerate([(np.array([total]), [b""]), *levels]):
                 columns = [pa.repeat(lang, len(counts)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.repeat(pa.scalar(words, pa.int32()), len(counts)), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "times"])
 
@@ -163,7 +212,7 @@ def _cuts(counts: DataFrame) -> DataFrame:
     return both.select("lang", "phrase", "words", F.col("times").alias("a"), "k", "first", "rest", "l", "r", "n", score.alias("score"))
 
 
-def collocations(docs: DataFrame, least: int, top: int, text_column: str = "text", language_column: str = "lang", shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def collocations(docs: DataFrame, least: int, top: int, text_column: str = "text", language_column: str = "lang", shards: int = SHARDS) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together most.
 
     A phrase of two to five words occurs ``a`` times, at least ``least``. It is
@@ -176,7 +225,7 @@ def collocations(docs: DataFrame, least: int, top: int, text_column: str = "text
     Null texts have no words; a null language is ``und``. Repeated rows count
     each time. Long texts are read whole. Other columns are ignored.
     """
-    cuts = materialize(_cuts(materialize(phrase_counts(docs, least, text_column, language_column, shard_bytes), "phrase-counts")), "phrase-cuts")
+    cuts = materialize(_cuts(materialize(phrase_counts(docs, least, text_column, language_column, shards), "phrase-counts")), "phrase-cuts")
     best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min_by(F.struct("l", "r", "score"), F.struct("score", "k")).alias("cut"))
     # If a longer phrase holds this one each time, so does one that is longer by a single word.
     longer = cuts.where("words > 2")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -34,6 +34,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BY
             stop = max(start + 1, int(np.searchsorted(before, before[start] + limit)))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # workers live on after their task, beside those of other stages
 
 
 def flat(column: pa.Array, separator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +56,7 @@ def flat(column: pa.Array, separator: bytes = b"") -> tuple[np.ndarray, np.ndarr
 def _powers(base: int, count: int) -> np.ndarray:
     known = _POWERS[base]
     if len(known) < count:
-        steps = np.full(max(count, 2 * PIECE_BYTES), base, np.uint64)
+        steps = np.full(1 << count.bit_length(), base, np.uint64)
         steps[0] = 1
         known = np.cumprod(steps, dtype=np.uint64)
         if count <= 2 * PIECE_BYTES:  # those of a very long text are not kept for the life of the worker

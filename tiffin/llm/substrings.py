@@ -36,6 +36,8 @@ CHUNK_BITS = 9
 MARKS_AT_ONCE = 1 << 20
 # Text whose suffixes a task sorts at once.
 BUCKET_BYTES = 1 << 23
+# Text that a task deals to the buckets at once; less of it makes more rows.
+SORTED_BYTES = 1 << 21
 WHOLE, OPEN = 1, 2
 
 _CLAIMS = "bucket int, chunk long, samples binary, keys binary, ids binary, starts binary, counts binary"
@@ -164,7 +166,7 @@ def _rank_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _texts_by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", SORTED_BYTES):
         rows = []
         for chunk, at in _grouped(np.asarray(piece.column("id")) >> CHUNK_BITS):
             part = piece.take(pa.array(at))
@@ -210,7 +212,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def claim(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", SORTED_BYTES):
             ids = np.asarray(piece.column("id"))
             samples, keys, text, starts, counts = stretches(*flat(piece.column("text")), length)
             # Five bytes tell samples apart well enough: a mix-up only causes a closer look.

@@ -62,7 +62,7 @@ class Tagger:
         self.p = {
             "embed": make(symbols, embedding), "out": make(2 * hidden, tags), "out_b": np.zeros(tags, np.float32), "moves": np.zeros((tags, tags), np.float32),
             "w0": make(embedding + hidden, 4 * hidden), "b0": np.zeros(4 * hidden, np.float32), "w1": make(embedding + hidden, 4 * hidden), "b1": np.zeros(4 * hidden, np.float32),
-        }
+        }
 
     def emissions(self, windows: np.ndarray) -> np.ndarray:
         """Tag scores (rows, steps, tags) of equally long windows of symbols (rows, steps)."""

@@ -114,7 +114,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
     return index.withColumns({
         "doc_base": F.coalesce(F.sum("n_docs").over(before), F.lit(0)),
         "token_base": F.coalesce(F.sum("n_tokens").over(before), F.lit(0)),
-    })
+    })
 
 
 def _map(file: str, kind: str) -> np.ndarray:

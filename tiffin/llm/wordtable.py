@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from tiffin.llm.flattext import LOWER, SpanHashes, flat, pack, pieces, ranges, unpack
 from tiffin.operators.lineage import checkpoint_folder, materialize
 
+# Text whose words a task numbers at once.
+NUMBERED_BYTES = 1 << 21
 BLOCK_BYTES = 16 << 20
 UNITS_AT_ONCE = 1 << 18
 
@@ -151,7 +153,7 @@ def _blocks(buckets: int, fold_case: bool, ascending: bool, folder: str) -> Call
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         block = _Block()
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", NUMBERED_BYTES):
             for part in _ascending_runs(piece) if ascending else [piece]:
                 key = part.column("id")[0].as_py()
                 broken = ascending and block.bytes + len(block.ids) > 0 and (block.last or 0) > (key or 0)

@@ -34,7 +34,7 @@ MANTISSA_BITS = 10
 # 42 bands of 6 registers: two documents of similarity 0.8 share none with a chance of about 3 in a million.
 BANDS, BAND_ROWS = 42, 6
 # Sketching holds many numbers for each word, so it takes less text at once than other scans.
-SKETCHED_BYTES = 1 << 19
+SKETCHED_BYTES = 1 << 17
 # Bands that more documents share are compared in tiles, not pair by pair.
 CROWDED = 32
 _SPACE = np.zeros(256, bool)

@@ -45,11 +45,26 @@ _ASIDE_NAMES = _REPLY_NAMES | set(
     "primary-menu primary-nav promo promoted promotion respond right-sidebar search search-bar search-box search-form share share-buttons share-links "
     "sharing side-bar sidebar sidebar-left sidebar-right sidebar-widget signup signup-form site-footer site-nav site-navigation skip-link social "
     "social-icons social-links social-media social-share sponsor sponsored subscribe subscribe-form subscription toolbar top-bar top-menu top-nav topbar "
-    "widget widget-area".split()
+    "header site-header main-header page-header top-header global-header widget widget-area".split()
+)
+# Words that tell the same inside a longer name, and words that make a header part of the article.
+_REPLY_WORDS = set("comment comments disqus replies reply".split())
+_ASIDE_WORDS = _REPLY_WORDS | set(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs consent cookie cookies footer gdpr header menu nav navbar navigation newsletter "
+    "popup sidebar signup sponsored subscribe".split()
+)
+_ARTICLE_WORDS = set("article content entry post recipe section story title".split())
+# Names that begin so describe what else is on the page, as in "has-sidebar".
+_SAYING_WHETHER = set("has is no with without".split())
+_CASE_CHANGE = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
+# Headings of lists whose links belong to the article.
+_SOURCE_HEADING = re.compile(
+    r"(?:re)?sources?|references|further reading|bibliography|citations|(?:foot)?notes|works cited|quellen|literatur|fuentes|referencias|bibliograf[ií]a|r[ée]f[ée]rences|bibliographie"
 )
 
 # Labelled blocks. place: 2 inside an article or main element, 1 on a page without one, 0 outside of it; aside: 1 inside
 # a menu, advert, form and the like; then words and share of words in links of the block, the one before and the one after.
+# Menu entries are short; whole linked sentences and titles are part of what an article says.
 LABELLED_BLOCKS = """
 place aside words links words_before links_before words_after links_after keep
 2 0   8 0.0   0 0.0  40 0.0 1
@@ -100,7 +115,7 @@ place aside words links words_before links_before words_after links_after keep
 2 0   3 1.0   5 0.0   0 0.0 1
 2 0   1 1.0  80 0.0   1 1.0 0
 2 0   2 1.0   2 1.0   1 1.0 0
-2 0   9 0.9   8 1.0  70 0.9 0
+2 0   9 0.9   8 1.0  70 0.9 1
 2 0   1 1.0   2 1.0   0 0.0 0
 2 0   4 1.0   3 1.0  90 0.0 0
 1 0  75 0.0  60 0.0   1 1.0 1
@@ -122,13 +137,125 @@ place aside words links words_before links_before words_after links_after keep
 0 1   4 1.0  30 0.0  80 0.0 0
 1 1   7 1.0  20 0.0  75 0.0 0
 2 1   3 1.0  60 0.0  55 0.0 0
+0 0   2 0.0   9 0.0   2 0.0 0
+0 0   4 0.2  20 0.0  90 1.0 0
+0 0   4 0.0   2 1.0  20 0.0 0
+0 0   1 0.2  20 1.0  60 1.0 0
+0 0   1 1.0   9 0.0  90 0.0 0
+0 0   2 0.8   9 0.0   2 1.0 0
+0 0   1 0.8  90 1.0  60 0.0 0
+0 0   1 1.0  90 1.0   4 1.0 0
+0 0  14 0.0  60 0.0   4 0.0 0
+0 0  14 0.2  60 0.0   4 1.0 0
+0 0   9 0.0  90 1.0   4 0.0 0
+0 0  14 0.1   2 1.0  20 1.0 0
+0 0   6 0.8   4 0.0  90 0.0 0
+0 0   6 1.0   2 0.0  90 1.0 0
+0 0   5 1.0  60 1.0  90 0.0 0
+0 0   5 1.0   9 1.0  60 1.0 0
+0 1   4 0.2  60 0.0   2 0.0 0
+0 1   4 0.0  90 0.0  20 1.0 0
+0 1   4 0.0   9 1.0  60 0.0 0
+0 1   3 0.0  20 1.0  90 1.0 0
+0 1   1 0.9  60 0.0  20 0.0 0
+0 1   3 1.0  90 0.0   2 1.0 0
+0 1   4 0.8   9 1.0  90 0.0 0
+0 1   4 0.9   4 1.0  60 1.0 0
+0 1   7 0.0   4 0.0  60 0.0 0
+0 1  30 0.0  20 0.0  60 1.0 0
+0 1   9 0.1  20 1.0   9 0.0 0
+0 1  80 0.0  20 1.0  90 1.0 0
+0 1   6 0.9  60 0.0  60 0.0 0
+0 1   5 1.0   2 0.0  20 1.0 0
+0 1   5 0.9  60 1.0  20 0.0 0
+0 1   5 1.0  20 1.0   9 1.0 0
+1 0   1 0.1  20 0.0  60 0.0 1
+1 0   1 0.0  90 0.0   4 1.0 1
+1 0   2 0.0  60 1.0   9 0.0 1
+1 0   1 0.0   2 1.0   2 1.0 1
+1 0   4 0.8   9 0.0   4 0.0 1
+1 0   3 0.8  60 0.0   4 1.0 0
+1 0   3 1.0   2 0.0   4 1.0 0
+1 0   2 1.0  60 0.0   4 1.0 0
+1 0   3 1.0  20 1.0  90 0.0 0
+1 0   3 1.0  20 1.0   2 0.0 0
+1 0   1 1.0  20 1.0   9 0.0 0
+1 0   4 0.9   9 1.0   2 1.0 0
+1 0   9 0.0  60 0.0  20 0.0 1
+1 0   5 0.0   2 0.0  20 1.0 1
+1 0   7 0.0  90 1.0   4 0.0 1
+1 0  14 0.2  60 1.0   4 1.0 1
+1 0   6 1.0   4 0.0  60 0.0 1
+1 0   6 0.8  20 0.0  90 1.0 0
+1 0   6 1.0  90 0.0  90 1.0 0
+1 0   5 0.8  90 0.0   9 1.0 0
+1 0   5 0.9   2 1.0   9 0.0 0
+1 0   5 0.8   9 1.0   9 0.0 0
+1 0   6 0.9  20 1.0  60 0.0 0
+1 0   5 0.9   2 1.0  60 1.0 0
+1 1   1 0.0  60 0.0  20 0.0 0
+1 1   2 0.0  20 0.0   4 1.0 0
+1 1   3 0.0   4 1.0  60 0.0 0
+1 1   4 0.0  20 1.0   2 1.0 0
+1 1   4 1.0  60 0.0  20 0.0 0
+1 1   1 1.0  60 0.0  20 1.0 0
+1 1   3 0.8   4 1.0   4 0.0 0
+1 1   3 0.9   9 1.0  20 1.0 0
+1 1   7 0.1  90 0.0   2 0.0 0
+1 1  14 0.1  90 0.0  60 1.0 0
+1 1  14 0.0   2 1.0  90 0.0 0
+1 1   5 0.0   4 1.0   4 1.0 0
+1 1   5 0.9   9 0.0   9 0.0 0
+1 1   6 1.0   9 0.0   9 1.0 0
+1 1   5 0.8   9 1.0   4 0.0 0
+1 1   6 1.0   4 1.0  60 1.0 0
+2 0   1 0.1   2 0.0  20 0.0 1
+2 0   1 0.2   4 0.0   4 1.0 1
+2 0   3 0.0  60 1.0  60 0.0 1
+2 0   4 0.0  60 1.0  60 1.0 1
+2 0   2 0.8   9 0.0   9 0.0 1
+2 0   3 0.8  20 0.0   9 1.0 0
+2 0   1 0.8   9 0.0   2 1.0 0
+2 0   1 0.8  20 0.0   2 1.0 0
+2 0   1 0.9   4 1.0  60 0.0 0
+2 0   4 0.9   2 1.0  20 0.0 0
+2 0   2 0.9   4 1.0  90 0.0 0
+2 0   1 1.0  20 1.0  60 1.0 0
+2 0   9 0.1  90 0.0  20 0.0 1
+2 0   9 0.0   4 0.0  90 1.0 1
+2 0   9 0.0   2 1.0   2 0.0 1
+2 0   9 0.1  20 1.0  20 1.0 1
+2 0   5 1.0   2 0.0   2 0.0 1
+2 0   5 1.0   2 0.0   9 1.0 1
+2 0   5 1.0  90 0.0   9 1.0 1
+2 0   5 0.9  60 0.0   4 1.0 1
+2 0   5 0.9   4 1.0   9 0.0 1
+2 0   5 1.0   2 1.0  20 0.0 1
+2 0   5 1.0   4 1.0  20 0.0 1
+2 0   5 0.8   9 1.0   4 1.0 1
+2 1   3 0.1   4 0.0   9 0.0 0
+2 1   1 0.0   4 0.0   4 1.0 0
+2 1   1 0.0  20 1.0   2 0.0 0
+2 1   3 0.0  90 1.0   2 1.0 0
+2 1   1 0.8   9 0.0   9 0.0 0
+2 1   4 1.0   4 0.0   2 1.0 0
+2 1   3 0.8  60 1.0  90 0.0 0
+2 1   2 0.9   4 1.0   4 1.0 0
+2 1   9 0.1   2 0.0  90 0.0 0
+2 1  30 0.1   4 0.0   4 1.0 0
+2 1   7 0.0   9 1.0  60 0.0 0
+2 1  80 0.0   4 1.0   9 1.0 0
+2 1   5 0.9   2 0.0  90 0.0 0
+2 1   6 0.9   9 0.0   2 1.0 0
+2 1   6 1.0  20 1.0  60 0.0 0
+2 1   5 1.0  60 1.0  20 1.0 0
 """
 
 
 class DecisionTree:
     """A binary classification tree that splits where Gini impurity falls most."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, depth: int = 5):
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, depth: int = 8):
         self.label = bool(labels.mean() >= 0.5)
         self.column = None
         if depth == 0 or labels.min() == labels.max():
@@ -154,21 +281,52 @@ def train_block_tree(table: str = LABELLED_BLOCKS) -> DecisionTree:
 
 
 class _Aside:
-    """An element that is not part of the article. A form, or one that only its name marks, no longer counts once an article starts inside."""
+    """An element that is not part of the article.
+
+    A form, or one that only its name marks, no longer counts once an article
+    starts inside. One that only a word of its name marks (``hint``) does not
+    count either if it holds most of the page's text.
+    """
 
-    def __init__(self, by_guess: bool, replies: bool):
-        self.by_guess, self.replies, self.holds = by_guess, replies, True
+    def __init__(self, by_guess: bool, replies: bool = False, hint: bool = False):
+        self.by_guess, self.replies, self.hint, self.holds = by_guess, replies, hint, True
 
 
 def _as_aside(tag: str, attributes: str, in_main: bool) -> _Aside | None:
     if tag in ("html", "body", "article", "main"):
         return None
     if tag in _ASIDE_TAGS or (tag == "header" and not in_main):
-        return _Aside(tag == "form", False)
+        return _Aside(tag == "form")
     if "=" not in attributes:
         return None
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().replace("_", "-").split()
-    return None if _ASIDE_NAMES.isdisjoint(names) else _Aside(True, not _REPLY_NAMES.isdisjoint(names))
+    given = " ".join("".join(found) for found in _NAMES.findall(attributes))
+    names = _CASE_CHANGE.sub("-", given).lower().replace("_", "-").split()
+    # A header inside an article holds its title.
+    names = [name for name in names if not (in_main and "header" in name.split("-"))]
+    if not _ASIDE_NAMES.isdisjoint(names):
+        return _Aside(True, not _REPLY_NAMES.isdisjoint(names))
+    for name in names:
+        words = name.split("-")
+        told = _ASIDE_WORDS.intersection(words)
+        if told and words[0] not in _SAYING_WHETHER and not (told == {"header"} and _ARTICLE_WORDS.intersection(words)):
+            return _Aside(True, not _REPLY_WORDS.isdisjoint(words), hint=True)
+    return None
+
+
+def _release_the_article(blocks: list[tuple[str, float, int, tuple[_Aside, ...]]]) -> None:
+    """Let no word of a name hide most of the page's text; replies may outweigh an article, but not come before it."""
+    before, held, total = 0.0, {}, 0.0
+    for text, links, _, asides in blocks:
+        if any(a.holds and not a.hint for a in asides):
+            continue
+        words = (1 - links) * len(text.split())
+        for aside in asides:
+            held.setdefault(aside, [before, 0.0])[1] += words
+        before += words
+        total += words
+    for aside, (ahead, words) in held.items():
+        if aside.hint and words > total / 2 and not (aside.replies and ahead > total / 100):
+            aside.holds = False
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int, bool]]:
@@ -233,6 +391,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int, bool]]:
             open_tags.append((tag, main or starts_main, asides))
     take(page[at:])
     close_block()
+    _release_the_article(blocks)
     return [(text, links, place, any(a.holds for a in asides)) for text, links, place, asides in blocks]
 
 
@@ -240,7 +399,11 @@ def page_text(page: str | None, keeps: Callable[[tuple], bool]) -> str:
     """The kept blocks of one page, an empty line between them."""
     blocks = text_blocks(page or "")
     has_main = any(place == 2 and not aside for _, _, place, aside in blocks)
-    sizes = [(0, 0.0), *((len(text.split()), links) for text, links, _, _ in blocks), (0, 0.0)]
+    sizes, cited = [(0, 0.0)], False
+    for text, links, _, _ in blocks:
+        cited = (cited and links > 0.5) or _SOURCE_HEADING.fullmatch(text.lower().rstrip(" :")) is not None
+        sizes.append((len(text.split()), 0.0 if cited else links))
+    sizes.append((0, 0.0))
     kept = []
     for i, (text, _, place, aside) in enumerate(blocks):
         if keeps((place if has_main else 1, aside, *sizes[i + 1], *sizes[i], *sizes[i + 2])):

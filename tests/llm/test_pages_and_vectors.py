@@ -153,3 +153,42 @@ def test_personal_data_holds_every_pattern_match(spark):
         assert {(s.kind, s.start, s.end) for s in row.spans if s.base} == _plain_matches(row.text or "")
     assert [s.kind for s in found[5].spans if s.base] == ["phone", "email", "ip", "card"]
     assert personal._mask("a b@c.de f", [{"kind": "email", "start": 2, "end": 8}]) == "a [EMAIL] f"
+
+
+@pytest.mark.parametrize(
+    "mark", ['class="user-comments"', 'class="comments-wrapper"', 'class="site-header"', 'id="header"', 'id="cookieConsent"', 'class="gdpr_banner-box"', 'class="js-newsletter-popup"']
+)
+def test_other_parts_of_pages_without_an_article_element_are_left_out(mark):
+    other = f"<div {mark}><p>Say what you think of it, or agree to be counted.</p></div>"
+    text = ["How to fry onions", "Heat the oil and add the onions.", "Stir them for ten minutes, then serve them warm with bread."]
+    paragraphs = f"<h1>{text[0]}</h1><p>{text[1]}</p><p>{text[2]}</p>"
+    assert page_text(f"<body><div>{paragraphs}</div>{other}</body>") == text
+    assert page_text(f"<body><div class='page-with-comments menu-page'>{paragraphs}</div></body>") == text
+
+
+def test_linked_sources_belong_to_the_article():
+    sources = ["A long history of frying onions in oil", "Why onions turn brown and sweet when heated"]
+    linked = "".join(f"<li><a href=a>{s}</a></li>" for s in sources)
+    assert page_text(f"<article><p>Heat the oil.</p><ul>{linked}</ul></article>") == ["Heat the oil.", *sources]
+    short = "<h2>Sources:</h2><ul><li><a href=a>Food Weekly</a></li><li><a href=b>Onion Board</a></li></ul>"
+    assert page_text(f"<article><p>Heat the oil.</p>{short}</article>") == ["Heat the oil.", "Sources:", "Food Weekly", "Onion Board"]
+
+
+def _within_one_edit(a, b):
+    if len(a) > len(b):
+        a, b = b, a
+    return len(b) - len(a) <= 1 and any(a[:i] == b[:i] and (a[i:] == b[i + 1 :] or a[i + 1 :] == b[i + 1 :]) for i in range(len(b)))
+
+
+def test_misspelled_words_are_those_within_one_edit():
+    rng = np.random.default_rng(6)
+    draw = lambda: "".join(rng.choice(list("abc"), int(rng.integers(1, 9))))
+    lexicon = ["abca", "abcabb", "ccabc", "ba", "bbbbbbb", "abcab"]
+    automaton = toxicity.LexiconAutomaton(lexicon, [])
+    words = sorted({draw() for _ in range(20_000)})
+    data = np.frombuffer(" ".join(words).encode() + b" ", np.uint8)
+    ends = np.flatnonzero(data == 32)
+    found = automaton.match(data, np.concatenate([[0], ends[:-1] + 1]), ends)
+    for word, kind in zip(words, found):
+        near = any(len(term) >= 5 and _within_one_edit(word, term) for term in lexicon)
+        assert kind == (toxicity.EXACT if word in lexicon else toxicity.MISSPELLED if near else 0), word

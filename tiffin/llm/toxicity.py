@@ -25,7 +25,6 @@ from tiffin.operators.lineage import materialize
 
 # Labelled rows of each class to learn from; they are chosen by a hash of the id.
 SAMPLE_ROWS = 4_000
-MAX_TERMS = 200
 # How surely a term's shares of toxic and clean texts must differ, as a G statistic: chance alone exceeds it for one term in 10,000.
 SURE = 15.1
 STEM_LENGTHS = (4, 5, 6)
@@ -56,6 +55,7 @@ class LexiconAutomaton:
         self.trie: list[dict[int, int]] = [{}]
         self.ends: dict[int, int] = {}
         self.loose: set[int] = set()  # nodes on the way to a word that may be misspelled
+        self.loose_ends: set[int] = set()  # where such words end; a shorter word may end on the way
         for term, kind in [*((w, EXACT) for w in words), *((s, STEM) for s in stems)]:
             node, path = 0, [0]
             for byte in term.encode():
@@ -66,6 +66,7 @@ class LexiconAutomaton:
             self.ends[node] = max(kind, self.ends.get(node, 0))
             if kind == EXACT and len(path) > 5:
                 self.loose.update(path)
+                self.loose_ends.add(node)
         alphabet = sorted({byte for node in self.trie for byte in node})
         self.classes = np.zeros(256, np.int64)
         self.classes[alphabet] = np.arange(1, len(alphabet) + 1)
@@ -102,7 +103,7 @@ class LexiconAutomaton:
 
     def _kind(self, states: frozenset) -> int:
         exact = max((self.ends.get(node, 0) for node, edits in states if edits == 0), default=0)
-        return exact or (MISSPELLED if any(self.ends.get(node) == EXACT for node, _ in states) else 0)
+        return exact or (MISSPELLED if any(node in self.loose_ends for node, _ in states) else 0)
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The kind of match of each word ``data[start:end]``; 0 for none."""
@@ -190,8 +191,11 @@ def _certainty(toxic: Column, clean: Column, all_toxic: int, all_clean: int) ->
     return 2 * reduce(add, [F.when(seen > 0, seen * F.log(seen * every / expected)).otherwise(0.0) for seen, expected in cells])
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str], list[str]]:
-    """Words and stems surely more frequent, and at least ten times so, among toxic texts (``label`` 1) than among clean ones."""
+def learn_lexicon(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """Words and stems surely more frequent, and at least ten times so, among toxic texts (``label`` 1) than among clean ones.
+
+    The sample's size bounds how many there can be: each takes several toxic texts to be sure of.
+    """
     spoken = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= STEM_LENGTHS[0]))
     stems_of = lambda word: F.filter(F.array(*[F.substring(word, 1, n) for n in STEM_LENGTHS]), lambda s: F.length(s) >= STEM_LENGTHS[0])
     sample_words = sample.select("label", spoken.alias("words"))
@@ -204,7 +208,7 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[s
     counted = terms.groupBy("stem", "term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
     sure = _certainty(F.col("toxic"), F.col("clean"), toxic, clean) >= SURE
     telling = counted.where(sure & (F.col("toxic") * (clean + 1) >= 10 * (F.col("clean") + 0.5) * (toxic + 1)))
-    rows = telling.orderBy(F.desc("toxic"), "term", "stem").limit(20 * max_terms).collect()
+    rows = telling.orderBy(F.desc("toxic"), "term", "stem").collect()
     whole = {r["term"]: r["toxic"] for r in rows if not r["stem"]}
     stems: list[str] = []
     for row in sorted((r for r in rows if r["stem"]), key=lambda r: len(r["term"])):
@@ -213,7 +217,7 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[s
         if not one_word and not any(term.startswith(s) for s in stems):
             stems.append(term)
     words = [w for w in whole if not any(w.startswith(s) for s in stems)]
-    return words[:max_terms], stems[:max_terms]
+    return words, stems
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:

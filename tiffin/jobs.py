@@ -8,8 +8,10 @@ date) and returns the report's DataFrame without collecting it.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 import uuid
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tiffin.plans import affinity as af
 from tiffin.plans import audits as au
 from tiffin.plans import behaviour as be
 from tiffin.plans import capacity as ca
+from tiffin.plans import cities as ci
 from tiffin.plans import customers as cu
 from tiffin.plans import estimates as es
 from tiffin.plans import facts as fa
@@ -33,7 +36,7 @@ from tiffin.plans import spend as sp
 from tiffin.plans import suite as su
 from tiffin.plans.params import busiest_customer_name, latest_order_date
 from tiffin.schema import TYPED_TABLES
-from tiffin.sources import feed, history, validated
+from tiffin.sources import feed, history, revenue, sharing, validated
 from tiffin.sources.catalog import TableStore, default_root, import_tables, reset_tables
 from tiffin.sources.tables import Tables, scan_table
 
@@ -346,6 +349,25 @@ def order_fact_table_job(spark: SparkSession, base: str, store: TableStore | Non
     return (store or _run_store(spark)).write("order_facts", fa.order_facts(t.orders, t.customers, t.restaurants, t.deliveries))
 
 
+def refresh_daily_revenue_job(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Bring the store's ``daily_revenue`` up to date with the feed; return the days that changed."""
+    t = Tables(spark, base)
+    store, orders = _orders_in(spark, t, store)
+    return revenue.refresh_daily_revenue(store, orders, t.feed)
+
+
+@cache
+def _pseudonym_secret() -> str:
+    """The environment variable ``PSEUDONYM_SECRET``, else a secret that only this process knows."""
+    return os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
+
+
+def share_without_personal_data_job(spark: SparkSession, base: str, secret: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Store copies of the five tables without names or real person ids; return that of the orders."""
+    store = store or TableStore(spark, f"food_delivery_shared_{uuid.uuid4().hex}")
+    return sharing.share_without_personal_data(_typed_tables(Tables(spark, base)), store, secret or _pseudonym_secret())["food_orders"]
+
+
 def feed_arrival_lag_job(spark: SparkSession, base: str) -> DataFrame:
     return feed.feed_arrival_lag(Tables(spark, base).feed)
 
@@ -434,6 +456,21 @@ def city_peak_load_job(spark: SparkSession, base: str) -> DataFrame:
     return ca.city_peak_load(t.orders, t.restaurants, t.deliveries)
 
 
+def rider_idle_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ca.rider_idle_gaps(t.orders, t.deliveries)
+
+
+def city_revenue_change_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ci.city_revenue_change(t.orders, t.restaurants)
+
+
+def city_demand_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ci.city_demand_alerts(t.orders, t.restaurants, _as_of(t))
+
+
 def order_status_breakdown_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return op.order_status_breakdown(t.orders, t.deliveries)

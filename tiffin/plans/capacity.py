@@ -1,4 +1,4 @@
-"""How many orders are under way in a city at one time, to plan riders.
+"""How many orders are under way in a city at one time, and how long riders wait between them, to plan riders.
 
 An order is an interval from its time to its hand-over. Counting how many
 overlap needs no comparison of orders with each other: each adds one when it
@@ -57,6 +57,32 @@ def city_peak_load(orders: DataFrame, restaurants: DataFrame, deliveries: DataFr
     return found.select("city", "order_date", "orders", F.col("peak.load").alias("peak_load"), (-F.col("peak.before")).alias("peak_time"))
 
 
+def rider_idle_gaps(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per rider and day of hand-over, the hand-overs and the mean and longest time between two of them.
+
+    A hand-over after midnight belongs to the next day. Hand-overs of one
+    second are counted first, so a rider's day is at most one row per second
+    however many deliveries a shared account has.
+    """
+    handed = deliveries.where((F.col("delivery_status") == DELIVERED) & F.col("rider_id").isNotNull() & F.col("delivery_time").isNotNull())
+    placed = distinct_orders(orders, "order_date", "order_time").select("order_id", "order_date", "order_time")
+    pairs = placed.join(handed.select("order_id", "delivery_id", "rider_id", "delivery_time"), "order_id").dropDuplicates(["order_id", "delivery_id"])
+    after = F.col("order_time") + F.pmod(F.col("delivery_time") - F.col("order_time"), F.lit(SECONDS_PER_DAY))
+    day = F.date_add("order_date", F.floor(after / SECONDS_PER_DAY).cast("int"))
+    seconds = pairs.groupBy("rider_id", day.alias("day"), F.pmod(after, F.lit(SECONDS_PER_DAY)).alias("second")).agg(F.count("*").alias("n"))
+    gap = F.col("second") - F.lag("second").over(Window.partitionBy("rider_id", "day").orderBy("second"))
+    per_day = seconds.withColumn("gap", gap).groupBy("rider_id", "day")
+    found = per_day.agg(F.sum("n").alias("handovers"), (F.max("second") - F.min("second")).alias("span"), F.coalesce(F.max("gap"), F.lit(0)).alias("longest"))
+    several = F.col("handovers") > 1
+    return found.select(
+        "rider_id",
+        "day",
+        "handovers",
+        F.when(several, F.col("span") / (F.col("handovers") - 1) / 60).alias("mean_gap_minutes"),
+        F.when(several, F.col("longest") / F.lit(60.0)).alias("longest_gap_minutes"),
+    )
+
+
 CITY_PEAK_LOAD_SQL = """
 WITH lasting AS (
   SELECT o.order_id, lower(trim(r.city, ' ')) AS city, o.order_date, o.order_time,
@@ -75,3 +101,12 @@ WITH lasting AS (
 SELECT city, order_date, count(*) AS orders, max(load) AS peak_load, arg_max(order_time, load * 100000 - order_time) AS peak_time
 FROM loads GROUP BY city, order_date
 """
+
+RIDER_IDLE_GAPS_SQL = """
+WITH h AS (
+  SELECT d.rider_id, o.order_date::TIMESTAMP + to_seconds(o.order_time + (d.delivery_time - o.order_time + 86400) % 86400) AS handed
+  FROM (SELECT DISTINCT * FROM deliveries) d JOIN (SELECT DISTINCT * FROM food_orders) o ON o.order_id = d.order_id
+  WHERE d.delivery_status = 'Delivered' AND d.rider_id IS NOT NULL AND d.delivery_time IS NOT NULL AND o.order_time IS NOT NULL AND o.order_date IS NOT NULL
+), g AS (SELECT rider_id, handed::DATE AS day, epoch(handed - lag(handed) OVER (PARTITION BY rider_id, handed::DATE ORDER BY handed)) / 60 AS gap FROM h)
+SELECT rider_id, day, count(*) AS handovers, avg(gap)::DOUBLE AS mean_gap_minutes, max(gap)::DOUBLE AS longest_gap_minutes FROM g GROUP BY 1, 2
+"""

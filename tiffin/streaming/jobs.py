@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions import slot_label
+from tiffin.functions import slot_label, wrapped_minutes
 from tiffin.functions.money import money
-from tiffin.schema import DELIVERIES, FOOD_ORDERS, ORDER_FEED
+from tiffin.schema import DELIVERED, DELIVERIES, FOOD_ORDERS, ORDER_FEED
 from tiffin.sources.feed import VALID_FEED_SQL, ORDER_COLUMNS, quarantined_lines, type_feed, valid_lines
 from tiffin.streaming.sinks import (
     batch_writer,
@@ -195,6 +195,42 @@ def restaurant_daily_revenue_result(spark: SparkSession, sink: str) -> DataFrame
     )
 
 
+# Late deliveries from two streams
+
+
+def late_deliveries_stream(orders: DataFrame, deliveries: DataFrame, limit_minutes: float = 20) -> DataFrame:
+    """Each delivery that took more than ``limit_minutes``, as soon as both it and its order have arrived.
+
+    Either side may come first and wait for the other for any time, so the
+    state holds all orders and all delivered deliveries; a disk-backed state
+    store keeps it out of memory. Copies are dropped before the join.
+    """
+    placed = orders.where("order_time is not null").select("order_id", "restaurant_id", "order_time").dropDuplicates(["order_id"])
+    handed = deliveries.where((F.col("delivery_status") == DELIVERED) & F.col("order_id").isNotNull() & F.col("delivery_time").isNotNull())
+    handed = handed.select("delivery_id", "order_id", "rider_id", "delivery_time").dropDuplicates(["delivery_id"])
+    both = handed.join(placed, "order_id").withColumn("minutes", wrapped_minutes(F.col("order_time"), F.col("delivery_time")))
+    return both.where(F.col("minutes") > limit_minutes).select("delivery_id", "order_id", "restaurant_id", "rider_id", "minutes")
+
+
+def run_late_deliveries(
+    spark: SparkSession,
+    folder: str,
+    sink: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    limit_minutes: float = 20,
+) -> None:
+    orders = table_stream(spark, folder, "food_orders", FOOD_ORDERS, files_per_batch)
+    deliveries = table_stream(spark, folder, "deliveries", DELIVERIES, files_per_batch)
+    late = late_deliveries_stream(orders, deliveries, limit_minutes)
+    run_to_end(late.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint)
+
+
+def late_deliveries_result(spark: SparkSession, sink: str) -> DataFrame:
+    schema = _with_batch("delivery_id long, order_id long, restaurant_id long, rider_id long, minutes double")
+    return read_batches(spark, sink, schema).drop("batch_id")
+
+
 def _with_batch(ddl: str) -> str:
     return ddl + ", batch_id long"
 
@@ -228,6 +264,12 @@ def stream_restaurant_daily_revenue_job(spark: SparkSession, base: str, state: s
     return restaurant_daily_revenue_result(spark, sink)
 
 
+def stream_late_deliveries_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    sink, checkpoint = stream_state(spark, "late-deliveries", state)
+    run_late_deliveries(spark, base, sink, checkpoint)
+    return late_deliveries_result(spark, sink)
+
+
 # What each stream's final answer must equal, in SQL over the whole tables.
 STREAM_TIME_SLOT_COUNTS_SQL = """
 SELECT CASE WHEN order_time IS NULL THEN NULL ELSE
@@ -255,3 +297,9 @@ SELECT restaurant_id, order_date, count(*) AS orders,
 FROM latest WHERE restaurant_id IS NOT NULL AND order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+STREAM_LATE_DELIVERIES_SQL = """
+SELECT d.delivery_id, d.order_id, o.restaurant_id, d.rider_id, ((d.delivery_time - o.order_time + 86400) % 86400) / 60.0::DOUBLE AS minutes
+FROM (SELECT DISTINCT * FROM deliveries) d JOIN (SELECT DISTINCT * FROM food_orders) o ON o.order_id = d.order_id
+WHERE d.delivery_status = 'Delivered' AND (d.delivery_time - o.order_time + 86400) % 86400 > 1200
+"""

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.brute import Groups
-from tiffin.llm import mainhtml, personal, toxicity, urls, vectors
+from tiffin.llm import mainhtml, personal, queries, toxicity, urls, vectors
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -105,6 +105,16 @@ def test_toxicity_separates_held_out_texts_and_tolerates_misspelling(spark):
     assert marks == {1: False, 2: False, 3: True, 4: False}
 
 
+def test_toxicity_report_holds_equal_texts_out_together(spark):
+    # Invented: each toxic text has an insult of its own, which only its copies share; "moron" is in all those of language a.
+    rows = [(i, f"you moron number{i}" if i % 2 else f"good day number{i}", "a", i % 2) for i in range(200)]
+    rows += [(1000 + i, f"insult{i // 10 * 'x'}y here", None, 1) for i in range(40)] + [(2000, None, "a", 1), (2001, "fine", "a", None), (2002, "fine", "a", 7)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    found = {r.lang: tuple(r)[1:] for r in queries.toxicity_report(table.drop("toxic"), table.select("doc_id", "toxic")).collect()}
+    assert found["a"] == (200, 100, 100, 0, 1.0)
+    assert found[None][:2] == (40, 40) and set(found) == {"a", None}
+
+
 def test_toxicity_learns_terms_that_few_toxic_texts_hold(spark):
     # Invented texts: 8 of 400 toxic ones use a word of their own, as those of a rarer language would.
     rows = [(1, "zorbel here" if i < 8 else "moron there") for i in range(400)] + [(0, "here and there")] * 1200

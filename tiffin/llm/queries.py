@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import bytebpe, collocations, contamination, languages, mainhtml, minhash, personal, resampling, substrings, tokenfiles, toxicity, urls, vectors
-from tiffin.operators.lineage import checkpoint_folder
+from tiffin.operators.lineage import checkpoint_folder, materialize
 
 # Hosts and paths to leave out of a crawl, and exceptions to them.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -77,6 +78,29 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def toxicity_report(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """Per language, how well toxicity scores agree with labels (0 or 1) that they were not learned from.
+
+    Labelled texts are dealt into ``folds`` by a hash of the text, so equal
+    texts are held out together. Each fold is scored by a model of the others.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").join(docs.where("text is not null").select("doc_id", "text", "lang"), "doc_id")
+    known = materialize(known.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds))), "labelled-texts")
+    scored = []
+    for fold in range(folds):
+        learned = known.where(F.col("fold") != fold)
+        scored.append(toxicity.score(known.where(F.col("fold") == fold), toxicity.train(learned, learned.select("doc_id", "toxic")), columns=["lang", "toxic"]))
+    marked, toxic = F.col("score") >= TOXIC_FROM, F.col("toxic") == 1
+    counts = reduce(DataFrame.union, scored).groupBy("lang").agg(
+        F.count("*").alias("labelled"), F.count_if(toxic).alias("toxic"), F.count_if(toxic & marked).alias("caught"), F.count_if(~toxic & marked).alias("false_alarms")
+    )
+    return counts.withColumn("accuracy", F.expr("(caught + labelled - toxic - false_alarms) / labelled"))
+
+
+def held_out_toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return toxicity_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nearly all pairs of neighbouring words."""
     return minhash.near_duplicates(read(spark, folder, "documents"), width=2)

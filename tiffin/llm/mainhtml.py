@@ -65,6 +65,7 @@ _SOURCE_HEADING = re.compile(
 # Labelled blocks. place: 2 inside an article or main element, 1 on a page without one, 0 outside of it; aside: 1 inside
 # a menu, advert, form and the like; then words and share of words in links of the block, the one before and the one after.
 # Menu entries are short; whole linked sentences and titles are part of what an article says.
+# The last 112 rows are not taken from pages: they cover each combination of these marks, with sizes drawn at random and labels set by rule.
 LABELLED_BLOCKS = """
 place aside words links words_before links_before words_after links_after keep
 2 0   8 0.0   0 0.0  40 0.0 1

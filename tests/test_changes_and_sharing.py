@@ -87,6 +87,18 @@ def test_late_deliveries_match_whichever_side_comes_first(spark, sf0001, scratch
     assert_same_bag(found, duck_rows(sf0001, streams.STREAM_LATE_DELIVERIES_SQL)[1])
 
 
+def test_late_deliveries_wait_in_files_and_copies_report_nothing_again(spark, scratch_dir):
+    folder, sink, state = (f"{scratch_dir}/{name}" for name in ("tables", "sink", "state"))
+    order, delivery = (1, None, 7, None, MONDAY, 36000, None, None), (5, 1, "Delivered", 39600, None)
+    for batch in range(3):  # the order comes first, its delivery next, then copies of both
+        spark.createDataFrame([order] if batch != 1 else [], FOOD_ORDERS).write.parquet(f"{folder}/food_orders-{batch}.parquet")
+        spark.createDataFrame([delivery] if batch else [], DELIVERIES).write.parquet(f"{folder}/deliveries-{batch}.parquet")
+        streams.run_late_deliveries(spark, folder, sink, state)
+        found = [tuple(r) for r in streams.late_deliveries_result(spark, sink).collect()]
+        assert found == ([(5, 1, 7, None, 60.0)] if batch else [])
+    assert not os.path.exists(f"{state}/state")
+
+
 def test_shared_copies_join_as_before_and_name_nobody(spark, odd, scratch_dir):
     t = Tables(spark, odd)
     tables = {name: t[name] for name in TYPED_TABLES}

@@ -9,7 +9,8 @@ State lives in Spark's state store under the checkpoint folder: running
 counts per slot and status, the ids of deliveries already counted, and the
 current version of every order seen in the feed. All of it is kept by
 built-in streaming operators in the JVM and keyed, so it is spread over the
-shuffle partitions rather than held by one task.
+shuffle partitions rather than held by one task. Late deliveries keep what has
+arrived in files instead, since that is every order and delivery.
 """
 
 from __future__ import annotations
@@ -198,18 +199,50 @@ def restaurant_daily_revenue_result(spark: SparkSession, sink: str) -> DataFrame
 # Late deliveries from two streams
 
 
-def late_deliveries_stream(orders: DataFrame, deliveries: DataFrame, limit_minutes: float = 20) -> DataFrame:
-    """Each delivery that took more than ``limit_minutes``, as soon as both it and its order have arrived.
+_ARRIVED = "order_id long, delivery_id long, party_id long, seconds int, batch_id long, side string"
 
-    Either side may come first and wait for the other for any time, so the
-    state holds all orders and all delivered deliveries; a disk-backed state
-    store keeps it out of memory. Copies are dropped before the join.
+
+def arrivals_stream(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Orders with a time and completed deliveries in one stream, so that a batch holds what is new of both.
+
+    ``party_id`` is an order's restaurant or a delivery's rider.
     """
-    placed = orders.where("order_time is not null").select("order_id", "restaurant_id", "order_time").dropDuplicates(["order_id"])
+    placed = orders.where("order_time is not null").select(
+        "order_id",
+        F.lit(None).cast("long").alias("delivery_id"),
+        F.col("restaurant_id").alias("party_id"),
+        F.col("order_time").alias("seconds"),
+        F.lit("order").alias("side"),
+    )
     handed = deliveries.where((F.col("delivery_status") == DELIVERED) & F.col("order_id").isNotNull() & F.col("delivery_time").isNotNull())
-    handed = handed.select("delivery_id", "order_id", "rider_id", "delivery_time").dropDuplicates(["delivery_id"])
+    return placed.unionByName(
+        handed.select("order_id", "delivery_id", F.col("rider_id").alias("party_id"), F.col("delivery_time").alias("seconds"), F.lit("delivery").alias("side"))
+    )
+
+
+def late_deliveries(arrived: DataFrame, batch_id: int, limit_minutes: float = 20) -> DataFrame:
+    """Deliveries that took more than ``limit_minutes`` and whose second half, delivery or order, came in batch ``batch_id``.
+
+    ``arrived`` holds the arrivals of this and all earlier batches. Copies of
+    a row count from the first one on, so a later copy reports nothing again.
+    """
+    if batch_id > 0:
+        # Only orders with something new can be completed by this batch.
+        new = arrived.where(F.col("batch_id") == batch_id).select("order_id").distinct()
+        arrived = arrived.join(new, "order_id", "left_semi")
+    placed = arrived.where("side = 'order'").groupBy("order_id").agg(
+        F.first("party_id").alias("restaurant_id"), F.first("seconds").alias("order_time"), F.min("batch_id").alias("placed_in")
+    )
+    handed = arrived.where("side = 'delivery'").select(
+        "order_id", "delivery_id", F.col("party_id").alias("rider_id"), F.col("seconds").alias("delivery_time"), F.col("batch_id").alias("handed_in")
+    )
     both = handed.join(placed, "order_id").withColumn("minutes", wrapped_minutes(F.col("order_time"), F.col("delivery_time")))
-    return both.where(F.col("minutes") > limit_minutes).select("delivery_id", "order_id", "restaurant_id", "rider_id", "minutes")
+    # Copies of a delivery have the same order, so they are already in one task.
+    late = both.where(F.col("minutes") > limit_minutes).groupBy("order_id", "delivery_id").agg(
+        *[F.first(c).alias(c) for c in ("restaurant_id", "rider_id", "minutes", "placed_in")], F.min("handed_in").alias("handed_in")
+    )
+    complete = late.where(F.greatest("placed_in", "handed_in") == batch_id)
+    return complete.select("delivery_id", "order_id", "restaurant_id", "rider_id", "minutes")
 
 
 def run_late_deliveries(
@@ -220,10 +253,22 @@ def run_late_deliveries(
     files_per_batch: int | None = None,
     limit_minutes: float = 20,
 ) -> None:
+    """Report each late delivery as soon as both it and its order have arrived.
+
+    Either side may come first and wait for the other for any time. What has
+    arrived is kept in files beside the checkpoint and joined batch by batch,
+    because a state store of all orders and deliveries outgrows memory. A
+    batch reads all earlier arrivals, so few large batches cost least.
+    """
     orders = table_stream(spark, folder, "food_orders", FOOD_ORDERS, files_per_batch)
     deliveries = table_stream(spark, folder, "deliveries", DELIVERIES, files_per_batch)
-    late = late_deliveries_stream(orders, deliveries, limit_minutes)
-    run_to_end(late.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint)
+    arrived, report = f"{checkpoint}-arrived", batch_writer(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.partitionBy("side").mode("overwrite").parquet(f"{arrived}/batch_id={batch_id}")
+        report(late_deliveries(spark.read.schema(_ARRIVED).parquet(arrived), batch_id, limit_minutes), batch_id)
+
+    run_to_end(arrivals_stream(orders, deliveries).writeStream.foreachBatch(write), checkpoint)
 
 
 def late_deliveries_result(spark: SparkSession, sink: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.plans import models as md
 from tiffin.plans.params import latest_order_date
-from tiffin.plans.segments import FEATURES, customer_kmeans_segments
+from tiffin.plans.segments import FEATURES, customer_kmeans_segments, nearest
 from tiffin.sources.tables import Tables
 
 
@@ -38,6 +38,13 @@ def test_kmeans_every_customer_sits_with_its_nearest_centre(tables, last_day, k)
     assert seg["customer_id"].is_unique
 
 
+def test_nearest_centre_measures_each_distance_once(spark):
+    centres = [[0.0, 0.0, 0.0], [2.0, 0.0, 0.0], [2.0, 0.0, 0.0], [0.0, 5.0, 0.0]]
+    points = spark.createDataFrame([(0.5, 0.0, 0.0), (1.0, 0.0, 0.0), (1.5, 0.0, 0.0), (0.0, 4.0, 1.0)], FEATURES)
+    assert [r[0] for r in points.select(nearest(centres)).collect()] == [0, 0, 1, 3]
+    assert str(nearest(centres)).count("x_spend") == 2 * len(centres)
+
+
 def test_kmeans_features_match_definition(tables, last_day):
     seg = customer_kmeans_segments(tables.orders, last_day, k=2)
     o = tables.orders.where("customer_id is not null and order_date is not null").dropDuplicates(["order_id"])

@@ -45,17 +45,17 @@ def customer_features(orders: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def _sq_dist(centre: list[float]) -> Column:
-    return reduce(lambda a, b: a + b, [(F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(FEATURES, centre)])
+    gaps = [F.col(f) - F.lit(float(c)) for f, c in zip(FEATURES, centre)]
+    return reduce(lambda a, b: a + b, [gap * gap for gap in gaps])
 
 
 def nearest(centres: list[list[float]]) -> Column:
-    """Index of the nearest centre (the lowest index among equals)."""
-    d = [_sq_dist(c) for c in centres]
-    best = F.least(*d) if len(d) > 1 else d[0]
-    expr = F.lit(len(d) - 1)
-    for j in range(len(d) - 2, -1, -1):
-        expr = F.when(d[j] == best, F.lit(j)).otherwise(expr)
-    return expr.cast("int")
+    """Index of the nearest centre (the lowest index among equals).
+
+    Each distance stands in the expression once, so a row costs k distances.
+    """
+    d = [F.struct(_sq_dist(c).alias("gap"), F.lit(j).alias("at")) for j, c in enumerate(centres)]
+    return (F.least(*d) if len(d) > 1 else d[0])["at"]
 
 
 def _step(

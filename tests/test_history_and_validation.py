@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tests.duck import assert_same_bag, spark_rows
+from tiffin.operators.lineage import checkpoint_folder
 from tiffin.schema import FOOD_ORDERS, ORDER_FEED, TYPED_TABLES
 from tiffin.sources.catalog import TableStore
 from tiffin.sources.history import monthly_revenue_restatement, order_versions, take_in_versions
+from tiffin.sources.tables import Tables
 from tiffin.sources.validated import load_valid_tables
 
 JAN, FEB = dt.date(2024, 1, 20), dt.date(2024, 2, 3)
@@ -94,3 +97,12 @@ def test_rejected_parents_reject_their_children(spark, scratch_dir):
     for name, df in sources.items():
         both = store.read(name).unionByName(store.read(f"{name}_rejected").select(*df.columns))
         assert_same_bag(spark_rows(both)[1], spark_rows(df)[1])
+
+
+def test_loading_sets_each_row_aside_once(spark, sf0001, scratch_dir):
+    sources = {name: Tables(spark, sf0001)[name] for name in TYPED_TABLES}
+    folder = checkpoint_folder(spark)
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    load_valid_tables(sources, TableStore(spark, "set_aside_once", scratch_dir))
+    aside = sum(spark.read.parquet(f"{folder}/{new}").count() for new in set(os.listdir(folder)) - before)
+    assert aside < 1.5 * sum(df.count() for df in sources.values())

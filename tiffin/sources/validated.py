@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.absence import anti_join
@@ -31,7 +31,8 @@ def _broken(name: str, df: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
         if child == name:
             # Values without a parent are few; a value that many rows share is looked up once.
             values = df.where(F.col(column).isNotNull()).select(F.col(column).alias(f"no_{column}")).distinct()
-            orphans = anti_join(values, parents[parent], f"no_{column}", key)
+            # Written first: Spark then knows that they are few and leaves the rows where they are.
+            orphans = materialize(anti_join(values, parents[parent], f"no_{column}", key), "values-without-parent")
             df = df.join(orphans, df[column] == orphans[f"no_{column}"], "left")
             failures.append(F.when(F.col(f"no_{column}").isNotNull(), _failure("reference", column)))
     return df.select(*TYPED_TABLES[name].names, F.coalesce(*failures).alias("failure"))
@@ -39,12 +40,12 @@ def _broken(name: str, df: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
 
 def _without_repeats(marked: DataFrame, key: str) -> DataFrame:
     """Also mark all but one of the otherwise valid rows that share a key, and rows without one."""
-    numbered = materialize(marked.withColumn("row", F.monotonically_increasing_id()), "checked-rows")
-    valid = numbered.where("failure is null")
-    repeated = valid.groupBy(F.col(key).alias("again")).agg(F.min("row").alias("kept"), F.count("*").alias("times")).where("times > 1")
-    spare = F.col(key).isNull() | (F.col("row") != F.col("kept"))
-    joined = numbered.join(repeated, F.col(key) == F.col("again"), "left")
-    return joined.withColumn("failure", F.coalesce("failure", F.when(spare, _failure("key", key)))).drop("row", "again", "kept", "times")
+    # Rows without a key need no comparison, so they are not gathered in one group.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*[c for c in marked.columns if c != "failure"]))
+    same = Window.partitionBy(key, F.col("failure").isNull(), spread).orderBy(key)
+    spare = F.col(key).isNull() | (F.col("nth") > 1)
+    numbered = marked.withColumn("nth", F.row_number().over(same))
+    return numbered.withColumn("failure", F.coalesce("failure", F.when(spare, _failure("key", key)))).drop("nth")
 
 
 def load_valid_tables(sources: Mapping[str, DataFrame], store: TableStore) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.duck import assert_same_bag, spark_rows
 from tiffin.functions import SECONDS_PER_DAY
 from tiffin.plans import estimates as es
+from tiffin.plans import restaurants as re_
+from tiffin.plans import riders as ri
 from tiffin.plans.params import latest_order_date
 from tiffin.plans.suite import report_suite, suite_reports
 from tiffin.sources import feed
@@ -86,6 +88,16 @@ def test_report_suite_counts_match_the_reports(spark, sf0001):
     assert spark.table(store.qualified("rider_ratings")).count() == counts["rider_ratings"]
 
 
+def test_suite_reports_share_their_joins_and_keep_their_rows(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    o, d = tables.orders, tables.deliveries
+    shared = suite_reports(tables, latest_order_date(o))
+    for report in (ri.delivery_durations, ri.rider_ratings, ri.rider_efficiency, ri.rider_average_delivery_time, re_.restaurant_growth, re_.restaurant_growth_chronological):
+        found = shared[report.__name__]()
+        assert not [file for file in found.inputFiles() if "/deliveries.parquet" in file], report.__name__
+        assert_same_bag(spark_rows(found)[1], spark_rows(report(o, d))[1])
+
+
 def _rank_ok(values: list[float], v: float, q: float, eps: float = 0.01) -> bool:
     n = len(values)
     le = sum(1 for x in values if x <= v)

@@ -17,7 +17,12 @@ from tiffin.operators.lineage import materialize
 from tiffin.schema import DELIVERED
 
 
-def _delivered_pairs(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def delivered_pairs(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every (order row, 'Delivered' row) pair with both times and the rider.
+
+    The reports on durations, ratings and speed all start from it. They take
+    it as ``pairs`` when it is already at hand, which spares them the join.
+    """
     d = deliveries.where(F.col("delivery_status") == F.lit(DELIVERED)).select(
         "order_id", "delivery_time", "rider_id"
     )
@@ -28,14 +33,14 @@ def _wrapped_seconds() -> F.Column:
     return F.pmod(F.col("delivery_time") - F.col("order_time"), F.lit(SECONDS_PER_DAY))
 
 
-def delivery_durations(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def delivery_durations(orders: DataFrame, deliveries: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """One row per (order row, 'Delivered' row) pair with its durations.
 
     ``time_difference`` is the signed seconds, negative across midnight;
     ``time_difference_insec`` is the elapsed time wrapped to one day and, as
     the established report has it, in **minutes** despite its name.
     """
-    return _delivered_pairs(orders, deliveries).select(
+    return (pairs or delivered_pairs(orders, deliveries)).select(
         "order_id",
         "order_time",
         "delivery_time",
@@ -45,11 +50,10 @@ def delivery_durations(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _rider_seconds(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _rider_seconds(pairs: DataFrame) -> DataFrame:
     """Per rider (null is one rider): pair count, wrapped-second sum and count."""
     return (
-        _delivered_pairs(orders, deliveries)
-        .withColumn("secs", _wrapped_seconds())
+        pairs.withColumn("secs", _wrapped_seconds())
         .groupBy("rider_id")
         .agg(F.sum("secs").alias("secs"), F.count("secs").alias("n"))
     )
@@ -59,26 +63,26 @@ def _mean_minutes(secs: F.Column, n: F.Column) -> F.Column:
     return F.when(n > 0, secs.cast("double") / (n * F.lit(60)).cast("double"))
 
 
-def rider_average_delivery_time(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def rider_average_delivery_time(orders: DataFrame, deliveries: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Each rider's mean wrapped minutes over delivered pairs; null if none has a time."""
-    per = _rider_seconds(orders, deliveries)
+    per = _rider_seconds(pairs or delivered_pairs(orders, deliveries))
     return per.select("rider_id", _mean_minutes(F.col("secs"), F.col("n")).alias("avg_time"))
 
 
-def rider_efficiency(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def rider_efficiency(orders: DataFrame, deliveries: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """One row: the lowest and highest per-rider mean minutes, without rider ids."""
-    means = rider_average_delivery_time(orders, deliveries)
+    means = rider_average_delivery_time(orders, deliveries, pairs)
     return means.agg(F.min("avg_time").alias("min"), F.max("avg_time").alias("max"))
 
 
-def fastest_slowest_riders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def fastest_slowest_riders(orders: DataFrame, deliveries: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The riders at the lowest and highest mean, tagged 'fastest' or 'slowest', ties kept.
 
     The per-rider means are written once; the two extremes are one
     aggregate row over them, brought to the driver as two numbers and
     applied as literal filters.
     """
-    means = materialize(rider_average_delivery_time(orders, deliveries), "rider-means")
+    means = materialize(rider_average_delivery_time(orders, deliveries, pairs), "rider-means")
     ext = means.agg(F.min("avg_time").alias("lo"), F.max("avg_time").alias("hi")).first()
     if ext["lo"] is None:
         return means.where(F.lit(False)).select("rider_id", "avg_time", F.lit("fastest").alias("extreme"))
@@ -87,7 +91,9 @@ def fastest_slowest_riders(orders: DataFrame, deliveries: DataFrame) -> DataFram
     return fastest.unionByName(slowest)
 
 
-def rider_ratings(orders: DataFrame, deliveries: DataFrame, fast: float = 15, slow: float = 20) -> DataFrame:
+def rider_ratings(
+    orders: DataFrame, deliveries: DataFrame, fast: float = 15, slow: float = 20, pairs: DataFrame | None = None
+) -> DataFrame:
     """Delivered pairs per rider and star tier.
 
     Under ``fast`` minutes is '5-star', ``fast`` to ``slow`` inclusive is
@@ -101,7 +107,7 @@ def rider_ratings(orders: DataFrame, deliveries: DataFrame, fast: float = 15, sl
         .otherwise(F.lit("3-star"))
     )
     return (
-        _delivered_pairs(orders, deliveries)
+        (pairs or delivered_pairs(orders, deliveries))
         .groupBy("rider_id", stars.alias("stars"))
         .agg(F.count(F.lit(1)).alias("total_stars"))
         .orderBy(F.col("rider_id").asc_nulls_last(), F.col("total_stars").desc())

@@ -90,7 +90,7 @@ seen AS (
      OR a.order_item IS DISTINCT FROM b.order_item OR a.order_date IS DISTINCT FROM b.order_date OR a.order_time IS DISTINCT FROM b.order_time
      OR a.order_status IS DISTINCT FROM b.order_status OR a.total_amount IS DISTINCT FROM b.total_amount
 )
-SELECT order_id, (row_number() OVER w)::INTEGER AS version, received_at::TIMESTAMP AS valid_from, (lead(received_at) OVER w)::TIMESTAMP AS valid_to,
+SELECT order_id, (row_number() OVER w)::INTEGER AS version, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
        customer_id, restaurant_id, order_item, order_date, order_time, order_status, total_amount
 FROM changed WINDOW w AS (PARTITION BY order_id ORDER BY n)
 """
@@ -100,7 +100,7 @@ WITH history AS ({ORDER_VERSION_HISTORY_SQL}),
 months AS (SELECT DISTINCT date_trunc('month', order_date)::DATE AS month FROM history WHERE order_date IS NOT NULL),
 known AS (
   SELECT m.month, h.order_id, max(h.version) AS version
-  FROM months m JOIN history h ON h.valid_from IS NULL OR h.valid_from < m.month + INTERVAL 1 MONTH GROUP BY 1, 2
+  FROM months m JOIN history h ON h.valid_from IS NULL OR h.valid_from::TIMESTAMP < m.month + INTERVAL 1 MONTH GROUP BY 1, 2
 ), closed AS (
   SELECT k.month, count(*) AS orders, sum(v.total_amount::DECIMAL(18,2))::DOUBLE AS revenue
   FROM known k JOIN history v USING (order_id, version) WHERE date_trunc('month', v.order_date) = k.month GROUP BY 1

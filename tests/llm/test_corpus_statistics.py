@@ -38,6 +38,14 @@ def test_collocations_match_a_full_count(spark, texts, shards):
         assert sorted(map(tuple, found)) == brute.collocations([row[1:] for row in texts], least, top)
 
 
+def test_phrases_found_all_over_the_input_are_written_out_once(spark, monkeypatch):
+    written, write = {}, collocations.materialize
+    monkeypatch.setattr(collocations, "materialize", lambda df, purpose: written.setdefault(purpose, write(df, purpose)))
+    docs = spark.createDataFrame([("en", f"one two three four, {i}") for i in range(60)], "lang string, text string").repartition(20)
+    assert {r.phrase: r.times for r in collocations.phrase_counts(docs, 50).collect()}["one two three four"] == 60
+    assert 10 <= written["phrases"].where("words > 0").count() < 20  # ten frequent phrases, each of them in all twenty parts
+
+
 def test_collocation_scores_are_exact_beyond_64_bits(spark):
     a, l, r, n = 7 * 10**12, 9 * 10**12 + 1, 8 * 10**12 + 3, 10**15 + 7
     rows = [("x", "", 0, n), ("x", "a", 1, l), ("x", "b", 1, r), ("x", "a b", 2, a)]

@@ -1,50 +1,41 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Frequent phrases are mined by partitions (SON). The texts are dealt to a few
-shards. A phrase that is frequent over all texts must reach its proportional
-share of that support in one shard at least. So each shard is mined completely
-at its own lowered support, and the phrases found there are the only
-candidates. A second pass counts the candidates everywhere, and the sums are
-exact.
-
-The number of shards is fixed, since more of them would lower the support until
-every phrase is a candidate. A shard therefore grows with the input, and many
-tasks mine it: each sorts the phrases of one range of hashes. Up to the second
-pass a phrase is only a hash. Candidates are held as a bit table of bounded
-size: a clash lets a phrase be counted in vain, and never loses one.
+Phrases are counted by hash and spelled at the end. A first pass counts all of
+them by short hashes, which clash now and then: that lets a phrase be counted
+again in vain, and never loses one. A second pass counts those left by whole
+64-bit hashes. So only frequent phrases are ever written out, and each by the
+text that was chosen as its home instead of by every part of the input.
+
+Hashes are dealt to shards, whose number follows the size of the texts, so that
+a task adds up a bounded number of them. The frequent ones are looked up in a
+bit table of bounded size, which may accept others; a join drops these.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.flattext import SpanHashes, flat, mix, pack, pieces, unpack
+from tiffin.llm.flattext import LOWER, SpanHashes, flat, mix, pack, pieces, unpack
 from tiffin.operators.lineage import materialize
 
 LONGEST = 5
 SHARDS = 8
-# Text whose phrases are counted at once: by hash alone, in one range of hashes, and with their words.
-HASHED_BYTES, RANGE_BYTES, COUNTED_BYTES = 1 << 22, 1 << 23, 1 << 24
-# The bit table has about 16 bits for each candidate, within these bounds (the upper one is 32 MB).
-LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
+# Text whose phrases are hashed at once, and for which there is one more shard.
+HASHED_BYTES, SHARD_BYTES = 1 << 22, 1 << 23
+# The bit table has at least 32 bits for each hash, within these bounds (the upper one is 32 MB), and sets some of them.
+LEAST_BITS, MOST_BITS, PROBES = 1 << 16, 1 << 28, 4
+# Texts are told apart by a number below this one, when one is chosen to spell a phrase.
+HOMES = 1 << 12
 TOP_PARTS = 64
 NO_LANGUAGE = "und"
-_LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
-# A piece ends at one of these; a mark that no word can hold keeps words of two pieces apart.
-_ENDS = bytes(10 if chr(byte) in ".,;:!?\n\v\f\r" else 32 if byte == 9 else byte for byte in _LOWER)
-
-
-_FOLDED = np.frombuffer(_ENDS, np.uint8)
+# Lower case, with a line feed for each mark that ends a piece and a space for a tab.
+_FOLDED = np.array([10 if chr(byte) in ".,;:!?\n\v\f\r" else 32 if byte == 9 else byte for byte in LOWER.tolist()], np.uint8)
 
 
 def _seed(lang: str) -> np.uint64:
@@ -57,121 +48,108 @@ def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(phrases * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def phrase_hashes(texts: pa.Array, languages: pa.Array) -> np.ndarray:
-    """A hash for every occurrence of one to five words in a row."""
-    data, bounds = flat(texts, b"\n")
-    data = _FOLDED[data]
-    gap = np.concatenate([[True], (data == 32) | (data == 10), [True]])
-    starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
-    piece = np.cumsum(data == 10)[starts]
-    named = languages.dictionary_encode()
-    seeds = np.array([_seed(lang) for lang in named.dictionary.to_pylist()], np.uint64)[np.asarray(named.indices)]
-    words = mix(SpanHashes(data)(starts, ends) + seeds[np.searchsorted(bounds, starts, side="right") - 1])
-    phrases, found = words, [words]
-    for more in range(1, LONGEST):
-        phrases = _longer(phrases[: len(words) - more], words[more:]) if len(words) > more else words[:0]
-        found.append(phrases[piece[more:] == piece[: len(phrases)]] if len(phrases) else phrases)
-    return np.concatenate(found)
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
-    """All words one after another as numbers, -1 at the end of each piece, and what the numbers stand for."""
-    marked = b"\n".join(text.as_buffer() for text in texts.cast(pa.large_binary()) if text.is_valid).translate(_ENDS).replace(b"\n", b" \n ")
-    found = pc.split_pattern(pa.array([marked], pa.large_binary()), b" ").values.dictionary_encode()
-    numbers, names = np.array(found.indices), found.dictionary.to_pylist()
-    gaps = np.array([name == b"" for name in names], bool)
-    numbers = numbers[~gaps[numbers]]
-    ends = np.array([name == b"\n" for name in names], bool)
-    numbers[ends[numbers]] = -1
-    del found
-    pa.default_memory_pool().release_unused()  # the words themselves took several times the memory of their numbers
-    return numbers, names
-
-
-def count_phrases(texts: pa.Array, lang: str, keep: Callable[[np.ndarray], np.ndarray]) -> tuple[int, list[tuple[np.ndarray, list[bytes]]]]:
-    """The number of words, and for each length the counts and words of the phrases whose hashes ``keep`` accepts.
-
-    A phrase is only looked at if its beginning was kept, one word shorter.
-    """
-    numbers, names = _words(texts)
-    total = int((numbers >= 0).sum())
-    data, bounds = flat(pa.array(names, pa.binary()))
-    word_hashes = mix(SpanHashes(data)(bounds[:-1], bounds[1:]) + _seed(lang))
-    # Places and numbers take four bytes each: a shard has far fewer words than that can count.
-    starts = np.flatnonzero(numbers >= 0).astype(np.int32)
-    phrase, hashes, spelled, levels = numbers[starts], None, None, []
-    for length in range(1, LONGEST + 1):
-        pairs = phrase.astype(np.int64)
-        if length > 1:
-            ends = numbers[np.minimum(starts + (length - 1), len(numbers) - 1)]
-            inside = (ends >= 0) & (starts + length <= len(numbers))
-            starts, pairs = starts[inside], pairs[inside] * len(names) + ends[inside]
-        phrase, found = pd.factorize(pairs)
-        phrase = phrase.astype(np.int32)
-        del pairs
-        counts = np.bincount(phrase, minlength=len(found))
-        before, last = found // len(names), found % len(names)
-        hashes = word_hashes[last] if length == 1 else _longer(hashes[before], word_hashes[last])
-        kept = keep(hashes)
-        spelled = [names[w] for w in last] if length == 1 else [spelled[b] + b" " + names[w] if k else b"" for b, w, k in zip(before, last, kept)]
-        chosen = np.flatnonzero(kept)
-        levels.append((counts[chosen], [spelled[i] for i in chosen]))
-        inside = kept[phrase]
-        starts, phrase = starts[inside], phrase[inside]
-    return total, levels
-
-
-def _by_language(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[tuple[str, pa.Array]]:
-    """Languages with texts of about ``least_bytes`` in all; one longer text comes alone."""
-    waiting, size = [], 0
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            waiting, size = [*waiting, batch], size + batch.column("text").nbytes
-        if waiting and (size >= least_bytes or batch is None):
-            table = pa.Table.from_batches(waiting)
-            waiting, size = [], 0
-            for lang in pc.unique(table["lang"]):
-                yield lang.as_py(), table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
+class _Phrases:
+    """Every occurrence of one to five words in a row within a piece of the ``texts``."""
+
+    def __init__(self, texts: pa.Array, languages: pa.Array):
+        data, bounds = flat(texts, b"\n")
+        self._data = _FOLDED[data]
+        gap = np.concatenate([[True], (self._data == 32) | (self._data == 10), [True]])
+        self._starts, self._ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
+        piece = np.cumsum(self._data == 10)[self._starts]
+        text = np.searchsorted(bounds, self._starts, side="right") - 1
+        named = languages.dictionary_encode()
+        self.languages, self._language = named.dictionary.to_pylist(), np.asarray(named.indices)[text]
+        spans = SpanHashes(self._data)
+        words = mix(spans(self._starts, self._ends) + np.array([_seed(lang) for lang in self.languages], np.uint64)[self._language])
+        phrases, hashes, first = words, [words], [np.arange(len(words))]
+        for more in range(1, LONGEST):
+            phrases = _longer(phrases[: len(words) - more], words[more:]) if len(words) > more else words[:0]
+            first.append(np.flatnonzero(piece[more:] == piece[: len(phrases)]) if len(phrases) else first[0][:0])
+            hashes.append(phrases[first[-1]])
+        self.hashes, self._first, self._bounds = np.concatenate(hashes), np.concatenate(first), np.cumsum([len(x) for x in hashes])
+        self._homes = (spans(bounds[:-1], bounds[1:]) % np.uint64(HOMES))[text]
+
+    def homes(self) -> np.ndarray:
+        """For each occurrence a number that follows from the whole text around it."""
+        return self._homes[self._first]
+
+    def totals(self) -> np.ndarray:
+        """How many words each of the ``languages`` has."""
+        return np.bincount(self._language, minlength=len(self.languages))
+
+    def spell(self, chosen: np.ndarray) -> tuple[list[str], list[str], np.ndarray]:
+        """Language, words joined by a space, and number of words of the ``chosen`` occurrences."""
+        first, counts, data = self._first[chosen], np.searchsorted(self._bounds, chosen, side="right") + 1, self._data.tobytes()
+        spelled = [b" ".join(data[a:b] for a, b in zip(self._starts[i : i + n], self._ends[i : i + n])).decode() for i, n in zip(first, counts)]
+        return [self.languages[i] for i in self._language[first]], spelled, counts
 
 
 class _HashFilter:
-    """A table of bits that tells whether a hash may be one of ``found``; never misses one."""
+    """A table of bits that tells whether a number may be one of the column ``hash``; never misses one."""
 
     def __init__(self, found: DataFrame):
-        wanted = 16 * found.count()
+        wanted = 32 * found.count()
         self._mask = min(MOST_BITS, max(LEAST_BITS, 1 << max(wanted, 1).bit_length())) - 1
-        place = F.col("hash").bitwiseAND(F.lit(self._mask))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)).cast("int"))
-        words = found.groupBy(F.shiftright(place, 5).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        start, step = F.col("hash").bitwiseAND(F.lit(self._mask)), F.shiftrightunsigned("hash", 32).bitwiseAND(F.lit(self._mask))
+        places = found.select(F.explode(F.array(*[(start + step * i).bitwiseAND(F.lit(self._mask)) for i in range(PROBES)])).alias("place"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(31)).cast("int"))
+        words = places.groupBy(F.shiftright("place", 5).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
         self._bits = np.zeros((self._mask + 1) // 32, np.uint32)
         self._bits[np.asarray(words["word"])] = np.asarray(words["bits"]).astype(np.uint32)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        place = (hashes & np.uint64(self._mask)).astype(np.int64)
-        return self._bits[place >> 5] >> (place & 31).astype(np.uint32) & 1 == 1
+        """Places in ``hashes`` of those that may be among the found ones."""
+        left = np.arange(len(hashes))
+        for i in range(PROBES):
+            start, step = hashes & np.uint64(self._mask), hashes >> np.uint64(32) & np.uint64(self._mask)
+            place = (start + step * np.uint64(i) & np.uint64(self._mask)).astype(np.int64)
+            kept = self._bits[place >> 5] >> (place & 31).astype(np.uint32) & 1 == 1
+            left, hashes = left[kept], hashes[kept]
+        return left
 
 
-def _candidates(texts: DataFrame, least: int, shards: int) -> DataFrame:
-    """Hashes of all phrases that reach their share of ``least`` in one of the shards."""
-    support = -(-least // shards)  # a phrase below it in every shard is below ``least`` in all
-    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (shards * RANGE_BYTES)
+def _frequent(texts: DataFrame, least: int, shards: int, width: int, chosen: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Hashes that occur ``least`` times, by their shard and their last ``width`` bytes, with ``times`` and the ``home`` of one occurrence.
+
+    Only hashes that ``chosen`` accepts are counted. Homes are only told then.
+    """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, part in enumerate(pieces(batches, "text", HASHED_BYTES), TaskContext.get().partitionId()):
-            hashes = phrase_hashes(part.column("text"), part.column("lang"))
-            found, times = np.unique((hashes >> np.uint64(32)) % np.uint64(ranges) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF), return_counts=True)
-            cuts = np.searchsorted(found, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
-            rows = [{"shard": number % shards, "part": i, "hashes": pack(found[a:b].astype(np.uint32)), "times": pack(times[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("times", pa.binary())]))
-
-    def mine(dealt: pa.Table) -> pa.Table:
-        hashes, times = (np.concatenate([unpack(x) for x in dealt[c].to_pylist()]) for c in ("hashes", "times"))
+        for part in pieces(batches, "text", HASHED_BYTES):
+            phrases = _Phrases(part.column("text"), part.column("lang"))
+            if chosen:
+                kept = chosen(_short(phrases.hashes, shards))
+                found, at, times = np.unique(phrases.hashes[kept], return_index=True, return_counts=True)
+                homes, shard = phrases.homes()[kept[at]], _short(found, shards) >> np.uint64(32)
+                order = np.argsort(shard, kind="stable")
+                found, times, homes, shard = found[order], times[order], homes[order], shard[order]
+            else:
+                found, times = np.unique(_short(phrases.hashes, shards), return_counts=True)
+                homes, shard = found[:0], found >> np.uint64(32)
+            cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
+            last = found & np.uint64((1 << 8 * width) - 1)
+            rows = [{"shard": i, "hashes": pack(last[a:b], width), "times": pack(times[a:b]), "homes": pack(homes[a:b], 2)} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int32()), ("hashes", pa.binary()), ("times", pa.binary()), ("homes", pa.binary())]))
+
+    def add(key: tuple[pa.Scalar], dealt: pa.Table) -> pa.Table:
+        hashes, times, homes = (np.concatenate([unpack(x, size) for x in dealt[c].to_pylist()]) for c, size in (("hashes", width), ("times", 4), ("homes", 2)))
         order = np.argsort(hashes)
         hashes, times = hashes[order], times[order]
         first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        return pa.table({"hash": hashes[first][np.add.reduceat(times, first) >= support].astype(np.int64)})
+        sums = np.add.reduceat(times, first, dtype=np.int64)
+        first, sums = first[sums >= least], sums[sums >= least]
+        found = hashes[first].astype(np.uint64)
+        if not chosen:
+            found |= np.uint64(key[0].as_py() << 32)
+        return pa.table({"hash": found.view(np.int64), "times": sums, "home": (homes[order[first]] if chosen else np.zeros(len(first))).astype(np.int32)})
 
-    return texts.mapInArrow(deal, "shard int, part int, hashes binary, times binary").groupBy("shard", "part").applyInArrow(mine, "hash long")
+    return texts.mapInArrow(deal, "shard int, hashes binary, times binary, homes binary").groupBy("shard").applyInArrow(add, "hash long, times long, home int")
+
+
+def _short(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash, followed by its last four bytes."""
+    return (hashes >> np.uint64(32)) % np.uint64(shards) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
 def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", language_column: str = "lang", shards: int = SHARDS) -> DataFrame:
@@ -181,17 +159,25 @@ def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", langua
     ``times``. A row with an empty phrase for each language counts all its words.
     """
     texts = docs.select(F.coalesce(language_column, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text")).where("text is not null")
-    chosen = _HashFilter(materialize(_candidates(texts, least, shards), "phrase-candidates"))
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, part in _by_language(batches, COUNTED_BYTES):
-            total, levels = count_phrases(part, lang, chosen)
-            for words, (counts, phrases) in enumerate([(np.array([total]), [b""]), *levels]):
-                columns = [pa.repeat(lang, len(counts)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.repeat(pa.scalar(words, pa.int32()), len(counts)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "times"])
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, times long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where((F.col("times") >= least) | (F.col("words") == 0))
+    shards += (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+    likely = _HashFilter(materialize(_frequent(texts, least, shards, 4), "phrase-candidates"))
+    counts = materialize(_frequent(texts, least, shards, 8, likely), "phrase-hashes")
+    at_home = _HashFilter(counts.select(F.col("hash").bitwiseXOR(F.col("home")).alias("hash")))
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in pieces(batches, "text", HASHED_BYTES):
+            phrases = _Phrases(part.column("text"), part.column("lang"))
+            chosen = at_home(phrases.hashes ^ phrases.homes())
+            found, at = np.unique(phrases.hashes[chosen], return_index=True)
+            langs, spelled, words = phrases.spell(chosen[at])
+            none = len(phrases.languages)
+            columns = [[*found.view(np.int64), *[0] * none], langs + phrases.languages, spelled + [""] * none, [*words, *[0] * none], [*[0] * len(found), *phrases.totals()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int64()))], ["hash", "lang", "phrase", "words", "n"])
+
+    spelled = materialize(texts.mapInArrow(spell, "hash long, lang string, phrase string, words int, n long"), "phrases")
+    phrases = spelled.where("words > 0").select("hash", "lang", "phrase", "words").distinct().join(counts, "hash")
+    totals = spelled.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("times"))
+    return phrases.select("lang", "phrase", "words", "times").unionByName(totals)
 
 
 def _product(a: Column, b: Column) -> Column:

@@ -15,6 +15,7 @@ from tiffin.plans.cities import city_demand_alerts, city_revenue_change
 from tiffin.schema import DELIVERIES, FOOD_ORDERS, RESTAURANTS, TYPED_TABLES
 from tiffin.sources import revenue
 from tiffin.sources.catalog import TableStore
+from tiffin.sources.feed import merge_order_feed
 from tiffin.sources.sharing import share_without_personal_data
 from tiffin.sources.tables import Tables
 from tiffin.streaming import jobs as streams
@@ -72,6 +73,14 @@ def test_daily_revenue_ends_the_same_however_the_feed_is_cut(spark, sf0001, scra
     assert_same_bag(spark_rows(pieces.read("daily_revenue"))[1], spark_rows(whole.read("daily_revenue"))[1])
 
 
+def test_merging_the_feed_sorts_no_orders_before_they_are_shuffled(spark, sf0001):
+    t = Tables(spark, sf0001)
+    plan = merge_order_feed(t.orders, t.feed)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "food_orders" in line)
+    shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
+    assert not [line for line in plan[shuffle:scan] if "Sort" in line or "Aggregate" in line]
+
+
 @pytest.mark.parametrize("first", ["food_orders", "deliveries"])
 def test_late_deliveries_match_whichever_side_comes_first(spark, sf0001, scratch_dir, first):
     sink, state = f"{scratch_dir}/sink", f"{scratch_dir}/state"

@@ -132,7 +132,8 @@ def merge_order_feed(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """
     valid, _ = ingest_order_feed(feed)
     current = latest_versions(valid)
-    untouched = orders.dropDuplicates(["order_id"]).join(current.select("order_id"), "order_id", "left_anti")
+    # Copies only meet after a shuffle; looking for them before it would sort all that a task has read.
+    untouched = orders.repartition("order_id").dropDuplicates(["order_id"]).join(current.select("order_id"), "order_id", "left_anti")
     return untouched.select(*ORDER_COLUMNS).unionByName(current.select(*ORDER_COLUMNS))
 
 

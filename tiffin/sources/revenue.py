@@ -15,9 +15,8 @@ KEYS = ["restaurant_id", "order_date"]
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Orders and revenue per restaurant and day; an order without an amount adds 0."""
-    known = distinct_orders(orders, *KEYS).groupBy(*KEYS)
-    return known.agg(F.count("*").alias("orders"), to_double(F.coalesce(money_sum("total_amount"), F.lit(0))).alias("revenue"))
+    """Orders and revenue per restaurant and day, for rows that hold each order once; an order without an amount adds 0."""
+    return orders.dropna(subset=KEYS).groupBy(*KEYS).agg(F.count("*").alias("orders"), to_double(F.coalesce(money_sum("total_amount"), F.lit(0))).alias("revenue"))
 
 
 def refresh_daily_revenue(store: TableStore, orders: DataFrame, feed: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def refresh_daily_revenue(store: TableStore, orders: DataFrame, feed: DataFrame)
     the feed, so a run that failed half-way is made good by the next one, and
     a feed taken in twice changes nothing.
     """
-    before = store.read("daily_revenue") if store.exists("daily_revenue") else store.write("daily_revenue", daily_revenue(orders))
+    before = store.read("daily_revenue") if store.exists("daily_revenue") else store.write("daily_revenue", daily_revenue(distinct_orders(orders, *KEYS)))
     store.write("order_feed_quarantine", quarantined_lines(type_feed(feed)))
     after = materialize(daily_revenue(store.write("food_orders", merge_order_feed(orders, feed))), "daily-revenue")
     either = before.withColumnsRenamed({"orders": "orders_before", "revenue": "revenue_before"}).join(

@@ -33,15 +33,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the kind of datum in place of each e-mail address, IP address, card and phone number."""
-    found = personal.find_personal_data(docs, personal.train(docs))
-    masked = found.withColumn("text", personal.masked(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    found = personal.find_personal_data(docs, personal.train(docs), columns=[c for c in docs.columns if c != "text"], masked=True)
+    return found.withColumns({"text": F.col("masked"), "n_chars": F.char_length("masked").cast("long")}).select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document (``token_ids``, little-endian unsigned 32-bit integers) and the text they decode to."""
     ranks = bytebpe.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = bytebpe.decode(bytebpe.encode(docs, ranks), ranks)
+    decoded = bytebpe.encode(docs, ranks, decoded=True)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text"))
 
 

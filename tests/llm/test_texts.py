@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -77,6 +78,27 @@ def test_byte_tokens_are_the_librarys_and_decode_to_the_text(spark, texts):
     for doc, text in texts:
         assert np.frombuffer(found[doc].token_ids, "<u4").tolist() == encoding.encode_ordinary(text or "")
         assert bytes(found[doc].decoded) == (text or "").encode()
+    assert {r.doc_id: r for r in bytebpe.encode(frame(spark, texts), ranks, decoded=True).collect()} == found
+
+
+# Invented addresses and numbers.
+PERSONAL = [(1, "é ann@example.org, +1 202 555 0100 or 10.0.0.1"), (2, None), (3, ""), (4, "nothing here"), (5, "bob@example.org")]
+
+
+def test_pipeline_masks_personal_data(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.personal, "train", lambda docs: None)
+    docs = frame(spark, [(doc, "en", text, -1) for doc, text in PERSONAL], "doc_id long, lang string, text string, n_chars long")
+    found = corpus_pipeline.mask_personal_data(spark, docs, "")
+    assert found.columns == docs.columns
+    expected = ["é [EMAIL], [PHONE] or [IP]", None, "", "nothing here", "[EMAIL]"]
+    assert [tuple(r) for r in found.orderBy("doc_id").collect()] == [(i, "en", t, None if t is None else len(t)) for i, t in enumerate(expected, 1)]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.mask_personal_data, corpus_pipeline.to_tokens])
+def test_pipeline_tasks_take_one_python_process(spark, stage, capsys):
+    stage(spark, frame(spark, PERSONAL), "").explain()
+    last_stage = capsys.readouterr().out.split("Exchange")[0]
+    assert len(re.findall(r"MapInArrow|FlatMapGroupsInArrow|ArrowEvalPython", last_stage)) == 1
 
 
 def test_token_files_hold_all_documents_in_order(spark, texts, scratch_dir):

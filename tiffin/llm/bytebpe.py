@@ -47,11 +47,26 @@ def _token_bytes(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _look_up(token_ids: pa.Array, ranks: bytes) -> pa.Array:
+    """The bytes that each row of token ids stands for."""
+    data, starts, lengths = _token_bytes(ranks)
+    raw, bounds = flat(token_ids)
+    ids = np.ascontiguousarray(raw).view(np.uint32)
+    ends = np.concatenate([[0], np.cumsum(lengths[ids])])
+    return binary_array(data[ranges(starts[ids], lengths[ids])], ends[bounds // 4])
+
+
+def encode(
+    docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN, decoded: bool = False
+) -> DataFrame:
     """``id_column`` and ``token_ids`` (little-endian unsigned 32-bit integers) of every text.
 
     The ids are those of the whole text, without special tokens. Null and
     empty texts give no ids. Repeated rows stay, other columns are left out.
+
+    ``decoded`` adds what ``decode`` makes of the ids, in the same Python
+    process. Calling ``decode`` on the result would start a second one for
+    every task, with tables and memory of its own.
     """
 
     def encoder(words: list[bytes]) -> list[list[int]]:
@@ -59,11 +74,12 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
         return [one(word.decode("utf-8", "replace")) for word in words]
 
     def finish(block: int, ids: pa.Array, parts: Iterator) -> pa.Table:
-        columns = [binary_array(tokens.view(np.uint8), 4 * np.concatenate([[0], np.cumsum(counts)])) for counts, tokens in parts]
-        return pa.table([ids, pa.chunked_array(columns, pa.binary())], [id_column, "token_ids"])
+        token_ids = [binary_array(tokens.view(np.uint8), 4 * np.concatenate([[0], np.cumsum(counts)])) for counts, tokens in parts]
+        columns = [token_ids, [_look_up(some, ranks) for some in token_ids]] if decoded else [token_ids]
+        return pa.table([ids, *(pa.chunked_array(c, pa.binary()) for c in columns)], [id_column, "token_ids", "decoded"][: 1 + len(columns)])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return encode_blocks(texts, encoder, finish, f"`{id_column}` long, token_ids binary")
+    return encode_blocks(texts, encoder, finish, f"`{id_column}` long, token_ids binary" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, ranks: bytes, id_column: str = "doc_id") -> DataFrame:
@@ -73,20 +89,16 @@ def decode(encoded: DataFrame, ranks: bytes, id_column: str = "doc_id") -> DataF
     """
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, starts, lengths = _token_bytes(ranks)
         for piece in pieces(batches, "token_ids"):
-            raw, bounds = flat(piece.column("token_ids"))
-            ids = np.ascontiguousarray(raw).view(np.uint32)
-            ends = np.concatenate([[0], np.cumsum(lengths[ids])])
-            texts = binary_array(data[ranges(starts[ids], lengths[ids])], ends[bounds // 4])
-            yield pa.RecordBatch.from_arrays([piece.column(id_column), piece.column("token_ids"), texts], [id_column, "token_ids", "decoded"])
+            token_ids = piece.column("token_ids")
+            yield pa.RecordBatch.from_arrays([piece.column(id_column), token_ids, _look_up(token_ids, ranks)], [id_column, "token_ids", "decoded"])
 
     return encoded.select(id_column, "token_ids").mapInArrow(look_up, f"`{id_column}` long, token_ids binary, decoded binary")
 
 
 def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Per document, how many ids it has and SHA-256 digests of the ids and of the text decoded from them."""
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -13,9 +13,8 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.flattext import flat, pieces, ranges
@@ -192,15 +191,21 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     return Tagger(5 + len(_MARKS), 1 + 2 * len(KINDS)).fit(np.array(windows), np.array(tags))
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger | None, text_column: str = "text", columns: list[str] | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, tagger: Tagger | None, text_column: str = "text", columns: list[str] | None = None, masked: bool = False
+) -> DataFrame:
     """Every row of ``docs`` with ``spans``, its personal data by start and then in the order of ``KINDS``.
 
     Places count characters, the end is exclusive. ``base`` marks pattern
     matches; spans of the tagger that touch one are left out. Null and empty
     texts have none. ``columns`` are those to return besides, all by default;
     an existing column ``spans`` is replaced.
+
+    ``masked`` adds, and replaces, a column of that name: the text with the
+    kind in brackets in place of each stretch of personal data.
     """
-    docs = docs.drop("spans")
+    added = {"spans": SPANS} | ({"masked": "string"} if masked else {})
+    docs = docs.drop(*added)
     columns = docs.columns if columns is None else columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,24 +223,20 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, text_column: str
                 text = int(np.searchsorted(bounds, start, side="right")) - 1
                 place = lambda at: int(at - bounds[text] - (inner[at] - inner[bounds[text]]))
                 found[text].append({"kind": kind, "start": place(start), "end": place(end), "base": fixed})
-            yield pa.RecordBatch.from_arrays([*piece.select(columns).columns, pa.array(found, _SPAN_TYPE)], [*columns, "spans"])
-
-    return docs.mapInArrow(run, ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns), f"spans {SPANS}"]))
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each stretch of personal data replaced by its kind in brackets."""
-
-    def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([_mask(text, spans) for text, spans in zip(texts, found)], dtype=object)
+            results = [pa.array(found, _SPAN_TYPE)]
+            if masked:
+                texts = piece.column(text_column).to_pylist()
+                results.append(pa.array([_mask(text, spans) if spans else text for text, spans in zip(texts, found)], pa.string()))
+            yield pa.RecordBatch.from_arrays([*piece.select(columns).columns, *results], [*columns, *added])
 
-    return F.when(F.size(spans) > 0, F.pandas_udf(mask, "string")(text, spans)).otherwise(text)
+    types = {c: docs.schema[c].dataType.simpleString() for c in columns} | added
+    return docs.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
 
 
-def _mask(text: str | None, spans: Iterable[dict]) -> str | None:
+def _mask(text: str, spans: Iterable[dict]) -> str:
     parts, at = [], 0
-    for span in spans if text else ():
+    for span in spans:
         if span["start"] >= at:
             parts += [text[at : span["start"]], f"[{span['kind'].upper()}]"]
         at = max(at, span["end"])
-    return "".join([*parts, text[at:]]) if parts else text
+    return "".join([*parts, text[at:]])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import tempfile
 
@@ -9,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.duck import assert_same_bag, spark_rows
+from tiffin import jobs
 from tiffin.functions import SECONDS_PER_DAY
 from tiffin.plans import estimates as es
 from tiffin.plans import restaurants as re_
 from tiffin.plans import riders as ri
 from tiffin.plans.params import latest_order_date
 from tiffin.plans.suite import report_suite, suite_reports
+from tiffin.schema import TYPED_TABLES
 from tiffin.sources import feed
 from tiffin.sources.catalog import TableStore
-from tiffin.sources.tables import Tables
+from tiffin.sources.tables import Tables, table_path
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +101,47 @@ def test_suite_reports_share_their_joins_and_keep_their_rows(spark, sf0001):
         assert_same_bag(spark_rows(found)[1], spark_rows(report(o, d))[1])
 
 
+@pytest.mark.parametrize("keyless_delivery", [False, True])
+def test_suite_reports_share_totals_and_equal_the_single_reports(spark, tmp_path, keyless_delivery):
+    # Made-up rows for the test: missing keys, texts, dates and amounts, unknown ids, and rows that come twice.
+    d = dt.date
+    orders = [
+        (1, 1, 1, "Dosa", d(2023, 5, 1), 3600, "Completed", 700.0),
+        (2, 1, 1, "Dosa", d(2024, 5, 1), 86399, "Completed", 400.0),
+        (2, 1, 1, "Dosa", d(2024, 5, 1), 86399, "Completed", 400.0),
+        (3, 2, 2, None, d(2024, 7, 1), None, None, None),
+        (4, None, None, "Idli", None, 0, "Completed", 50.0),
+        (5, 9, 9, "Idli", d(2025, 1, 1), 7200, "Pending", 1200.0),
+        (6, 3, 3, "Idli", d(2025, 2, 1), 7199, "Pending", 1e30),
+        (None, 3, 3, "Poha", d(2025, 2, 1), 7199, "Pending", 10.0),
+    ]
+    deliveries = [
+        (1, 1, "Delivered", 4200, 1),
+        (2, 2, "Delivered", 300, 1),
+        (3, 2, "Not Delivered", None, 2),
+        (3, 2, "Not Delivered", None, 2),
+        (4, 5, None, 8000, None),
+        (5, 4, "Delivered", None, 2),
+        (6, 99, "Delivered", 10, 3),
+        *[(7, None, "Delivered", 10, 3)] * keyless_delivery,
+    ]
+    rows = {
+        "customers": [(1, "Asha", None), (2, "Asha", None), (3, None, None)],
+        "restaurants": [(1, "Mela", "Pune", None), (2, "Mela", "Pune", None), (3, "Thali", None, None)],
+        "riders": [(1, "Ravi", None)],
+        "food_orders": orders,
+        "deliveries": deliveries,
+    }
+    base = str(tmp_path)
+    for name, schema in TYPED_TABLES.items():
+        spark.createDataFrame(rows[name], schema).coalesce(1).write.parquet(table_path(base, name))
+    tables = Tables(spark, base)
+    for name, build in suite_reports(tables, latest_order_date(tables.orders)).items():
+        found = build()
+        assert not [file for file in found.inputFiles() if "/food_orders.parquet" in file], name
+        assert_same_bag(spark_rows(found)[1], spark_rows(getattr(jobs, f"{name}_job")(spark, base))[1])
+
+
 def _rank_ok(values: list[float], v: float, q: float, eps: float = 0.01) -> bool:
     n = len(values)
     le = sum(1 for x in values if x <= v)

Compute shared totals once in report_suite

Symptom: report_suite scanned tables the size of the orders 28 times and the deliveries six times, for separate joins and checks.
Evidence: On 3.8 million orders it read 132.8 million rows and shuffled 745 MB; five reports summed up the same customers, and rankings and trends repeated the same sums.
Fix: Totals per customer, restaurant, dish, rider and hour and two joins of orders and deliveries are written once and passed to the reports that need them; the row counts of all stored reports take one shuffle instead of 31.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2014 -> 1631 s, shuffle 7.66 -> 5.02 GB, spill 0.01 -> 0.00 GB, read 6.75 -> 5.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 973 -> 839 MB; at 6 GB of input CPU 9005 -> 6549 s, shuffle 51.60 -> 32.84 GB, spill 1.62 -> 0.00 GB, read 41.74 -> 33.01 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 1325 -> 872 MB; with hot keys, at 1 GB of input CPU 2228 -> 1452 s, shuffle 7.35 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 4.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 940 -> 839 MB.

@@ -18,7 +18,9 @@ def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str |
     return left.join(keys, left[left_key] == keys["__absent_key"], "left_anti")
 
 
-def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
+def not_in(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None, unmatched: bool = False
+) -> DataFrame:
     """Rows of ``left`` for which ``left_key NOT IN (SELECT right_key FROM right)`` holds.
 
     SQL's three-valued ``NOT IN``:
@@ -32,6 +34,8 @@ def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | No
     side whatever its size. Here the right side is reduced to one row (its row
     count and null-key count), the case is chosen on the driver, and the common
     case runs as a shuffled ``left_anti`` join that scales with both sides.
+    With ``unmatched``, ``left`` is the outcome of such a join already, and
+    only the rules on nulls are left to apply.
     """
     right_key = right_key or left_key
     stats = right.agg(
@@ -42,4 +46,5 @@ def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | No
         return left
     if stats["nulls"] > 0:
         return left.where(F.lit(False))
-    return anti_join(left.where(F.col(left_key).isNotNull()), right, left_key, right_key)
+    known = left.where(F.col(left_key).isNotNull())
+    return known if unmatched else anti_join(known, right, left_key, right_key)

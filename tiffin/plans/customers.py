@@ -21,8 +21,22 @@ from tiffin.operators.topk import top_dense
 from tiffin.plans.params import BUSIEST_CUSTOMER_NAME_SQL, LATEST_ORDER_DATE_SQL
 
 
+def dish_counts(orders: DataFrame, customers: DataFrame, name: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Orders per id and dish of the customers called ``name`` over the trailing year.
+
+    Both dish reports take it as ``dishes`` when it is already at hand.
+    """
+    who = customers.where(F.col("customer_name") == F.lit(name)).select("customer_id", "customer_name")
+    recent = orders.where(trailing_year(F.col("order_date"), as_of)).select("customer_id", "order_item")
+    return recent.join(who, "customer_id").groupBy("customer_id", "customer_name", "order_item").agg(F.count(F.lit(1)).alias("total_orders"))
+
+
 def customer_dishes(
-    orders: DataFrame, customers: DataFrame, name: str, as_of: dt.date | str | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    name: str,
+    as_of: dt.date | str | None = None,
+    dishes: DataFrame | None = None,
 ) -> DataFrame:
     """Orders per dish of every customer called ``name`` over the trailing year.
 
@@ -33,26 +47,27 @@ def customer_dishes(
     Sorted by name and count descending; there is no top-five cut (see
     ``customer_top_dishes``).
     """
-    who = customers.where(F.col("customer_name") == F.lit(name)).select("customer_id", "customer_name")
-    recent = orders.where(trailing_year(F.col("order_date"), as_of)).select("customer_id", "order_item")
     return (
-        recent.join(who, "customer_id")
-        .groupBy("customer_id", "customer_name", "order_item")
-        .agg(F.count(F.lit(1)).alias("total_orders"))
+        (dishes or dish_counts(orders, customers, name, as_of))
         .select("customer_name", F.col("order_item").alias("dishes"), "total_orders")
         .orderBy(F.col("customer_name").asc_nulls_last(), F.col("total_orders").desc())
     )
 
 
 def customer_top_dishes(
-    orders: DataFrame, customers: DataFrame, name: str, as_of: dt.date | str | None = None, n: int = 5
+    orders: DataFrame,
+    customers: DataFrame,
+    name: str,
+    as_of: dt.date | str | None = None,
+    n: int = 5,
+    dishes: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``customer_dishes`` whose count has dense rank ``<= n``.
 
     The dense rank runs over all rows together, namesakes included, so ties
     can return more than ``n`` rows.
     """
-    return top_dense(customer_dishes(orders, customers, name, as_of), "total_orders", n)
+    return top_dense(customer_dishes(orders, customers, name, as_of, dishes), "total_orders", n)
 
 
 def _per_customer(orders: DataFrame) -> DataFrame:
@@ -64,13 +79,29 @@ def _per_customer(orders: DataFrame) -> DataFrame:
     )
 
 
-def average_order_value(orders: DataFrame, customers: DataFrame, orders_over: int = 4) -> DataFrame:
+def _named(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    return totals.join(customers.select("customer_id", "customer_name"), "customer_id")
+
+
+def customer_totals(orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Order and spend totals per customer id, and those of known customers with their names, each written once.
+
+    The reports on spend take them as ``totals`` and ``named`` when they are
+    already at hand, which spares each of them its own pass over the orders.
+    """
+    totals = materialize(_per_customer(orders), "customer-totals")
+    return totals, materialize(_named(totals, customers), "named-customer-totals")
+
+
+def average_order_value(
+    orders: DataFrame, customers: DataFrame, orders_over: int = 4, named: DataFrame | None = None
+) -> DataFrame:
     """Mean order amount per customer **name** with more than ``orders_over`` orders.
 
     Namesakes merge and a null name is one group. Every joined row counts
     as an order, null amounts included; the mean is over non-null amounts.
     """
-    per = _per_customer(orders).join(customers.select("customer_id", "customer_name"), "customer_id")
+    per = named or _named(_per_customer(orders), customers)
     grouped = per.groupBy("customer_name").agg(
         F.sum("n_orders").alias("n_orders"),
         F.sum("spent").alias("spent"),
@@ -82,36 +113,38 @@ def average_order_value(orders: DataFrame, customers: DataFrame, orders_over: in
     )
 
 
-def high_value_customers(orders: DataFrame, customers: DataFrame, spent_over: float = 1000) -> DataFrame:
+def high_value_customers(
+    orders: DataFrame, customers: DataFrame, spent_over: float = 1000, named: DataFrame | None = None
+) -> DataFrame:
     """Customer **names** whose total spend is strictly above ``spent_over``.
 
     Namesakes merge; a null name is one group. Compared at cent precision.
     """
-    per = _per_customer(orders).join(customers.select("customer_id", "customer_name"), "customer_id")
+    per = named or _named(_per_customer(orders), customers)
     grouped = per.groupBy("customer_name").agg(F.sum("spent").alias("spent"))
     return grouped.where(F.col("spent") > money(F.lit(spent_over))).select(
         "customer_name", to_double(F.col("spent")).alias("total_spent")
     )
 
 
-def high_value_customers_by_id(orders: DataFrame, customers: DataFrame, spent_over: float = 1000) -> DataFrame:
+def high_value_customers_by_id(
+    orders: DataFrame, customers: DataFrame, spent_over: float = 1000, named: DataFrame | None = None
+) -> DataFrame:
     """Customers, by id, whose total spend is strictly above ``spent_over``.
 
-    Namesakes stay apart. The threshold is applied before the join, so only
+    Namesakes stay apart. Spark applies the threshold before the join, so only
     qualifying customers meet the customer table.
     """
-    per = _per_customer(orders).where(F.col("spent") > money(F.lit(spent_over)))
-    return per.join(customers.select("customer_id", "customer_name"), "customer_id").select(
+    per = named or _named(_per_customer(orders), customers)
+    return per.where(F.col("spent") > money(F.lit(spent_over))).select(
         "customer_id", "customer_name", to_double(F.col("spent")).alias("total_spent")
     )
 
 
-def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_lifetime_value(orders: DataFrame, customers: DataFrame, named: DataFrame | None = None) -> DataFrame:
     """Total spend per customer id over all time; customers without orders are absent."""
-    per = orders.groupBy("customer_id").agg(money_sum("total_amount").alias("clv"))
-    return per.join(customers.select("customer_id", "customer_name"), "customer_id").select(
-        "customer_id", "customer_name", to_double(F.col("clv")).alias("clv")
-    )
+    per = named or _named(_per_customer(orders), customers)
+    return per.select("customer_id", "customer_name", to_double(F.col("spent")).alias("clv"))
 
 
 def customers_gained(orders: DataFrame, present: int = 2025, absent: int = 2024) -> DataFrame:
@@ -139,7 +172,7 @@ def customers_churned(orders: DataFrame, year: int = 2025) -> DataFrame:
     return anti_join(active, now, "customer_id")
 
 
-def customer_segments(orders: DataFrame) -> DataFrame:
+def customer_segments(orders: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """'Gold' and 'Silver' customers with their order and revenue totals.
 
     A customer (null id is one customer) is Gold when its total spend is
@@ -149,7 +182,7 @@ def customer_segments(orders: DataFrame) -> DataFrame:
     written once and the two global numbers are summed from them, so the
     order table is scanned once.
     """
-    per = materialize(_per_customer(orders), "customer-totals")
+    per = totals or materialize(_per_customer(orders), "customer-totals")
     glob = per.agg(F.sum("spent").alias("s"), F.sum("n_amounts").alias("n")).first()
     if not glob["n"]:
         gold = F.lit(False)

@@ -17,16 +17,29 @@ from tiffin.operators.lineage import materialize
 from tiffin.schema import DELIVERED
 
 
-def delivered_pairs(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+def delivery_attempts(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every (order row, delivery row) pair, whatever its status; ``delivered`` marks the 'Delivered' ones.
+
+    ``delivered_pairs`` and ``rider_earnings`` take it as ``attempts`` when it is already at hand.
+    """
+    o = orders.select("order_id", "order_date", "order_time", "total_amount")
+    d = deliveries.where(F.col("order_id").isNotNull()).select(
+        "order_id", "delivery_time", "rider_id", (F.col("delivery_status") == F.lit(DELIVERED)).alias("delivered")
+    )
+    return o.join(d, "order_id")
+
+
+def delivered_pairs(orders: DataFrame, deliveries: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
     """Every (order row, 'Delivered' row) pair with both times and the rider.
 
     The reports on durations, ratings and speed all start from it. They take
     it as ``pairs`` when it is already at hand, which spares them the join.
     """
-    d = deliveries.where(F.col("delivery_status") == F.lit(DELIVERED)).select(
-        "order_id", "delivery_time", "rider_id"
+    return (
+        (attempts or delivery_attempts(orders, deliveries))
+        .where("delivered")
+        .select("order_id", "order_time", "delivery_time", "rider_id")
     )
-    return orders.select("order_id", "order_time").join(d, "order_id")
 
 
 def _wrapped_seconds() -> F.Column:
@@ -69,20 +82,23 @@ def rider_average_delivery_time(orders: DataFrame, deliveries: DataFrame, pairs:
     return per.select("rider_id", _mean_minutes(F.col("secs"), F.col("n")).alias("avg_time"))
 
 
-def rider_efficiency(orders: DataFrame, deliveries: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """One row: the lowest and highest per-rider mean minutes, without rider ids."""
-    means = rider_average_delivery_time(orders, deliveries, pairs)
+def rider_efficiency(orders: DataFrame, deliveries: DataFrame, means: DataFrame | None = None) -> DataFrame:
+    """One row: the lowest and highest per-rider mean minutes, without rider ids.
+
+    ``means`` is ``rider_average_delivery_time`` when it is already at hand.
+    """
+    means = means or rider_average_delivery_time(orders, deliveries)
     return means.agg(F.min("avg_time").alias("min"), F.max("avg_time").alias("max"))
 
 
-def fastest_slowest_riders(orders: DataFrame, deliveries: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def fastest_slowest_riders(orders: DataFrame, deliveries: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """The riders at the lowest and highest mean, tagged 'fastest' or 'slowest', ties kept.
 
-    The per-rider means are written once; the two extremes are one
-    aggregate row over them, brought to the driver as two numbers and
-    applied as literal filters.
+    The per-rider means are written once, or given as ``means``; the two
+    extremes are one aggregate row over them, brought to the driver as two
+    numbers and applied as literal filters.
     """
-    means = materialize(rider_average_delivery_time(orders, deliveries, pairs), "rider-means")
+    means = means or materialize(rider_average_delivery_time(orders, deliveries), "rider-means")
     ext = means.agg(F.min("avg_time").alias("lo"), F.max("avg_time").alias("hi")).first()
     if ext["lo"] is None:
         return means.where(F.lit(False)).select("rider_id", "avg_time", F.lit("fastest").alias("extreme"))
@@ -114,16 +130,16 @@ def rider_ratings(
     )
 
 
-def rider_earnings(orders: DataFrame, deliveries: DataFrame, rate: float = 0.08) -> DataFrame:
+def rider_earnings(
+    orders: DataFrame, deliveries: DataFrame, rate: float = 0.08, attempts: DataFrame | None = None
+) -> DataFrame:
     """Revenue handled and commission per rider and 'MM-yy' month.
 
     Every delivery row counts whatever its status, so failed and repeated
     attempts earn too; the commission is unrounded.
     """
-    o = orders.select("order_id", "order_date", "total_amount")
-    d = deliveries.where(F.col("order_id").isNotNull()).select("order_id", "rider_id")
     per = (
-        o.join(d, "order_id")
+        (attempts or delivery_attempts(orders, deliveries))
         .groupBy("rider_id", F.year("order_date").alias("y"), F.month("order_date").alias("m"))
         .agg(money_sum("total_amount").alias("revenue"), F.min("order_date").alias("any_date"))
         .withColumn("month", month_label(F.col("any_date")))

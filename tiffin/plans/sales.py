@@ -8,47 +8,73 @@ windows that follow run over those few aggregated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions import money_sum, season, slot_end, slot_label, slot_start, to_double, year_range
+from tiffin.functions import hour_of_day, money_sum, season, slot_end, slot_label, slot_start, to_double, year_range
 from tiffin.operators.topk import rows_at_extreme
 
 
-def time_slots_labelled(orders: DataFrame) -> DataFrame:
+def orders_by_hour(orders: DataFrame) -> DataFrame:
+    """Orders ``n`` per hour of the day, ``order_time`` being the full hour.
+
+    Both slot reports take it as ``hourly`` when it is already at hand.
+    """
+    full_hour = (hour_of_day(F.col("order_time")) * 3600).alias("order_time")
+    return orders.groupBy(full_hour).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _order_count(hourly: DataFrame | None) -> Column:
+    return F.count(F.lit(1)) if hourly is None else F.sum("n")
+
+
+def time_slots_labelled(orders: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
     """Orders per two-hour slot of the day, labelled '00:00 - 02:00' to '22:00 - 00:00'.
 
     A null time is its own (null) slot. Every stored row counts. Busiest first.
     """
     return (
-        orders.groupBy(slot_label(F.col("order_time")).alias("time_slot"))
-        .agg(F.count(F.lit(1)).alias("order_count"))
+        (hourly or orders)
+        .groupBy(slot_label(F.col("order_time")).alias("time_slot"))
+        .agg(_order_count(hourly).alias("order_count"))
         .orderBy(F.col("order_count").desc())
     )
 
 
-def time_slots_numeric(orders: DataFrame, hours: int = 2) -> DataFrame:
+def time_slots_numeric(orders: DataFrame, hours: int = 2, hourly: DataFrame | None = None) -> DataFrame:
     """Orders per fixed-width slot with numeric start and end hours; the last ends at 24."""
     t = F.col("order_time")
     return (
-        orders.groupBy(slot_start(t, hours).alias("start_time"), slot_end(t, hours).alias("end_time"))
-        .agg(F.count(F.lit(1)).alias("total_orders"))
+        (hourly or orders)
+        .groupBy(slot_start(t, hours).alias("start_time"), slot_end(t, hours).alias("end_time"))
+        .agg(_order_count(hourly).alias("total_orders"))
         .orderBy(F.col("total_orders").desc())
     )
 
 
-def monthly_sales_trend(orders: DataFrame) -> DataFrame:
+def monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue per restaurant id and month.
+
+    The monthly trend and both city rankings take it as ``monthly`` when it is already at hand.
+    """
+    d = F.col("order_date")
+    by_month = orders.groupBy("restaurant_id", F.year(d).alias("year"), F.month(d).alias("month"))
+    return by_month.agg(money_sum("total_amount").alias("revenue"))
+
+
+def monthly_sales_trend(orders: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
     """Monthly sales beside the previous month that has orders.
 
     Null dates form one group after every month. The window spans the
     aggregated months only, one row per calendar month.
     """
-    d = F.col("order_date")
-    monthly = orders.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(
-        money_sum("total_amount").alias("s")
-    )
+    if monthly is None:
+        d = F.col("order_date")
+        sales = orders.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(money_sum("total_amount").alias("s"))
+    else:
+        sales = monthly.groupBy("year", "month").agg(F.sum("revenue").alias("s"))
     w = Window.orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
-    return monthly.select(
+    return sales.select(
         "year",
         "month",
         to_double(F.col("s")).alias("total_sale"),
@@ -56,22 +82,24 @@ def monthly_sales_trend(orders: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_item_demand(orders: DataFrame) -> DataFrame:
+def season_counts(orders: DataFrame) -> DataFrame:
+    """Orders per dish and season; both season reports take it as ``seasons`` when it is already at hand."""
+    return orders.groupBy("order_item", season(F.col("order_date")).alias("seasons")).agg(F.count(F.lit(1)).alias("total_orders"))
+
+
+def seasonal_item_demand(orders: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
     """Orders per dish and season; null dates count as Winter."""
-    return (
-        orders.groupBy("order_item", season(F.col("order_date")).alias("seasons"))
-        .agg(F.count(F.lit(1)).alias("total_orders"))
-        .orderBy(F.col("order_item").asc_nulls_last(), F.col("total_orders").desc())
-    )
+    counts = seasons or season_counts(orders)
+    return counts.orderBy(F.col("order_item").asc_nulls_last(), F.col("total_orders").desc())
 
 
-def item_peak_season(orders: DataFrame) -> DataFrame:
+def item_peak_season(orders: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
     """Each dish's busiest season, ties kept; raw counts, so Winter's seven months weigh more."""
-    return rows_at_extreme(seasonal_item_demand(orders), ["order_item"], "total_orders", largest=True)
+    return rows_at_extreme(seasonal_item_demand(orders, seasons), ["order_item"], "total_orders", largest=True)
 
 
-def _city_revenue(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    per = orders.groupBy("restaurant_id").agg(money_sum("total_amount").alias("revenue"))
+def _city_revenue(orders: DataFrame, restaurants: DataFrame, per: DataFrame | None = None) -> DataFrame:
+    per = per or orders.groupBy("restaurant_id").agg(money_sum("total_amount").alias("revenue"))
     by_city = (
         per.join(restaurants.select("restaurant_id", "city"), "restaurant_id")
         .groupBy("city")
@@ -82,14 +110,17 @@ def _city_revenue(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     return by_city.select("city", to_double(F.col("revenue")).alias("total_revenue"), rank.alias("city_rank"))
 
 
-def city_revenue_rank(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def city_revenue_rank(orders: DataFrame, restaurants: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
     """Cities ranked by all-time revenue, null revenue first, ties sharing a rank."""
-    return _city_revenue(orders, restaurants)
+    return _city_revenue(orders, restaurants, monthly)
 
 
-def city_revenue_rank_for_year(orders: DataFrame, restaurants: DataFrame, year: int = 2023) -> DataFrame:
+def city_revenue_rank_for_year(
+    orders: DataFrame, restaurants: DataFrame, year: int = 2023, monthly: DataFrame | None = None
+) -> DataFrame:
     """``city_revenue_rank`` over the orders dated in one calendar year."""
-    return _city_revenue(orders.where(year_range(F.col("order_date"), year)), restaurants)
+    per = None if monthly is None else monthly.where(F.col("year") == year)
+    return _city_revenue(orders.where(year_range(F.col("order_date"), year)), restaurants, per)
 
 
 TIME_SLOTS_LABELLED_SQL = """

@@ -27,45 +27,58 @@ def suite_reports(t: Tables, as_of: dt.date | str, name: str | None = None) -> d
     ``name`` (the customer of the dish reports) defaults to the customer name
     with the most orders in the year before ``as_of``.
 
-    Orders meet their deliveries once for all reports on delivery times, and
-    once for both growth reports; these joins are written before the thunks run.
+    What several reports start from is computed once and written before the
+    thunks run: the joins of orders and deliveries, and the totals per
+    customer, restaurant, dish, rider and hour.
     """
     o, c, r, d = t.orders, t.customers, t.restaurants, t.deliveries
     who = name if name is not None else busiest_customer_name(o, c, as_of)
-    pairs = materialize(ri.delivered_pairs(o, d), "delivered-pairs")
-    months = materialize(re_.delivered_pairs_by_month(o, d), "delivered-months")
+    totals, named = cu.customer_totals(o, c)
+    dishes = materialize(cu.dish_counts(o, c, who, as_of), "dish-counts")
+    # Gained and churned customers depend on the years with orders only, not on the single orders.
+    years = materialize(o.select("customer_id", F.trunc("order_date", "year").alias("order_date")).distinct(), "customer-years")
+    hourly = materialize(sa.orders_by_hour(o), "orders-by-hour")
+    seasons = materialize(sa.season_counts(o), "season-counts")
+    monthly = materialize(sa.monthly_revenue(o), "monthly-revenue")
+    revenue = materialize(re_.revenue_by_name(o, r, as_of), "revenue-by-name")
+    counted = materialize(re_.orders_with_deliveries(o, d), "orders-with-deliveries")
+    missing = materialize(counted.where("k is null").select("order_id", "restaurant_id"), "undelivered-orders")
+    months = materialize(re_.delivered_pairs_by_month(o, d, counted), "delivered-months")
+    attempts = materialize(ri.delivery_attempts(o, d), "delivery-attempts")
+    pairs = ri.delivered_pairs(o, d, attempts)
+    means = materialize(ri.rider_average_delivery_time(o, d, pairs), "rider-means")
     return {
-        "customer_dishes": lambda: cu.customer_dishes(o, c, who, as_of),
-        "time_slots_labelled": lambda: sa.time_slots_labelled(o),
-        "time_slots_numeric": lambda: sa.time_slots_numeric(o),
-        "average_order_value": lambda: cu.average_order_value(o, c),
-        "high_value_customers": lambda: cu.high_value_customers(o, c),
-        "undelivered_orders": lambda: re_.undelivered_orders(o, r, d),
-        "undelivered_orders_not_in": lambda: re_.undelivered_orders_not_in(o, r, d),
-        "top_restaurant_per_city": lambda: re_.top_restaurant_per_city(o, r, as_of),
+        "customer_dishes": lambda: cu.customer_dishes(o, c, who, as_of, dishes=dishes),
+        "time_slots_labelled": lambda: sa.time_slots_labelled(o, hourly=hourly),
+        "time_slots_numeric": lambda: sa.time_slots_numeric(o, hourly=hourly),
+        "average_order_value": lambda: cu.average_order_value(o, c, named=named),
+        "high_value_customers": lambda: cu.high_value_customers(o, c, named=named),
+        "undelivered_orders": lambda: re_.undelivered_orders(o, r, d, missing=missing),
+        "undelivered_orders_not_in": lambda: re_.undelivered_orders_not_in(o, r, d, missing=missing),
+        "top_restaurant_per_city": lambda: re_.top_restaurant_per_city(o, r, as_of, revenue=revenue),
         "top_dish_per_city": lambda: re_.top_dish_per_city(o, r),
-        "customers_gained": lambda: cu.customers_gained(o),
-        "cancellation_rate_yoy": lambda: re_.cancellation_rate_yoy(o, d),
+        "customers_gained": lambda: cu.customers_gained(years),
+        "cancellation_rate_yoy": lambda: re_.cancellation_rate_yoy(o, d, counted=counted),
         "delivery_durations": lambda: ri.delivery_durations(o, d, pairs=pairs),
         "restaurant_growth": lambda: re_.restaurant_growth(o, d, months=months),
-        "customer_segments": lambda: cu.customer_segments(o),
-        "rider_earnings": lambda: ri.rider_earnings(o, d),
+        "customer_segments": lambda: cu.customer_segments(o, totals=totals),
+        "rider_earnings": lambda: ri.rider_earnings(o, d, attempts=attempts),
         "rider_ratings": lambda: ri.rider_ratings(o, d, pairs=pairs),
         "restaurant_peak_day": lambda: re_.restaurant_peak_day(o, r),
-        "customer_lifetime_value": lambda: cu.customer_lifetime_value(o, c),
-        "monthly_sales_trend": lambda: sa.monthly_sales_trend(o),
-        "rider_efficiency": lambda: ri.rider_efficiency(o, d, pairs=pairs),
-        "seasonal_item_demand": lambda: sa.seasonal_item_demand(o),
-        "city_revenue_rank": lambda: sa.city_revenue_rank(o, r),
-        "customer_top_dishes": lambda: cu.customer_top_dishes(o, c, who, as_of),
-        "high_value_customers_by_id": lambda: cu.high_value_customers_by_id(o, c),
-        "restaurant_revenue_ranking": lambda: re_.restaurant_revenue_ranking(o, r, as_of),
-        "customers_churned": lambda: cu.customers_churned(o),
-        "rider_average_delivery_time": lambda: ri.rider_average_delivery_time(o, d, pairs=pairs),
+        "customer_lifetime_value": lambda: cu.customer_lifetime_value(o, c, named=named),
+        "monthly_sales_trend": lambda: sa.monthly_sales_trend(o, monthly=monthly),
+        "rider_efficiency": lambda: ri.rider_efficiency(o, d, means=means),
+        "seasonal_item_demand": lambda: sa.seasonal_item_demand(o, seasons=seasons),
+        "city_revenue_rank": lambda: sa.city_revenue_rank(o, r, monthly=monthly),
+        "customer_top_dishes": lambda: cu.customer_top_dishes(o, c, who, as_of, dishes=dishes),
+        "high_value_customers_by_id": lambda: cu.high_value_customers_by_id(o, c, named=named),
+        "restaurant_revenue_ranking": lambda: re_.restaurant_revenue_ranking(o, r, as_of, revenue=revenue),
+        "customers_churned": lambda: cu.customers_churned(years),
+        "rider_average_delivery_time": lambda: means,
         "restaurant_growth_chronological": lambda: re_.restaurant_growth_chronological(o, d, months=months),
-        "fastest_slowest_riders": lambda: ri.fastest_slowest_riders(o, d, pairs=pairs),
-        "item_peak_season": lambda: sa.item_peak_season(o),
-        "city_revenue_rank_for_year": lambda: sa.city_revenue_rank_for_year(o, r),
+        "fastest_slowest_riders": lambda: ri.fastest_slowest_riders(o, d, means=means),
+        "item_peak_season": lambda: sa.item_peak_season(o, seasons=seasons),
+        "city_revenue_rank_for_year": lambda: sa.city_revenue_rank_for_year(o, r, monthly=monthly),
     }
 
 
@@ -82,16 +95,11 @@ def report_suite(
     reports = suite_reports(t, as_of, name)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         stored = dict(zip(reports, pool.map(lambda item: store.write(item[0], item[1]()), reports.items())))
-    counts = [
-        stored[report].groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(report).alias("report_name"), "row_count"
-        )
-        for report in reports
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    # Each report begins at zero, so that one without rows is counted too.
+    rows = store.spark.range(1).select(F.explode(F.lit(list(reports))).alias("report_name"), F.lit(0).alias("n"))
+    for report, table in stored.items():
+        rows = rows.unionByName(table.select(F.lit(report).alias("report_name"), F.lit(1).alias("n")))
+    return rows.groupBy("report_name").agg(F.sum("n").alias("row_count"))
 
 
 def _suite_sql() -> str:

@@ -134,3 +134,16 @@ def test_orders_stored_by_date_prune_folders(spark, sf0001):
     total = append_partial_rows(store, "food_orders", extra)
     assert total.where("order_id = 1 and order_date is null").count() == 1
     assert_same_bag(spark_rows(stored.orders.where("order_id != 1"))[1], spark_rows(plain.orders.where("order_id != 1"))[1])
+
+
+def test_publishing_reads_the_schema_of_the_files_once(spark, scratch_dir):
+    store = TableStore(spark, "publish_test", scratch_dir)
+    rows = spark.createDataFrame([(1, None, "a"), (None, 2.5, None)], "`order id` long, amount double, `ti``ck` string")
+    location = store.stage("made_up", rows)
+    spark.sparkContext.setJobGroup("publishing", "publishing")
+    published = store.publish("made_up", location)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("publishing")) == 1
+    table = spark.table(store.qualified("made_up"))
+    assert table.schema == published.schema == rows.schema
+    assert sorted(map(str, table.collect())) == sorted(map(str, rows.collect()))

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiffin.schema import ALL_TABLES, TYPED_TABLES
 from tiffin.sources.tables import SchemaMismatch, Tables, check_schema, table_path
@@ -99,9 +100,10 @@ class TableStore:
     def publish(self, name: str, location: str) -> DataFrame:
         """Let table ``name`` show the version at ``location``; return its rows."""
         self.ensure_database()
-        self._point(name, location)
+        stored = self.spark.read.parquet(location)
+        self._point(name, location, stored.schema)
         self._via_catalog.discard(name)
-        return self.spark.read.parquet(location)
+        return stored
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to table ``name`` in place and return the whole table.
@@ -127,9 +129,8 @@ class TableStore:
             self._locations[name] = detail.first()["data_type"]
         return self._locations[name]
 
-    def _point(self, name: str, location: str) -> None:
+    def _point(self, name: str, location: str, stored: StructType) -> None:
         """Make the table show the files at ``location``; one with the same columns never disappears meanwhile."""
-        stored = self.spark.read.parquet(location).schema
         held = self.spark.table(self.qualified(name)).schema if self.exists(name) else None
         fields = lambda schema: [(f.name, f.dataType) for f in schema]
         if held is not None and fields(held) == fields(stored) and not self._has_layout(name):
@@ -137,7 +138,8 @@ class TableStore:
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+            # With the columns given, Spark need not list the files and read their schema again.
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({stored.toDDL()}) USING parquet LOCATION '{location}'")
         self._locations[name] = location
 
     def _has_layout(self, name: str) -> bool:
